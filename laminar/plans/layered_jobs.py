@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laminar.operators import audit as audit_ops
 from laminar.operators.incremental import assign_batch_id, high_watermark_filter, next_batch_id
 from laminar.plans.pipeline import (
     MONTH_END_CUTOFFS,
     MODELS,
     extract_date_for,
     POLICY_SUMMARY_COLUMNS,
+    SL_CLAIMS as SL_CLAIMS_MODEL,
     LayeredLoad,
     Sources,
 )
@@ -105,3 +105,114 @@ def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold view after the six-run replay: silver policies left joined to silver claims."""
     load = replayed_load(spark, data_dir)
     return spark.table(load.policy_summary).select(*POLICY_SUMMARY_COLUMNS)
+
+
+def raw_checks_after_first_load(spark: SparkSession, data_dir: str) -> tuple[LayeredLoad, DataFrame]:
+    """Land run 1 of raw claims and policies, check both, and log the failures."""
+    load = LayeredLoad(Warehouse.create(spark), sources(spark, data_dir, histories=False))
+    cutoff = MONTH_END_CUTOFFS[0]
+    load.land_raw_claims(cutoff)
+    load.load_raw_policies(extract_date_for(cutoff))
+    verdicts = load.check_raw_claims().unionByName(load.check_raw_policies())
+    return load, verdicts
+
+
+VERDICT_COLUMNS = ("check_name", "table_name", "column_name", "severity", "status", "failures")
+
+
+def raw_layer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One verdict per raw-layer check after the first load (all warn severity)."""
+    _, verdicts = raw_checks_after_first_load(spark, data_dir)
+    return verdicts.select(*VERDICT_COLUMNS)
+
+
+def failure_summary_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error-summary rows written for the raw-layer checks that warned or failed."""
+    load, _ = raw_checks_after_first_load(spark, data_dir)
+    return spark.table(load.error_summary)
+
+
+def failed_row_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed-row log entries written for the raw-layer checks after the first load."""
+    load, _ = raw_checks_after_first_load(spark, data_dir)
+    return spark.table(load.failed_log)
+
+
+def silver_claims_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error-severity key checks on silver claims after the six-run replay."""
+    from laminar.operators.checks import NOT_NULL, UNIQUE, Check
+
+    load = new_load(spark, data_dir)
+    for cutoff in MONTH_END_CUTOFFS:
+        load.run_claims(cutoff)
+    checks = (
+        Check("sl_claims_claim_id_not_null", NOT_NULL, "claim_id", "error"),
+        Check("sl_claims_claim_id_unique", UNIQUE, "claim_id", "error"),
+    )
+    df = spark.table(load.sl_claims)
+    stored = {}
+    for check in checks:
+        name = load.wh.name("audit", check.name)
+        load.wh.create_table(name, check.violations(df))
+        stored[check.name] = spark.table(name)
+    from laminar.operators.checks import check_verdicts
+
+    return check_verdicts(stored, checks, "sl_claims").select(*VERDICT_COLUMNS)
+
+
+def month_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layer run once from empty tables at the first cutoff; rows written per model."""
+    load = new_load(spark, data_dir)
+    statuses = load.run_month_end(MONTH_END_CUTOFFS[0])
+    rows = [(model, load.table_rows(model), statuses[model]) for model in MODELS]
+    return spark.createDataFrame(rows, "model string, row_count bigint, status string")
+
+
+def monthly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and table size per model after each of the six month-end runs."""
+    load = new_load(spark, data_dir)
+    rows = []
+    for run, cutoff in enumerate(MONTH_END_CUTOFFS, start=1):
+        statuses = load.run_month_end(cutoff)
+        rows.extend((run, model, statuses[model], load.table_rows(model)) for model in MODELS)
+    return spark.createDataFrame(rows, "run bigint, model string, status string, row_count bigint")
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver claims when run 3 stops after its raw landing and the load is resumed."""
+    load = new_load(spark, data_dir)
+    first, second, third, *rest = MONTH_END_CUTOFFS
+    load.run_claims(first)
+    load.run_claims(second)
+    load.open_audit(SL_CLAIMS_MODEL)
+    load.land_raw_claims(third)
+    # The process stops here; a new driver resumes from what the tables hold.
+    resumed = LayeredLoad(load.wh, load.sources)
+    resumed.resume_claims()
+    for cutoff in rest:
+        resumed.run_claims(cutoff)
+    return batched_claims(spark.table(resumed.sl_claims))
+
+
+def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and silver claims dropped and rebuilt from the whole feed in one first run."""
+    load = new_load(spark, data_dir)
+    load.full_refresh_claims(MONTH_END_CUTOFFS[-1])
+    return batched_claims(spark.table(load.sl_claims))
+
+
+def policy_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the gold view after the replay and report the descriptions in the catalog."""
+    load = replayed_load(spark, data_dir)
+    load.publish_policy_summary()
+    table = spark.catalog.getTable(load.policy_summary)
+    rows = [("policy_summary", table.description)] if table.description else []
+    rows += [(c.name, c.description) for c in spark.catalog.listColumns(load.policy_summary) if c.description]
+    return spark.createDataFrame(rows, "object string, description string")
+
+
+def claims_by_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy type of the gold summary: policies, policies with claims, claims, amounts by status."""
+    from laminar.plans.reports import summary_by_policy_type
+
+    return summary_by_policy_type(policy_summary(spark, data_dir))

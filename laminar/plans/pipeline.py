@@ -364,6 +364,12 @@ class LayeredLoad:
         self.load_silver_claims()
         return True
 
+    def full_refresh_claims(self, cutoff: dt.date) -> str:
+        """Drop raw and silver claims and rebuild them in one first run at ``cutoff``."""
+        self.wh.drop(self.raw_claims)
+        self.wh.drop(self.sl_claims)
+        return self.run_claims(cutoff)
+
     def table_rows(self, model: str) -> int:
         return self.wh.count(getattr(self, model))
 
