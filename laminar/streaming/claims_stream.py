@@ -1,0 +1,274 @@
+"""Structured Streaming jobs over the claim feed.
+
+The feed is a folder where Parquet files of claims arrive in received_at order; it is read
+with the declared claims schema, one file per micro-batch by default so that micro-batches
+follow arrival. Every sink is a ``foreachBatch`` writer into warehouse tables and every query
+keeps its progress in a checkpoint folder, so a stopped query restarts where it left off.
+
+``foreachBatch`` may run a micro-batch again after a failure, so each writer is idempotent:
+appends go to the partition of the micro-batch's epoch and overwrite it, and state tables are
+merged with a rule (the greatest version wins) that gives the same result when repeated.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from laminar.functions.hashing import safe_row_hash
+from laminar.functions.rules import CLAIM_STATUSES, outside_values
+from laminar.operators.latest import CLAIM_VERSION_ORDER, claims_latest_state, latest_rows
+from laminar.operators.quarantine import exclude_quarantined, failed_row_entries, logged_keys
+from laminar.plans.pipeline import RAW_CLAIMS_LOG_NAME
+from laminar.plans.warehouse import Warehouse
+from laminar.sources.tables import CLAIMS_SCHEMA
+
+CLAIM_COLUMNS = tuple(CLAIMS_SCHEMA.fieldNames())
+
+
+def claims_feed(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """The claim feed as a stream of the files arriving in ``landing_dir``."""
+    return (
+        spark.readStream.schema(CLAIMS_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(landing_dir)
+    )
+
+
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Process everything that has arrived, one micro-batch per trigger, then stop."""
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
+def write_epoch(wh: Warehouse, table: str, rows: DataFrame, epoch: int) -> None:
+    """Write a micro-batch's rows as partition ``epoch`` of ``table``, replacing an earlier attempt.
+
+    ``INSERT OVERWRITE ... PARTITION (epoch = n)`` replaces that one partition and nothing else.
+    """
+    if not wh.exists(table):
+        wh.append(table, rows.withColumn("epoch", F.lit(epoch).cast("bigint")).limit(0), partition_by=["epoch"])
+    columns = [c for c in wh.spark.table(table).columns if c != "epoch"]
+    session = rows.sparkSession
+    view = f"epoch_rows_{uuid.uuid4().hex[:12]}"
+    rows.select(*columns).createOrReplaceTempView(view)
+    try:
+        session.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (epoch = {int(epoch)}) SELECT * FROM {view}")
+    finally:
+        session.catalog.dropTempView(view)
+
+
+# ---------------------------------------------------------------- landing
+
+
+class ClaimsLanding:
+    """Append every arriving row once to the raw table, with batch_id = micro-batch epoch + 1."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.table = wh.name("raw", "raw_claims_stream")
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        write_epoch(self.wh, self.table, batch, epoch)
+
+    def result(self) -> DataFrame:
+        landed = self.wh.spark.table(self.table)
+        return landed.select((F.col("epoch") + 1).alias("batch_id"), *CLAIM_COLUMNS)
+
+
+# ---------------------------------------------------------------- current state
+
+
+def newer_versions(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """Current state after ``arriving`` rows: per claim the greatest version by the claim order."""
+    candidates = claims_latest_state(arriving, with_versions=False)
+    if current is not None:
+        candidates = current.select(*CLAIM_COLUMNS).unionByName(candidates)
+    return latest_rows(candidates, "claim_id", CLAIM_VERSION_ORDER)
+
+
+class LatestState:
+    """Keep one row per claim: a row replaces the stored one only if it is a greater version.
+
+    Taking the greater version is idempotent, so a repeated micro-batch changes nothing.
+    """
+
+    def __init__(self, wh: Warehouse, name: str = "claims_current"):
+        self.wh = wh
+        self.table = wh.name("silver", name)
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        self.wh.create_table(self.table, newer_versions(self.wh.read(self.table), batch), bucket_by=["claim_id"])
+
+    def result(self) -> DataFrame:
+        return self.wh.spark.table(self.table).select(*CLAIM_COLUMNS)
+
+
+# ---------------------------------------------------------------- quality counts
+
+
+def quality_counts(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation of check violations per day of receipt (state kept by Spark)."""
+    bad_status = outside_values(F.col("claim_status"), CLAIM_STATUSES, null_passes=False)
+    arrivals = stream.withColumn("__arrival", F.col("received_at").cast("timestamp"))
+    return (
+        arrivals.withWatermark("__arrival", "7 days")
+        .groupBy(F.window("__arrival", "1 day").alias("__day"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.count_if(F.col("claim_id").isNull()).cast("bigint").alias("null_claim_id"),
+            F.count_if(bad_status).cast("bigint").alias("bad_status"),
+            F.count_if(F.col("last_updated").isNull()).cast("bigint").alias("null_last_updated"),
+        )
+        .select(F.to_date(F.col("__day.start")).alias("day"), "rows", "null_claim_id", "bad_status", "null_last_updated")
+    )
+
+
+class DailyCounts:
+    """Upsert each micro-batch's updated per-day counts into the counts table."""
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.table = wh.name("audit", "claims_daily_quality")
+
+    def __call__(self, updated: DataFrame, epoch: int) -> None:
+        current = self.wh.read(self.table)
+        if current is None:
+            self.wh.create_table(self.table, updated)
+            return
+        kept = current.join(updated.select("day"), on="day", how="left_anti")
+        self.wh.create_table(self.table, kept.unionByName(updated))
+
+    def result(self) -> DataFrame:
+        return self.wh.spark.table(self.table)
+
+
+def run_quality_counts(stream: DataFrame, sink: DailyCounts, checkpoint: str) -> StreamingQuery:
+    query = (
+        quality_counts(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
+# ---------------------------------------------------------------- late rows
+
+# Delay after last_updated beyond which an arriving row is late.
+LATE_AFTER_HOURS = 48
+
+
+def delay_hours() -> F.Column:
+    return (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("last_updated").cast("timestamp"))) / F.lit(
+        3_600_000_000.0
+    )
+
+
+class LateRowSplit:
+    """Send rows arriving more than the allowed delay after last_updated to a late-row table;
+    the others go on to the raw table."""
+
+    def __init__(self, wh: Warehouse, late_after_hours: float = LATE_AFTER_HOURS):
+        self.wh = wh
+        self.limit = late_after_hours
+        self.late = wh.name("audit", "claims_late_rows")
+        self.on_time = wh.name("raw", "raw_claims_on_time")
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        marked = batch.withColumn("delay_hours", delay_hours().cast("double"))
+        is_late = F.col("last_updated").isNotNull() & (F.col("delay_hours") > self.limit)
+        write_epoch(self.wh, self.late, marked.filter(is_late), epoch)
+        write_epoch(self.wh, self.on_time, marked.filter(~F.coalesce(is_late, F.lit(False))).drop("delay_hours"), epoch)
+
+    def result(self) -> DataFrame:
+        return self.wh.spark.table(self.late).select(*CLAIM_COLUMNS, "delay_hours")
+
+
+# ---------------------------------------------------------------- resent copies
+
+VERSION_COLUMNS = tuple(c for c in CLAIM_COLUMNS if c != "received_at")
+
+
+class FirstArrivals:
+    """Keep the first arrival of each distinct claim version (all columns but received_at).
+
+    Within a micro-batch copies collapse to their earliest received_at; a version already
+    stored by an earlier micro-batch is dropped. Versions are matched on a NULL-safe hash of
+    their columns and then compared column by column, NULLs equal.
+    """
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.table = wh.name("silver", "claims_versions")
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        first = batch.groupBy(*VERSION_COLUMNS).agg(F.min("received_at").alias("received_at"))
+        keyed = first.withColumn("version_hash", safe_row_hash([F.col(c) for c in VERSION_COLUMNS]))
+        stored = self.wh.read(self.table)
+        if stored is not None:
+            earlier = stored.filter(F.col("epoch") < epoch).select(*VERSION_COLUMNS, "version_hash")
+            same = F.col("n.version_hash") == F.col("s.version_hash")
+            for c in VERSION_COLUMNS:
+                same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
+            keyed = keyed.alias("n").join(earlier.alias("s"), same, "left_anti")
+        # The new versions are computed from the table they are written to, so they are
+        # materialised in the shared checkpoint folder before the partition is replaced.
+        write_epoch(self.wh, self.table, keyed.select(*CLAIM_COLUMNS, "version_hash").checkpoint(), epoch)
+
+    def result(self) -> DataFrame:
+        return self.wh.spark.table(self.table).select(*CLAIM_COLUMNS)
+
+
+# ---------------------------------------------------------------- quarantine into silver
+
+
+class StreamQuarantine:
+    """Stream claims into silver, excluding quarantined keys.
+
+    A key is quarantined when the failed-row log (history included) names it for raw claims,
+    or when any streamed row of it fails the status check; such rows are logged as they
+    arrive. Silver is the current state of every claim minus quarantined keys, so a claim
+    leaves silver as soon as it becomes quarantined and a corrected later row does not bring
+    it back.
+    """
+
+    def __init__(self, wh: Warehouse, history: DataFrame | None):
+        self.wh = wh
+        self.state = LatestState(wh, "claims_current_all")
+        self.log = wh.name("audit", "stream_failed_rows")
+        self.silver = wh.name("silver", "sl_claims_stream")
+        self.history_keys = (
+            logged_keys(history, RAW_CLAIMS_LOG_NAME, "CLAIM_ID") if history is not None else None
+        )
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        failing = batch.filter(outside_values(F.col("claim_status"), CLAIM_STATUSES, null_passes=False))
+        entries = failed_row_entries(
+            failing, RAW_CLAIMS_LOG_NAME, "claim_status", "claims_stream_claim_status_in_set",
+            "expect_column_values_to_be_in_set", "claim_id",
+        )
+        write_epoch(self.wh, self.log, entries, epoch)
+        self.state(batch, epoch)
+        keys = logged_keys(self.wh.spark.table(self.log), RAW_CLAIMS_LOG_NAME, "CLAIM_ID")
+        if self.history_keys is not None:
+            keys = keys.unionByName(self.history_keys).distinct()
+        self.wh.create_table(
+            self.silver, exclude_quarantined(self.state.result(), keys, "claim_id"), bucket_by=["claim_id"]
+        )
+
+    def result(self) -> DataFrame:
+        return self.wh.spark.table(self.silver).select(*CLAIM_COLUMNS)
