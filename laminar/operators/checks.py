@@ -47,7 +47,7 @@ def repeated_key_rows(df: DataFrame, column: str) -> DataFrame:
     skewed key otherwise.
     """
     repeated = repeated_key_values(df, column).select(column)
-    return df.join(repeated, on=column, how="left_semi")
+    return df.join(repeated, on=column, how="left_semi").select(*df.columns)
 
 
 def rows_outside(df: DataFrame, column: str, values: Sequence[str], null_passes: bool) -> DataFrame:
@@ -58,7 +58,7 @@ def rows_outside(df: DataFrame, column: str, values: Sequence[str], null_passes:
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent value; a NULL reference passes."""
     parents = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    return child.filter(F.col(column).isNotNull()).join(parents, on=column, how="left_anti")
+    return child.filter(F.col(column).isNotNull()).join(parents, on=column, how="left_anti").select(*child.columns)
 
 
 @dataclass(frozen=True)

@@ -86,7 +86,7 @@ def hash_change_detect(
     if target is None:
         return source
     seen = target.select(*keys, hash_column).distinct()
-    return source.join(seen, on=[*keys, hash_column], how="left_anti")
+    return source.join(seen, on=[*keys, hash_column], how="left_anti").select(*source.columns)
 
 
 def sync_to_schema(target: DataFrame, schema: StructType) -> DataFrame:

@@ -111,4 +111,5 @@ def exclude_quarantined(df: DataFrame, keys: DataFrame, key_column: str) -> Data
     A plain anti join, not SQL ``NOT IN``: one NULL logged key does not reject the whole table,
     and the ever-growing log is shuffled rather than always broadcast.
     """
-    return df.filter(F.col(key_column).isNotNull()).join(keys, on=key_column, how="left_anti")
+    kept = df.filter(F.col(key_column).isNotNull()).join(keys, on=key_column, how="left_anti")
+    return kept.select(*df.columns)

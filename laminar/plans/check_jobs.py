@@ -166,3 +166,102 @@ def claims_intake_split(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create_table(accepted, marked.filter(F.col("reject_reason").isNull()))
     wh.create_table(rejected, marked.filter(F.col("reject_reason").isNotNull()))
     return spark.table(accepted).unionByName(spark.table(rejected)).select(*CLAIMS_SCHEMA.fieldNames(), "reject_reason")
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what each job returns.
+
+CLAIM_ID_NULL_ROWS_SQL = "SELECT * FROM claims WHERE claim_id IS NULL"
+
+CLAIM_ID_REPEAT_ROWS_SQL = """
+SELECT * FROM claims
+WHERE claim_id IN (SELECT claim_id FROM claims WHERE claim_id IS NOT NULL GROUP BY claim_id HAVING count(*) > 1)
+"""
+
+CLAIM_ID_REPEATED_VALUES_SQL = """
+SELECT claim_id, count(*) AS n_rows FROM claims WHERE claim_id IS NOT NULL GROUP BY claim_id HAVING count(*) > 1
+"""
+
+CLAIM_STATUS_OUTSIDE_SET_SQL = """
+SELECT * FROM claims WHERE claim_status IS NULL OR claim_status NOT IN ('Approved', 'Pending', 'Rejected')
+"""
+
+POLICY_TYPE_OUTSIDE_LIST_SQL = """
+SELECT * FROM policies WHERE policy_type IS NOT NULL AND policy_type NOT IN ('Health', 'Life', 'Auto')
+"""
+
+CLAIM_ORPHAN_POLICIES_SQL = """
+SELECT * FROM claims c
+WHERE c.policy_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM policies p WHERE p.policy_id = c.policy_id)
+"""
+
+POLICY_KEY_VERDICTS_SQL = """
+WITH per_key AS (
+  SELECT extract_date, policy_id, count(*) AS n,
+         count(DISTINCT row(customer_id, policy_type, start_date, end_date, premium_amount, created_at, updated_at))
+           AS variants
+  FROM policies
+  GROUP BY extract_date, policy_id
+), per_extract AS (
+  SELECT extract_date,
+         sum(n) AS rows,
+         coalesce(sum(CASE WHEN policy_id IS NULL THEN n END), 0) AS null_keys,
+         count(*) FILTER (WHERE policy_id IS NOT NULL AND n > 1) AS repeated_keys,
+         count(*) FILTER (WHERE policy_id IS NOT NULL AND n > 1 AND variants > 1) AS conflicting_keys
+  FROM per_key GROUP BY extract_date
+)
+SELECT extract_date, CAST(rows AS BIGINT) AS rows, CAST(null_keys AS BIGINT) AS null_keys,
+       CAST(repeated_keys AS BIGINT) AS repeated_keys, CAST(conflicting_keys AS BIGINT) AS conflicting_keys,
+       CASE WHEN null_keys > 0 THEN 'warn' ELSE 'pass' END AS not_null_status,
+       CASE WHEN repeated_keys > 0 THEN 'warn' ELSE 'pass' END AS unique_status
+FROM per_extract
+"""
+
+CLAIMS_COUNT_DRIFT_SQL = """
+WITH segs(source_name) AS (VALUES ('Approved'), ('Pending'), ('Rejected')),
+counts AS (
+  SELECT s.source_name,
+         (SELECT count(*) FROM claims WHERE received_at < TIMESTAMP '2026-01-01' AND claim_status = s.source_name) AS a,
+         (SELECT count(*) FROM claims WHERE received_at < TIMESTAMP '2025-12-01' AND claim_status = s.source_name) AS b
+  FROM segs s
+), drift AS (
+  SELECT source_name,
+         CASE WHEN b = 0 THEN CAST(0 AS DECIMAL(38,2))
+              ELSE CAST(sign(10000 * (a - b)) * ((abs(10000 * (a - b)) * 2 + b) // (2 * b)) AS DECIMAL(38,0)) / 100
+         END AS d
+  FROM counts
+)
+SELECT CAST(d AS DECIMAL(38,2)) AS threshold_per, source_name FROM drift
+WHERE abs(d) >= (SELECT threshold FROM drift_thresholds WHERE source = 'sl_claims' AND flag = 'Y')
+"""
+
+CLAIMS_CHECK_SUITE_SQL = """
+WITH f AS (
+  SELECT 'claim_id_not_null' AS check_name, 'error' AS severity,
+         (SELECT count(*) FROM claims WHERE claim_id IS NULL) AS failures
+  UNION ALL
+  SELECT 'claim_id_unique', 'error',
+         (SELECT count(*) FROM (SELECT claim_id FROM claims WHERE claim_id IS NOT NULL
+                                GROUP BY claim_id HAVING count(*) > 1))
+  UNION ALL
+  SELECT 'claim_status_in_set', 'warn',
+         (SELECT count(*) FROM claims WHERE claim_status IS NULL OR claim_status NOT IN ('Approved', 'Pending', 'Rejected'))
+  UNION ALL
+  SELECT 'policy_id_foreign_key', 'warn',
+         (SELECT count(*) FROM claims c WHERE c.policy_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM policies p WHERE p.policy_id = c.policy_id))
+)
+SELECT check_name, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures > 0 AND severity = 'error' THEN 'fail' WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status
+FROM f
+"""
+
+CLAIMS_INTAKE_SPLIT_SQL = """
+WITH rep AS (SELECT claim_id FROM claims WHERE claim_id IS NOT NULL GROUP BY claim_id HAVING count(*) > 1)
+SELECT c.*,
+       CASE WHEN c.claim_id IS NULL THEN 'null_claim_id'
+            WHEN c.claim_id IN (SELECT claim_id FROM rep) THEN 'duplicate_claim_id'
+            WHEN c.claim_status IS NULL OR c.claim_status NOT IN ('Approved', 'Pending', 'Rejected') THEN 'bad_status'
+       END AS reject_reason
+FROM claims c
+"""

@@ -254,3 +254,153 @@ def policy_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("gone_policies", zero).alias("gone_policies"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what each job returns.
+
+CLAIMS_WATERMARK_DELTA_SQL = """
+SELECT * FROM claims
+WHERE received_at < TIMESTAMP '2025-11-01'
+  AND last_updated > (SELECT coalesce(max(last_updated), TIMESTAMP '1900-01-01')
+                      FROM claims WHERE received_at < TIMESTAMP '2025-10-01')
+"""
+
+RAW_BATCH_RETENTION_SQL = """
+WITH b AS (SELECT CAST((year(received_at) - 2024) * 12 + month(received_at) AS BIGINT) AS batch_id, * FROM claims)
+SELECT * FROM b WHERE batch_id IS DISTINCT FROM (SELECT max(batch_id) - 1 FROM b)
+"""
+
+QUARANTINED_KEYS_SQL = """
+SELECT DISTINCT TRY_CAST(json_extract_string(failure_data, '$.CLAIM_ID') AS BIGINT) AS claim_id
+FROM failed_rows
+WHERE lower(table_name) = 'core_db.ph_raw.raw_claims'
+  AND TRY_CAST(json_extract_string(failure_data, '$.CLAIM_ID') AS BIGINT) IS NOT NULL
+"""
+
+SILVER_NEW_BATCHES_SQL = f"""
+WITH b AS (SELECT CAST((year(received_at) - 2024) * 12 + month(received_at) AS BIGINT) AS batch_id, * FROM claims),
+q AS ({QUARANTINED_KEYS_SQL})
+SELECT * FROM b WHERE batch_id > 20 AND claim_id IS NOT NULL AND claim_id NOT IN (SELECT claim_id FROM q)
+"""
+
+POLICY_ROW_HASH_PLAIN_SQL = """
+SELECT policy_id, customer_id, policy_type, start_date, end_date, premium_amount, created_at, updated_at,
+       md5(CAST(policy_id AS VARCHAR) || CAST(customer_id AS VARCHAR) || policy_type || CAST(start_date AS VARCHAR)
+           || CAST(end_date AS VARCHAR) || CAST(premium_amount AS VARCHAR) || CAST(created_at AS VARCHAR)
+           || CAST(updated_at AS VARCHAR)) AS hash_val
+FROM policies WHERE extract_date = DATE '2025-07-31'
+"""
+
+
+def _enc(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN 'N' ELSE length(CAST({expr} AS VARCHAR)) || ':' || CAST({expr} AS VARCHAR) END"
+
+
+def _safe_hash_sql(columns: tuple[str, ...]) -> str:
+    return "md5(" + " || ".join(_enc(c) for c in columns) + ")"
+
+
+POLICY_ROW_HASH_SAFE_SQL = f"""
+SELECT policy_id, customer_id, policy_type, start_date, end_date, premium_amount, created_at, updated_at,
+       {_safe_hash_sql(POLICY_BUSINESS_COLUMNS)} AS hash_val
+FROM policies
+"""
+
+_BUSINESS = ", ".join(POLICY_BUSINESS_COLUMNS)
+
+POLICY_CHANGE_DETECT_SQL = f"""
+WITH s AS (SELECT {_BUSINESS}, {_safe_hash_sql(POLICY_BUSINESS_COLUMNS)} AS hash_val
+           FROM policies WHERE extract_date = DATE '2025-08-31'),
+t AS (SELECT {_BUSINESS}, {_safe_hash_sql(POLICY_BUSINESS_COLUMNS)} AS hash_val
+      FROM policies WHERE extract_date = DATE '2025-07-31')
+SELECT s.*, CASE WHEN EXISTS (SELECT 1 FROM t WHERE t.policy_id = s.policy_id) THEN 'changed' ELSE 'new' END AS change_kind
+FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.policy_id = s.policy_id AND t.hash_val = s.hash_val)
+"""
+
+CLAIMS_MERGE_UPSERT_SQL = """
+WITH t0 AS (SELECT * FROM claims WHERE received_at < TIMESTAMP '2025-10-01'),
+t AS (SELECT * FROM t0 WHERE claim_id IN (SELECT claim_id FROM t0 GROUP BY claim_id HAVING count(*) = 1)),
+s0 AS (SELECT * FROM claims WHERE received_at >= TIMESTAMP '2025-10-01' AND received_at < TIMESTAMP '2025-11-01'),
+s AS (SELECT * FROM s0 WHERE claim_id IN (SELECT claim_id FROM s0 GROUP BY claim_id HAVING count(*) = 1))
+SELECT * FROM s
+UNION ALL
+SELECT * FROM t WHERE claim_id NOT IN (SELECT claim_id FROM s)
+"""
+
+POLICIES_MERGE_KEEP_COLUMNS_SQL = """
+WITH t0 AS (SELECT * EXCLUDE (extract_date) FROM policies WHERE extract_date = DATE '2025-07-31'),
+t AS (SELECT * FROM t0 WHERE policy_id IN (SELECT policy_id FROM t0 GROUP BY policy_id HAVING count(*) = 1)),
+s0 AS (SELECT * EXCLUDE (extract_date) FROM policies WHERE extract_date = DATE '2025-08-31'),
+s AS (SELECT * FROM s0 WHERE policy_id IN (SELECT policy_id FROM s0 GROUP BY policy_id HAVING count(*) = 1))
+SELECT t.policy_id, s.customer_id, s.policy_type, s.start_date, s.end_date, s.premium_amount, t.created_at, s.updated_at
+FROM t JOIN s ON t.policy_id = s.policy_id
+UNION ALL
+SELECT * FROM t WHERE policy_id NOT IN (SELECT policy_id FROM s)
+UNION ALL
+SELECT * FROM s WHERE policy_id NOT IN (SELECT policy_id FROM t)
+"""
+
+CLAIMS_MERGE_SCHEMA_SYNC_SQL = """
+WITH t0 AS (SELECT * FROM claims WHERE received_at < TIMESTAMP '2025-03-01'),
+t AS (SELECT claim_id, policy_id, claim_amount, claim_date, claim_status, last_updated, received_at,
+             CAST(NULL AS VARCHAR) AS loss_cause
+      FROM t0 WHERE claim_id IN (SELECT claim_id FROM t0 GROUP BY claim_id HAVING count(*) = 1)),
+s0 AS (SELECT * FROM claims WHERE received_at >= TIMESTAMP '2025-03-01' AND received_at < TIMESTAMP '2025-04-01'),
+s AS (SELECT claim_id, policy_id, claim_amount, claim_date, claim_status, last_updated, received_at, loss_cause
+      FROM s0 WHERE claim_id IN (SELECT claim_id FROM s0 GROUP BY claim_id HAVING count(*) = 1))
+SELECT * FROM s
+UNION ALL
+SELECT * FROM t WHERE claim_id NOT IN (SELECT claim_id FROM s)
+"""
+
+# Watermark of run k (2..6): greatest last_updated received before cutoff k-1; run of a row:
+# the first cutoff after its receipt.
+_RUNS_SQL = """
+marks AS (
+  SELECT 2 AS k, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-08-01'), TIMESTAMP '1900-01-01') AS w FROM claims
+  UNION ALL SELECT 3, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-09-01'), TIMESTAMP '1900-01-01') FROM claims
+  UNION ALL SELECT 4, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-10-01'), TIMESTAMP '1900-01-01') FROM claims
+  UNION ALL SELECT 5, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-11-01'), TIMESTAMP '1900-01-01') FROM claims
+  UNION ALL SELECT 6, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-12-01'), TIMESTAMP '1900-01-01') FROM claims
+),
+seen AS (
+  SELECT c.*, CASE WHEN received_at < TIMESTAMP '2025-08-01' THEN 1
+                   WHEN received_at < TIMESTAMP '2025-09-01' THEN 2
+                   WHEN received_at < TIMESTAMP '2025-10-01' THEN 3
+                   WHEN received_at < TIMESTAMP '2025-11-01' THEN 4
+                   WHEN received_at < TIMESTAMP '2025-12-01' THEN 5 ELSE 6 END AS run
+  FROM claims c WHERE received_at < TIMESTAMP '2026-01-01'
+),
+judged AS (SELECT s.*, m.w FROM seen s LEFT JOIN marks m ON m.k = s.run)
+"""
+
+LATE_CLAIMS_MISSED_SQL = f"""
+WITH {_RUNS_SQL}
+SELECT claim_id, policy_id, claim_amount, claim_date, claim_status, last_updated, received_at, loss_cause, claim_notes,
+       CAST(run AS BIGINT) AS missed_run,
+       CASE WHEN last_updated IS NULL THEN 'null_timestamp' WHEN last_updated < w THEN 'late' ELSE 'at_watermark' END
+         AS reason
+FROM judged WHERE run > 1 AND (last_updated IS NULL OR last_updated <= w)
+"""
+
+POLICY_CHANGE_HISTORY_SQL = f"""
+WITH h AS (SELECT DISTINCT extract_date, policy_id, {_safe_hash_sql(POLICY_BUSINESS_COLUMNS)} AS hash_val
+           FROM policies WHERE policy_id IS NOT NULL),
+d AS (SELECT extract_date, lag(extract_date) OVER (ORDER BY extract_date) AS prev FROM (SELECT DISTINCT extract_date FROM h)),
+sets AS (SELECT extract_date, policy_id, list_sort(list(hash_val)) AS hs FROM h GROUP BY extract_date, policy_id),
+cur AS (SELECT d.extract_date, s.policy_id, s.hs, p.hs AS prev_hs
+        FROM d JOIN sets s ON s.extract_date = d.extract_date
+        LEFT JOIN sets p ON p.extract_date = d.prev AND p.policy_id = s.policy_id
+        WHERE d.prev IS NOT NULL),
+gone AS (SELECT d.extract_date, count(*) AS n FROM d JOIN sets p ON p.extract_date = d.prev
+         WHERE NOT EXISTS (SELECT 1 FROM sets s WHERE s.extract_date = d.extract_date AND s.policy_id = p.policy_id)
+         GROUP BY d.extract_date)
+SELECT d.extract_date,
+       CAST(count(*) FILTER (WHERE c.policy_id IS NOT NULL AND c.prev_hs IS NULL) AS BIGINT) AS new_policies,
+       CAST(count(*) FILTER (WHERE c.prev_hs IS NOT NULL AND c.prev_hs <> c.hs) AS BIGINT) AS changed_policies,
+       CAST(count(*) FILTER (WHERE c.prev_hs IS NOT NULL AND c.prev_hs = c.hs) AS BIGINT) AS unchanged_policies,
+       CAST(coalesce(max(g.n), 0) AS BIGINT) AS gone_policies
+FROM d LEFT JOIN cur c ON c.extract_date = d.extract_date LEFT JOIN gone g ON g.extract_date = d.extract_date
+WHERE d.prev IS NOT NULL
+GROUP BY d.extract_date
+"""
