@@ -63,3 +63,22 @@ def audit_trail_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(status == "success", F.col("load_id"))).alias("last_success_load_id"),
         F.max("start_ts").alias("last_start"),
     )
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what each job returns.
+
+STALE_OPEN_RUNS_SQL = """
+SELECT id, job_name, data_source, stage, start_ts, load_id,
+       (epoch_us((SELECT max(start_ts) FROM run_audit)) - epoch_us(start_ts)) / 3600000000.0 AS open_hours
+FROM run_audit WHERE status IS NULL
+"""
+
+AUDIT_TRAIL_REPORT_SQL = """
+SELECT data_source, job_name, count(*) AS runs,
+       count(*) FILTER (WHERE lower(status) = 'success') AS successes,
+       count(*) FILTER (WHERE lower(status) = 'failed') AS failures,
+       count(*) FILTER (WHERE status IS NULL) AS open_runs,
+       max(load_id) FILTER (WHERE lower(status) = 'success') AS last_success_load_id,
+       max(start_ts) AS last_start
+FROM run_audit GROUP BY data_source, job_name
+"""

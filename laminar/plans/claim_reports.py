@@ -308,3 +308,45 @@ def drift_threshold_learning(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "periods", "mean_abs_drift", "max_abs_drift", "learned_threshold",
         configured.alias("configured_threshold"), "successful_runs",
     )
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what each job returns.
+
+_LATEST_ORDER = (
+    "last_updated DESC, received_at DESC, claim_amount DESC NULLS LAST, claim_status DESC NULLS LAST, "
+    "policy_id DESC NULLS LAST, claim_date DESC NULLS LAST, loss_cause DESC NULLS LAST, claim_notes DESC NULLS LAST"
+)
+
+CLAIMS_LATEST_STATE_SQL = f"""
+WITH v AS (SELECT * FROM claims WHERE claim_id IS NOT NULL AND last_updated IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY {_LATEST_ORDER}) AS rn,
+             count(DISTINCT last_updated) OVER (PARTITION BY claim_id) AS versions
+      FROM v)
+SELECT claim_id, policy_id, claim_amount, claim_date, claim_status, last_updated, received_at, loss_cause, claim_notes,
+       versions
+FROM r WHERE rn = 1
+"""
+
+CLAIM_STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM claims WHERE claim_id IS NOT NULL AND last_updated IS NOT NULL),
+p AS (SELECT claim_id,
+             lag(claim_status) OVER w AS from_status, claim_status AS to_status, row_number() OVER w AS n
+      FROM v
+      WINDOW w AS (PARTITION BY claim_id ORDER BY last_updated, received_at, claim_status NULLS FIRST,
+                   claim_amount NULLS FIRST))
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT claim_id) AS claims
+FROM p WHERE n > 1 GROUP BY from_status, to_status
+"""
+
+POLICY_LOSS_RATIO_SQL = f"""
+WITH p0 AS (SELECT * FROM policies WHERE extract_date = DATE '2025-12-31' AND policy_id IS NOT NULL),
+p AS (SELECT * FROM p0 WHERE policy_id IN (SELECT policy_id FROM p0 GROUP BY policy_id HAVING count(*) = 1)),
+cur AS ({CLAIMS_LATEST_STATE_SQL}),
+a AS (SELECT policy_id, count(*) AS n, sum(claim_amount) AS amount FROM cur WHERE claim_status = 'Approved'
+      GROUP BY policy_id)
+SELECT p.policy_id, p.policy_type, p.premium_amount, coalesce(a.n, 0) AS approved_claims,
+       CAST(coalesce(a.amount, 0) AS DECIMAL(38,2)) AS approved_amount,
+       CASE WHEN p.premium_amount IS NULL OR p.premium_amount = 0 THEN NULL
+            ELSE CAST(coalesce(a.amount, 0) AS DOUBLE) / CAST(p.premium_amount AS DOUBLE) END AS loss_ratio
+FROM p LEFT JOIN a ON a.policy_id = p.policy_id
+"""

@@ -216,3 +216,75 @@ def claims_by_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
     from laminar.plans.reports import summary_by_policy_type
 
     return summary_by_policy_type(policy_summary(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what each job returns.
+# The raw watermark before run k is the greatest last_updated received before cutoff k-1 (run 1
+# loads everything it sees; every later run loads everything above that), so which run loads a
+# row follows from the row alone: the run whose cutoff first follows its receipt, if it is run
+# 1 or its last_updated is above that run's watermark.
+
+_LOADED_SQL = """
+marks AS (
+  SELECT 2 AS k, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-08-01'), TIMESTAMP '1900-01-01') AS w FROM claims
+  UNION ALL SELECT 3, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-09-01'), TIMESTAMP '1900-01-01') FROM claims
+  UNION ALL SELECT 4, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-10-01'), TIMESTAMP '1900-01-01') FROM claims
+  UNION ALL SELECT 5, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-11-01'), TIMESTAMP '1900-01-01') FROM claims
+  UNION ALL SELECT 6, coalesce(max(last_updated) FILTER (WHERE received_at < TIMESTAMP '2025-12-01'), TIMESTAMP '1900-01-01') FROM claims
+),
+seen AS (
+  SELECT c.*, CASE WHEN received_at < TIMESTAMP '2025-08-01' THEN 1
+                   WHEN received_at < TIMESTAMP '2025-09-01' THEN 2
+                   WHEN received_at < TIMESTAMP '2025-10-01' THEN 3
+                   WHEN received_at < TIMESTAMP '2025-11-01' THEN 4
+                   WHEN received_at < TIMESTAMP '2025-12-01' THEN 5 ELSE 6 END AS run
+  FROM claims c WHERE received_at < TIMESTAMP '2026-01-01'
+),
+loaded AS (
+  SELECT s.* FROM seen s LEFT JOIN marks m ON m.k = s.run WHERE s.run = 1 OR s.last_updated > m.w
+),
+batches AS (SELECT run, dense_rank() OVER (ORDER BY run) AS batch_id FROM (SELECT DISTINCT run FROM loaded)),
+numbered AS (
+  SELECT CAST(b.batch_id AS BIGINT) AS batch_id, l.claim_id, l.policy_id, l.claim_amount, l.claim_date, l.claim_status,
+         l.last_updated, l.received_at, l.loss_cause, l.claim_notes
+  FROM loaded l JOIN batches b ON b.run = l.run
+)
+"""
+
+RAW_CLAIMS_LOAD_SQL = f"""
+WITH {_LOADED_SQL}
+SELECT * FROM numbered WHERE batch_id = (SELECT max(batch_id) FROM numbered)
+"""
+
+CLAIMS_BATCH_APPEND_SQL = f"""
+WITH {_LOADED_SQL}
+SELECT * FROM numbered
+"""
+
+CLAIMS_BATCH_ASSIGN_SQL = f"""
+WITH {_LOADED_SQL}
+SELECT CAST((SELECT count(DISTINCT run) FROM loaded WHERE run <= 2) + 1 AS BIGINT) AS batch_id, c.*
+FROM claims c
+WHERE c.received_at < TIMESTAMP '2025-10-01'
+  AND c.last_updated > (SELECT w FROM marks WHERE k = 3)
+"""
+
+RAW_LAYER_CHECKS_SQL = """
+WITH rc AS (SELECT * FROM claims WHERE received_at < TIMESTAMP '2025-08-01'),
+rp AS (SELECT * FROM policies WHERE extract_date = DATE '2025-07-31'),
+f AS (
+  SELECT 'raw_claims_claim_id_not_null' AS check_name, 'raw_claims' AS table_name, 'claim_id' AS column_name,
+         (SELECT count(*) FROM rc WHERE claim_id IS NULL) AS failures
+  UNION ALL SELECT 'raw_claims_claim_id_unique', 'raw_claims', 'claim_id',
+         (SELECT count(*) FROM (SELECT claim_id FROM rc WHERE claim_id IS NOT NULL GROUP BY claim_id HAVING count(*) > 1))
+  UNION ALL SELECT 'raw_claims_claim_status_in_set', 'raw_claims', 'claim_status',
+         (SELECT count(*) FROM rc WHERE claim_status IS NULL OR claim_status NOT IN ('Approved', 'Pending', 'Rejected'))
+  UNION ALL SELECT 'raw_policies_policy_id_not_null', 'raw_policies', 'policy_id',
+         (SELECT count(*) FROM rp WHERE policy_id IS NULL)
+  UNION ALL SELECT 'raw_policies_policy_id_unique', 'raw_policies', 'policy_id',
+         (SELECT count(*) FROM (SELECT policy_id FROM rp WHERE policy_id IS NOT NULL GROUP BY policy_id HAVING count(*) > 1))
+)
+SELECT check_name, table_name, column_name, 'warn' AS severity,
+       CASE WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status, CAST(failures AS BIGINT) AS failures
+FROM f
+"""

@@ -46,3 +46,30 @@ def quarantine_impact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         kept.cast("bigint").alias("kept_rows"),
         (kept / F.col("total_rows")).cast("double").alias("kept_share"),
     )
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what each job returns.
+
+QUARANTINED_CLAIM_KEYS_SQL = """
+SELECT DISTINCT TRY_CAST(json_extract_string(failure_data, '$.CLAIM_ID') AS BIGINT) AS claim_id
+FROM failed_rows
+WHERE lower(table_name) = 'core_db.ph_raw.raw_claims'
+  AND TRY_CAST(json_extract_string(failure_data, '$.CLAIM_ID') AS BIGINT) IS NOT NULL
+"""
+
+CLAIMS_QUARANTINE_EXCLUDE_SQL = f"""
+SELECT * FROM claims
+WHERE claim_id IS NOT NULL AND claim_id NOT IN ({QUARANTINED_CLAIM_KEYS_SQL})
+"""
+
+QUARANTINE_IMPACT_BY_MONTH_SQL = f"""
+WITH q AS ({QUARANTINED_CLAIM_KEYS_SQL}),
+m AS (SELECT date_trunc('month', received_at)::DATE AS month, claim_id,
+             claim_id IN (SELECT claim_id FROM q) AS quarantined FROM claims),
+c AS (SELECT month, count(*) AS total_rows, count(*) FILTER (WHERE claim_id IS NULL) AS null_key_rows,
+             count(*) FILTER (WHERE quarantined) AS quarantined_rows FROM m GROUP BY month)
+SELECT month, total_rows, null_key_rows, quarantined_rows,
+       total_rows - null_key_rows - quarantined_rows AS kept_rows,
+       CAST(total_rows - null_key_rows - quarantined_rows AS DOUBLE) / total_rows AS kept_share
+FROM c
+"""

@@ -246,3 +246,128 @@ def approx_distinct_key_reconcile(spark: SparkSession, data_dir: str) -> DataFra
             ).select(F.lit(name).alias("table_name"), "row_count", "approx_keys")
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what each job returns.
+
+
+def _count_message_sql(a: str, b: str) -> str:
+    return (
+        f"'Source and target record counts are ' || array_to_string(list_sort(list_filter([{a}, {b}], lambda x: x > 0)), ' and ')"
+    )
+
+
+COUNT_RECONCILE_SQL = f"""
+WITH c AS (SELECT (SELECT count(*) FROM claims_recon_raw WHERE Status = 'Approved') AS source_count,
+                  (SELECT count(*) FROM claims_recon_sl WHERE Status = 'Approved') AS target_count)
+SELECT 'CLAIMS_RECON_RAW' AS source_table_name, 'CLAIMS_RECON_SL' AS target_table_name, source_count, target_count,
+       {_count_message_sql('source_count', 'target_count')} AS record_count_error_msg
+FROM c WHERE source_count <> target_count
+"""
+
+COUNT_RECONCILE_CUSTOM_SQL = f"""
+WITH c AS (SELECT (SELECT count(*) FROM claims_recon_raw) AS source_count,
+                  (SELECT count(DISTINCT Claim_Id) FROM claims_recon_sl) AS target_count)
+SELECT 'CLAIMS_RECON_RAW' AS source_table_name, 'CLAIMS_RECON_SL' AS target_table_name, source_count, target_count,
+       {_count_message_sql('source_count', 'target_count')} AS record_count_error_msg
+FROM c WHERE source_count <> target_count
+"""
+
+
+def _enc(column: str) -> str:
+    return (
+        f"CASE WHEN {column} IS NULL THEN 'N' "
+        f"ELSE length(CAST({column} AS VARCHAR)) || ':' || CAST({column} AS VARCHAR) END"
+    )
+
+
+def _fingerprint_sql(columns: tuple[str, ...]) -> str:
+    digest = "md5(" + " || ".join(_enc(c) for c in columns) + ")"
+    return f"md5(CAST(sum(CAST(('0x' || substr({digest}, 1, 15)) AS BIGINT)::HUGEINT) AS VARCHAR))"
+
+
+_CLAIM_SEED_HASHED = ("Claim_Id", "Policy_Id", "Claim_Amount", "Claim_Date", "Status")
+_POLICY_SEED_HASHED = ("Policy_Id", "Customer_Id", "Policy_Type", "Premium_Amount", "Start_Date")
+
+TABLE_FINGERPRINT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, {_fingerprint_sql(cols)} AS fingerprint FROM {name}"
+    for name, cols in (
+        ("claims_recon_raw", _CLAIM_SEED_HASHED),
+        ("claims_recon_sl", _CLAIM_SEED_HASHED),
+        ("policies_recon_raw", _POLICY_SEED_HASHED),
+        ("policies_recon_sl", _POLICY_SEED_HASHED),
+    )
+)
+
+CONTROL_TOTAL_COMPARE_SQL = """
+WITH t AS (
+  SELECT 'claims_recon_raw' AS model_1, 'claims_recon_sl' AS model_2,
+         (SELECT CAST(sum(Claim_Amount) AS DECIMAL(38,2)) FROM claims_recon_raw) AS agg_1,
+         (SELECT CAST(sum(Claim_Amount) AS DECIMAL(38,2)) FROM claims_recon_sl) AS agg_2
+  UNION ALL
+  SELECT 'policies_recon_raw', 'policies_recon_sl',
+         (SELECT CAST(sum(Premium_Amount) AS DECIMAL(38,2)) FROM policies_recon_raw),
+         (SELECT CAST(sum(Premium_Amount) AS DECIMAL(38,2)) FROM policies_recon_sl)
+)
+SELECT model_1, model_2, agg_1, agg_2, coalesce(agg_1 = agg_2, false) AS totals_match FROM t
+"""
+
+LAYER_RECONCILIATION_SQL = f"""
+WITH t AS (
+  SELECT 'claims_recon_raw' AS model_1, 'claims_recon_sl' AS model_2,
+         (SELECT {_fingerprint_sql(_CLAIM_SEED_HASHED)} FROM claims_recon_raw) AS hash_1,
+         (SELECT {_fingerprint_sql(_CLAIM_SEED_HASHED)} FROM claims_recon_sl) AS hash_2,
+         (SELECT CAST(sum(Claim_Amount) AS DECIMAL(38,2)) FROM claims_recon_raw) AS agg_1,
+         (SELECT CAST(sum(Claim_Amount) AS DECIMAL(38,2)) FROM claims_recon_sl) AS agg_2
+  UNION ALL
+  SELECT 'policies_recon_raw', 'policies_recon_sl',
+         (SELECT {_fingerprint_sql(_POLICY_SEED_HASHED)} FROM policies_recon_raw),
+         (SELECT {_fingerprint_sql(_POLICY_SEED_HASHED)} FROM policies_recon_sl),
+         (SELECT CAST(sum(Premium_Amount) AS DECIMAL(38,2)) FROM policies_recon_raw),
+         (SELECT CAST(sum(Premium_Amount) AS DECIMAL(38,2)) FROM policies_recon_sl)
+), v AS (
+  SELECT *, hash_1 IS NOT DISTINCT FROM hash_2 AS hashes_match, coalesce(agg_1 = agg_2, false) AS totals_match FROM t
+)
+SELECT model_1, model_2, hash_1, hash_2, hashes_match, agg_1, agg_2, totals_match,
+       CASE WHEN hashes_match THEN 'Fingerprints match' ELSE 'Fingerprints differ' END
+       || CASE WHEN totals_match THEN '; totals match' ELSE '; totals differ' END AS log_message
+FROM v
+"""
+
+EXTRACT_PAIR_RECONCILE_SQL = f"""
+WITH p AS (
+  SELECT extract_date, {_fingerprint_sql(POLICY_BUSINESS_COLUMNS)} AS h,
+         CAST(sum(premium_amount) AS DECIMAL(38,2)) AS agg
+  FROM policies GROUP BY extract_date
+), l AS (
+  SELECT lag(extract_date) OVER (ORDER BY extract_date) AS extract_1, extract_date AS extract_2,
+         lag(h) OVER (ORDER BY extract_date) AS hash_1, h AS hash_2,
+         lag(agg) OVER (ORDER BY extract_date) AS agg_1, agg AS agg_2
+  FROM p
+)
+SELECT extract_1, extract_2, hash_1, hash_2, hash_1 IS NOT DISTINCT FROM hash_2 AS hashes_match, agg_1, agg_2,
+       coalesce(agg_1 = agg_2, false) AS totals_match
+FROM l WHERE extract_1 IS NOT NULL
+"""
+
+RECON_ROW_DIFFERENCES_SQL = """
+WITH a AS (SELECT Claim_Id, Policy_Id, Claim_Amount, Claim_Date, Status, count(*) AS n
+           FROM claims_recon_raw GROUP BY ALL),
+b AS (SELECT Claim_Id, Policy_Id, Claim_Amount, Claim_Date, Status, count(*) AS n
+      FROM claims_recon_sl GROUP BY ALL)
+SELECT coalesce(a.Claim_Id, b.Claim_Id), coalesce(a.Policy_Id, b.Policy_Id), coalesce(a.Claim_Amount, b.Claim_Amount),
+       coalesce(a.Claim_Date, b.Claim_Date), coalesce(a.Status, b.Status),
+       coalesce(a.n, 0) AS raw_count, coalesce(b.n, 0) AS sl_count
+FROM a FULL OUTER JOIN b
+  ON a.Claim_Id IS NOT DISTINCT FROM b.Claim_Id AND a.Policy_Id IS NOT DISTINCT FROM b.Policy_Id
+ AND a.Claim_Amount IS NOT DISTINCT FROM b.Claim_Amount AND a.Claim_Date IS NOT DISTINCT FROM b.Claim_Date
+ AND a.Status IS NOT DISTINCT FROM b.Status
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
+"""
+
+RECON_SEED_REFRESH_SQL = """
+SELECT 'claims_recon_raw' AS table_name, count(*) AS row_count, CAST(sum(Claim_Amount) AS DECIMAL(38,2)) AS amount_total FROM claims_recon_raw
+UNION ALL SELECT 'claims_recon_sl', count(*), CAST(sum(Claim_Amount) AS DECIMAL(38,2)) FROM claims_recon_sl
+UNION ALL SELECT 'policies_recon_raw', count(*), CAST(sum(Premium_Amount) AS DECIMAL(38,2)) FROM policies_recon_raw
+UNION ALL SELECT 'policies_recon_sl', count(*), CAST(sum(Premium_Amount) AS DECIMAL(38,2)) FROM policies_recon_sl
+"""
