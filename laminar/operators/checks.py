@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laminar.schemas import struct
 from laminar.functions.rules import outside_values
 
 # Check kinds, named as the stored check types are.
@@ -93,12 +92,6 @@ class Check:
             return orphan_rows(df, self.column, parent_df, parent_column)
         raise ValueError(f"unknown check kind {self.kind!r}")
 
-    def failures(self, violations: DataFrame) -> Column:
-        """Aggregate over the violations: rows, or distinct repeated values for a unique check."""
-        if self.kind == UNIQUE:
-            return F.count_distinct(F.col(self.column))
-        return F.count(F.lit(1))
-
 
 def verdict_status(severity: Column, failures: Column) -> Column:
     """``fail`` for an error check with failures, ``warn`` for a warn check with failures, else ``pass``."""
@@ -109,38 +102,62 @@ def verdict_status(severity: Column, failures: Column) -> Column:
     )
 
 
-VERDICT_SCHEMA = struct(
-    "check_name STRING, check_type STRING, table_name STRING, column_name STRING, "
-    "severity STRING, status STRING, failures BIGINT"
-)
+CHECK_COLUMN = "check_name"
 
 
-def check_verdicts(violations: dict[str, DataFrame], checks: Sequence[Check], table_name: str) -> DataFrame:
-    """One verdict row per check from each check's violations (usually as stored).
+def violations_of(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Every check's violations in one DataFrame: the violating rows, tagged with ``check_name``.
 
-    Each violation set is reduced to one count; the rows are put together with a union of
-    one-row aggregates, so no data row reaches the driver.
+    Storing this once per table replaces one failure table per check; a row that breaks two
+    checks appears once for each.
     """
-    parts = []
-    for check in checks:
-        found = violations[check.name]
-        parts.append(
-            found.agg(check.failures(found).cast("bigint").alias("failures")).select(
-                F.lit(check.name).alias("check_name"),
-                F.lit(check.kind).alias("check_type"),
-                F.lit(table_name).alias("table_name"),
-                F.lit(check.column).alias("column_name"),
-                F.lit(check.severity).alias("severity"),
-                verdict_status(F.lit(check.severity), F.col("failures")).alias("status"),
-                F.col("failures"),
-            )
-        )
+    parts = [check.violations(df).select(F.lit(check.name).alias(CHECK_COLUMN), *df.columns) for check in checks]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def check_verdicts(violations: DataFrame, checks: Sequence[Check], table_name: str) -> DataFrame:
+    """One verdict row per check from the tagged violations of :func:`violations_of` (usually stored).
+
+    All failure counts come from one aggregation: rows per check, or distinct repeated values
+    for a unique check. No data row reaches the driver.
+    """
+    counts = []
+    for i, check in enumerate(checks):
+        mine = F.col(CHECK_COLUMN) == check.name
+        if check.kind == UNIQUE:
+            counts.append(F.count_distinct(F.when(mine, F.col(check.column))).alias(f"f{i}"))
+        else:
+            counts.append(F.count_if(mine).alias(f"f{i}"))
+    totals = violations.agg(*counts)
+    rows = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(check.name).alias("check_name"),
+                    F.lit(check.kind).alias("check_type"),
+                    F.lit(table_name).alias("table_name"),
+                    F.lit(check.column).alias("column_name"),
+                    F.lit(check.severity).alias("severity"),
+                    F.col(f"f{i}").cast("bigint").alias("failures"),
+                )
+                for i, check in enumerate(checks)
+            ]
+        )
+    )
+    return totals.select(rows).select(
+        "check_name",
+        "check_type",
+        "table_name",
+        "column_name",
+        "severity",
+        verdict_status(F.col("severity"), F.col("failures")).alias("status"),
+        "failures",
+    )
+
+
 def count_drift(
     model: DataFrame,
     compare: DataFrame,

@@ -21,6 +21,7 @@ from laminar.operators.checks import (
     repeated_key_rows,
     repeated_key_values,
     rows_outside,
+    violations_of,
 )
 from laminar.plans.warehouse import Warehouse
 from laminar.sources.tables import CLAIMS_SCHEMA, read_claims, read_declared, read_policies, read_table, table_path
@@ -133,12 +134,9 @@ def claims_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = read_claims(spark, data_dir)
     checks = claim_checks(read_policies(spark, data_dir))
     wh = Warehouse.create(spark)
-    stored = {}
-    for check in checks:
-        name = wh.name("audit", check.name)
-        wh.create_table(name, check.violations(claims))
-        stored[check.name] = spark.table(name)
-    return check_verdicts(stored, checks, "claims").select("check_name", "severity", "failures", "status")
+    stored = wh.name("audit", "claims_check_failures")
+    wh.create_table(stored, violations_of(claims, checks))
+    return check_verdicts(spark.table(stored), checks, "claims").select("check_name", "severity", "failures", "status")
 
 
 def intake_reasons(claims: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laminar.operators.checks import NOT_NULL, UNIQUE, Check, check_verdicts, violations_of
 from laminar.operators.incremental import assign_batch_id, high_watermark_filter, next_batch_id
 from laminar.plans.pipeline import (
     MONTH_END_CUTOFFS,
@@ -140,8 +141,6 @@ def failed_row_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_claims_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error-severity key checks on silver claims after the six-run replay."""
-    from laminar.operators.checks import NOT_NULL, UNIQUE, Check
-
     load = new_load(spark, data_dir)
     for cutoff in MONTH_END_CUTOFFS:
         load.run_claims(cutoff)
@@ -149,15 +148,9 @@ def silver_claims_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         Check("sl_claims_claim_id_not_null", NOT_NULL, "claim_id", "error"),
         Check("sl_claims_claim_id_unique", UNIQUE, "claim_id", "error"),
     )
-    df = spark.table(load.sl_claims)
-    stored = {}
-    for check in checks:
-        name = load.wh.name("audit", check.name)
-        load.wh.create_table(name, check.violations(df))
-        stored[check.name] = spark.table(name)
-    from laminar.operators.checks import check_verdicts
-
-    return check_verdicts(stored, checks, "sl_claims").select(*VERDICT_COLUMNS)
+    stored = load.wh.name("audit", "sl_claims_check_failures")
+    load.wh.create_table(stored, violations_of(spark.table(load.sl_claims), checks))
+    return check_verdicts(spark.table(stored), checks, "sl_claims").select(*VERDICT_COLUMNS)
 
 
 def month_end_run(spark: SparkSession, data_dir: str) -> DataFrame:

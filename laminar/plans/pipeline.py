@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from laminar.functions.hashing import with_row_hash
 from laminar.functions.rules import CLAIM_STATUSES
 from laminar.operators import audit as audit_ops
-from laminar.operators.checks import IN_SET, NOT_NULL, UNIQUE, Check, check_verdicts
+from laminar.operators.checks import CHECK_COLUMN, IN_SET, NOT_NULL, UNIQUE, Check, check_verdicts, violations_of
 from laminar.operators.incremental import (
     MergeConflictError,
     assign_batch_id,
@@ -208,21 +208,20 @@ class LayeredLoad:
 
     # ------------------------------------------------------------------ checks and failure logs
     def check_table(self, table: str, checks: Sequence[Check], short_name: str, log_name: str, key: str) -> DataFrame:
-        """Run checks on a stored table, store each check's violations, append both failure logs.
+        """Run checks on a stored table, store their violations, and append both failure logs.
 
-        Returns the verdicts (read from the stored violations). Violations of a passing check
-        are empty, so capturing every check's stored rows logs exactly the warned and failed ones.
+        The violations of all checks are stored once, tagged by check; verdicts, failed-row
+        entries and summary rows are then read from that stored table. A passing check has no
+        stored rows, so capturing every stored row logs exactly the warned and failed checks.
         """
-        df = self.spark.table(table)
-        stored = {}
-        for check in checks:
-            name = self.wh.name("audit", check.name)
-            self.wh.create_table(name, check.violations(df))
-            stored[check.name] = self.spark.table(name)
+        stored_name = self.wh.name("audit", f"{short_name}_check_failures")
+        self.wh.create_table(stored_name, violations_of(self.spark.table(table), checks))
+        stored = self.spark.table(stored_name)
         verdicts = check_verdicts(stored, checks, short_name)
         entries = None
         for check in checks:
-            part = failed_row_entries(stored[check.name], log_name, check.column, check.name, check.kind, key)
+            rows = stored.filter(F.col(CHECK_COLUMN) == check.name).drop(CHECK_COLUMN)
+            part = failed_row_entries(rows, log_name, check.column, check.name, check.kind, key)
             entries = part if entries is None else entries.unionByName(part)
         self.wh.append(self.failed_log, entries)
         self.wh.append(self.error_summary, failure_summary(verdicts))
