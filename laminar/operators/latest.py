@@ -74,7 +74,9 @@ def status_transitions(
     received_at, then status and amount (NULL first). Exact repeats are one version. Returns
     ``transitions`` (pairs) and ``claims`` (distinct keys with that pair).
     """
-    rows = claims.filter(F.col(key).isNotNull() & F.col("last_updated").isNotNull()).distinct()
+    # One shuffle on the key serves both steps: rows hashed by key are already clustered for
+    # removing exact repeats and for the per-key window.
+    rows = claims.filter(F.col(key).isNotNull() & F.col("last_updated").isNotNull()).repartition(key).distinct()
     sort = order or [
         F.col("last_updated").asc(),
         F.col("received_at").asc(),

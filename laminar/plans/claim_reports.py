@@ -184,8 +184,12 @@ def claim_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DAYS = 3
 NEAR_AMOUNT_SHARE = 0.05
 NEAR_NOTE_OVERLAP = 0.5
-# Claims are compared inside blocks of one policy and this many days of loss date.
+# Claims are ordered inside blocks of one policy and this many days of loss date (two block
+# grids, the second shifted by NEAR_DAYS, so that any two claims at most NEAR_DAYS apart share
+# a block in one of them).
 NEAR_BLOCK_DAYS = 7
+# Upper bound on pointer-jumping rounds; 2**40 claims in one chain is beyond any feed.
+MAX_JUMP_ROUNDS = 40
 
 
 def note_words(notes: Column) -> Column:
@@ -194,53 +198,92 @@ def note_words(notes: Column) -> Column:
     return F.array_distinct(words)
 
 
+def _close_to_previous(prev: Column) -> Column:
+    words, prev_words = F.col("__words"), prev["__words"]
+    words_close = F.when((F.size(words) == 0) & (F.size(prev_words) == 0), F.lit(True)).otherwise(
+        F.size(F.array_intersect(words, prev_words))
+        >= F.lit(NEAR_NOTE_OVERLAP) * F.greatest(F.size(F.array_union(words, prev_words)), F.lit(1))
+    )
+    amount, prev_amount = F.col("claim_amount"), prev["claim_amount"]
+    amount_close = F.abs(amount - prev_amount) <= F.lit(NEAR_AMOUNT_SHARE) * F.greatest(F.abs(amount), F.abs(prev_amount))
+    return (
+        prev.isNotNull()
+        & (F.datediff(F.col("claim_date"), prev["claim_date"]) <= NEAR_DAYS)
+        & F.coalesce(amount_close, F.lit(False))
+        & F.coalesce(words_close, F.lit(False))
+    )
+
+
+def chain_roots(links: DataFrame) -> DataFrame:
+    """``(claim_id, root)``: the first claim of each chain of ``(claim_id, parent)`` links.
+
+    Pointer jumping: every round replaces a claim's root by its root's root, so a chain of
+    length L resolves in about log2(L) rounds, each one join on the claim key. Each round is
+    checkpointed to the shared folder so that lineage stays short.
+    """
+    roots = links.select("claim_id", F.coalesce("parent", "claim_id").alias("root"))
+    for _ in range(MAX_JUMP_ROUNDS):
+        step = (
+            roots.alias("a")
+            .join(roots.alias("b"), F.col("a.root") == F.col("b.claim_id"), "left")
+            .select(
+                F.col("a.claim_id").alias("claim_id"),
+                F.col("a.root").alias("__old"),
+                F.coalesce(F.col("b.root"), F.col("a.root")).alias("root"),
+            )
+            .checkpoint()
+        )
+        roots = step.select("claim_id", "root")
+        if step.filter(F.col("__old") != F.col("root")).isEmpty():
+            return roots
+    raise RuntimeError("claim chains did not resolve")
+
+
 def near_duplicate_groups(claims: DataFrame) -> DataFrame:
     """Groups of distinct claims of one policy that likely describe the same loss.
 
-    Claims are blocked by policy and a 7-day window of loss date, so a policy with very many
-    claims is spread over many tasks. Inside a block they are ordered by loss date and amount,
-    and each claim is linked to its predecessor when dates, amounts and notes are all close;
-    runs of links form a group. Only groups of two or more claims are returned.
+    Claims of a policy are ordered by loss date, amount and id; a claim is linked to the claim
+    just before it when their dates, amounts and notes are all close, and a run of links forms
+    a group. The ordering is evaluated inside 7-day blocks per policy, so a policy with very
+    many claims is spread over many tasks: the predecessor within the claim's block is exact,
+    and for the first claim of a block the shifted block grid holds its predecessor whenever it
+    is close enough to link. Runs are then resolved by pointer jumping. Only groups of two or
+    more claims are returned, with ``group_id`` the smallest claim id of the group.
     """
     day = F.datediff(F.col("claim_date"), F.lit(dt.date(1970, 1, 1)))
-    rows = claims.filter(F.col("policy_id").isNotNull() & F.col("claim_date").isNotNull()).select(
+    rows = claims.filter(
+        F.col("claim_id").isNotNull() & F.col("policy_id").isNotNull() & F.col("claim_date").isNotNull()
+    ).select(
         "claim_id",
         "policy_id",
         "claim_date",
         "claim_amount",
         note_words(F.col("claim_notes")).alias("__words"),
         F.floor(day / NEAR_BLOCK_DAYS).alias("__block"),
+        F.floor((day + NEAR_DAYS) / NEAR_BLOCK_DAYS).alias("__shifted"),
     )
-    order = Window.partitionBy("policy_id", "__block").orderBy("claim_date", "claim_amount", "claim_id")
-    prev_date = F.lag("claim_date").over(order)
-    prev_amount = F.lag("claim_amount").over(order)
-    prev_words = F.lag("__words").over(order)
-    words_close = F.when(
-        (F.size("__words") == 0) & (F.size(prev_words) == 0), F.lit(True)
-    ).otherwise(
-        F.size(F.array_intersect("__words", prev_words))
-        >= F.lit(NEAR_NOTE_OVERLAP) * F.greatest(F.size(F.array_union("__words", prev_words)), F.lit(1))
-    )
-    amount_close = F.abs(F.col("claim_amount") - prev_amount) <= F.lit(NEAR_AMOUNT_SHARE) * F.greatest(
-        F.abs(F.col("claim_amount")), F.abs(prev_amount)
-    )
-    linked = (
-        prev_date.isNotNull()
-        & (F.datediff(F.col("claim_date"), prev_date) <= NEAR_DAYS)
-        & F.coalesce(amount_close, F.lit(False))
-        & F.coalesce(words_close, F.lit(False))
+    sort = ("claim_date", "claim_amount", "claim_id")
+    previous = F.struct("claim_id", "claim_date", "claim_amount", "__words")
+    in_block = Window.partitionBy("policy_id", "__block").orderBy(*sort)
+    in_shifted = Window.partitionBy("policy_id", "__shifted").orderBy(*sort)
+    with_prev = rows.withColumn("__prev_block", F.lag(previous).over(in_block)).withColumn(
+        "__prev_shifted", F.lag(previous).over(in_shifted)
     )
-    marked = rows.withColumn("__start", F.when(linked, F.lit(0)).otherwise(F.lit(1)))
-    run = Window.partitionBy("policy_id", "__block").orderBy("claim_date", "claim_amount", "claim_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    prev = F.coalesce(F.col("__prev_block"), F.col("__prev_shifted"))
+    linked = with_prev.select(
+        "claim_id", F.when(_close_to_previous(prev), prev["claim_id"]).alias("parent")
     )
-    grouped = marked.withColumn("__run", F.sum("__start").over(run))
-    group = Window.partitionBy("policy_id", "__block", "__run")
-    sized = grouped.withColumn("group_size", F.count(F.lit(1)).over(group)).withColumn(
-        "group_id", F.min("claim_id").over(group)
+    links = linked.filter(F.col("parent").isNotNull())
+    members = links.select("claim_id").unionByName(links.select(F.col("parent").alias("claim_id"))).distinct()
+    chained = members.join(links, "claim_id", "left")
+    roots = chain_roots(chained)
+    groups = roots.groupBy("root").agg(
+        F.min("claim_id").alias("group_id"), F.count(F.lit(1)).cast("bigint").alias("group_size")
     )
-    return sized.filter(F.col("group_size") > 1).select(
-        "group_id", "claim_id", "policy_id", "claim_date", "claim_amount", F.col("group_size").cast("bigint")
+    return (
+        roots.join(groups, "root")
+        .join(rows.select("claim_id", "policy_id", "claim_date", "claim_amount"), "claim_id")
+        .select("group_id", "claim_id", "policy_id", "claim_date", "claim_amount", "group_size")
     )
 
 

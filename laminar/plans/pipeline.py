@@ -20,7 +20,8 @@ are already quarantined when silver reads the log.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,13 +155,18 @@ class LayeredLoad:
             self.wh.create_table(self.run_audit, history.select(*audit_ops.AUDIT_SCHEMA.fieldNames()))
 
     def open_audit(self, model: audit_ops.AuditedModel) -> int:
-        numbers = audit_ops.next_run_numbers(self.spark.table(self.run_audit), model.data_source, model.increment).first()
-        self.wh.append(self.run_audit, audit_ops.opened_row(self.spark, numbers["id"], numbers["load_id"], model))
+        """Append an open audit row; numbering and append hold the audit table's lock together."""
+        with self.wh.lock(self.run_audit):
+            numbers = audit_ops.next_run_numbers(
+                self.spark.table(self.run_audit), model.data_source, model.increment
+            ).first()
+            self.wh.append(self.run_audit, audit_ops.opened_row(self.spark, numbers["id"], numbers["load_id"], model))
         return int(numbers["id"])
 
     def close_audit(self, model: audit_ops.AuditedModel, run_id: int, status: str) -> None:
-        closed = audit_ops.close_run(self.spark.table(self.run_audit), run_id, model, status)
-        self.wh.replace(self.run_audit, closed)
+        with self.wh.lock(self.run_audit):
+            closed = audit_ops.close_run(self.spark.table(self.run_audit), run_id, model, status)
+            self.wh.replace(self.run_audit, closed)
 
     def open_run_ids(self, model: audit_ops.AuditedModel) -> list[int]:
         """Ids of this model's runs that were opened here and never closed."""
@@ -203,7 +209,9 @@ class LayeredLoad:
             return audit_ops.SUCCESS
         if not duplicate_matches(target, source, ["policy_id"]).isEmpty():
             return audit_ops.FAILED
-        self.wh.replace(self.raw_policies, merge_upsert(target, source, ["policy_id"]), bucket_by=["policy_id"])
+        self.wh.replace(
+            self.raw_policies, merge_upsert(target, source, ["policy_id"]), bucket_by=["policy_id"], co_partitioned=True
+        )
         return audit_ops.SUCCESS
 
     # ------------------------------------------------------------------ checks and failure logs
@@ -256,7 +264,9 @@ class LayeredLoad:
             else:
                 if not duplicate_matches(silver, source, ["claim_id"]).isEmpty():
                     raise MergeConflictError("several new rows match one silver claim")
-                self.wh.replace(self.sl_claims, merge_upsert(silver, source, ["claim_id"]), bucket_by=["claim_id"])
+                self.wh.replace(
+                    self.sl_claims, merge_upsert(silver, source, ["claim_id"]), bucket_by=["claim_id"], co_partitioned=True
+                )
             loaded = self.spark.table(self.sl_claims)
             if bound is not None:
                 loaded = loaded.filter(F.col("batch_id") > bound)
@@ -290,7 +300,9 @@ class LayeredLoad:
             if not duplicate_matches(silver, changed, ["policy_id"]).isEmpty():
                 self.close_audit(SL_POLICIES, run_id, audit_ops.FAILED)
                 return audit_ops.FAILED
-            self.wh.replace(self.sl_policies, merge_upsert(silver, changed, ["policy_id"]), bucket_by=["policy_id"])
+            self.wh.replace(
+                self.sl_policies, merge_upsert(silver, changed, ["policy_id"]), bucket_by=["policy_id"], co_partitioned=True
+            )
         self.close_audit(SL_POLICIES, run_id, audit_ops.SUCCESS)
         return audit_ops.SUCCESS
 
@@ -325,14 +337,17 @@ class LayeredLoad:
         return raw_status, self.load_silver_policies()
 
     def run_month_end(self, cutoff: dt.date) -> dict[str, str]:
-        """All layers at one cutoff; a failed model leaves its table unchanged and the run goes on."""
+        """All layers at one cutoff; a failed model leaves its table unchanged and the run goes on.
+
+        Claims and policies are independent until gold, so each layer's two models run as
+        concurrent Spark jobs from two driver threads (writers of one table are serialised).
+        """
         run_id = self.open_audit(SL_CLAIMS)
-        self.land_raw_claims(cutoff)
-        raw_policies = self.load_raw_policies(extract_date_for(cutoff))
-        self.check_raw_claims()
-        self.check_raw_policies()
-        sl_claims = self.load_silver_claims(run_id)
-        sl_policies = self.load_silver_policies()
+        _, raw_policies = together(
+            lambda: self.land_raw_claims(cutoff), lambda: self.load_raw_policies(extract_date_for(cutoff))
+        )
+        together(self.check_raw_claims, self.check_raw_policies)
+        sl_claims, sl_policies = together(lambda: self.load_silver_claims(run_id), self.load_silver_policies)
         gold = self.publish_policy_summary()
         return {
             "raw_claims": audit_ops.SUCCESS,
@@ -373,6 +388,13 @@ class LayeredLoad:
         return self.wh.count(getattr(self, model))
 
 
+def together(*steps: Callable[[], object]) -> list[object]:
+    """Run independent steps as concurrent Spark jobs; re-raises the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def count_mismatch_rows(mismatch: DataFrame) -> DataFrame:
     """Count-mismatch log rows for a reconciliation mismatch: status ``Failed``, user and time."""
     return mismatch.select(

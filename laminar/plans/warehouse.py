@@ -14,8 +14,10 @@ below one folder. Tables are ordinary Spark catalog tables in Parquet:
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,8 @@ class Warehouse:
         self.location = location.rstrip("/")
         self.namespace = namespace
         self.buckets = buckets if buckets is not None else int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._locks: dict[str, threading.RLock] = {}
+        self._locks_guard = threading.Lock()
         for layer in LAYERS:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.location}/{layer}.db'")
 
@@ -40,6 +44,15 @@ class Warehouse:
         root = location or work_root(spark)
         return cls(spark, f"{root}/{namespace}", namespace, buckets)
 
+    @contextmanager
+    def lock(self, name: str) -> Iterator[None]:
+        """Serialise writers of one table: independent models may run in parallel threads, and
+        two jobs committing into the same table folder at once would collide."""
+        with self._locks_guard:
+            table_lock = self._locks.setdefault(name, threading.RLock())
+        with table_lock:
+            yield
+
     def database(self, layer: str) -> str:
         return f"{self.namespace}_{layer}"
 
@@ -53,7 +66,18 @@ class Warehouse:
         """The table, or None when it does not exist (a first run)."""
         return self.spark.table(name) if self.exists(name) else None
 
-    def _writer(self, df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()):
+    def _writer(
+        self,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        co_partitioned: bool = False,
+    ):
+        if bucket_by and not co_partitioned:
+            # Hash-partition on the bucket key first, so that each task writes one bucket file
+            # instead of one file per bucket it happens to hold. A merge with a table bucketed
+            # the same way is already partitioned like that and skips this shuffle.
+            df = df.repartition(self.buckets, *bucket_by)
         writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -65,22 +89,36 @@ class Warehouse:
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
     ) -> None:
         """Create (or fully replace) a table with the DataFrame's rows."""
-        if self.exists(name):
-            self.replace(name, df, partition_by, bucket_by)
-            return
-        self._writer(df, partition_by, bucket_by).mode("errorifexists").saveAsTable(name)
+        with self.lock(name):
+            if self.exists(name):
+                self.replace(name, df, partition_by, bucket_by)
+                return
+            self._writer(df, partition_by, bucket_by).mode("errorifexists").saveAsTable(name)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> None:
         """Append rows, creating the table on first use."""
-        self._writer(df, partition_by, bucket_by).mode("append").saveAsTable(name)
+        with self.lock(name):
+            self._writer(df, partition_by, bucket_by).mode("append").saveAsTable(name)
+
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        co_partitioned: bool = False,
+    ) -> None:
+        """Rewrite a table with new contents that may be computed from the table itself.
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> None:
-        """Rewrite a table with new contents that may be computed from the table itself."""
+        ``co_partitioned`` says the rows are already hash-partitioned on ``bucket_by`` into the
+        table's bucket count, as the result of a join with the bucketed table on its key is.
+        """
         staging = f"{name}__next"
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        self._writer(df, partition_by, bucket_by).mode("errorifexists").saveAsTable(staging)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        with self.lock(name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            self._writer(df, partition_by, bucket_by, co_partitioned).mode("errorifexists").saveAsTable(staging)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
 
     def drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -103,7 +141,8 @@ class Warehouse:
         previous = max(batches) - 1
         if previous not in batches:
             return None
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = {previous})")
+        with self.lock(name):
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = {previous})")
         return previous
 
     def count(self, name: str) -> int:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laminar.functions.hashing import safe_row_hash
 from laminar.functions.rules import CLAIM_STATUSES, outside_values
-from laminar.operators.latest import CLAIM_VERSION_ORDER, claims_latest_state, latest_rows
+from laminar.operators.latest import CLAIM_VERSION_ORDER, claims_latest_state
 from laminar.operators.quarantine import exclude_quarantined, failed_row_entries, logged_keys
 from laminar.plans.pipeline import RAW_CLAIMS_LOG_NAME
 from laminar.plans.warehouse import Warehouse
@@ -90,11 +90,27 @@ class ClaimsLanding:
 
 
 def newer_versions(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """Current state after ``arriving`` rows: per claim the greatest version by the claim order."""
-    candidates = claims_latest_state(arriving, with_versions=False)
-    if current is not None:
-        candidates = current.select(*CLAIM_COLUMNS).unionByName(candidates)
-    return latest_rows(candidates, "claim_id", CLAIM_VERSION_ORDER)
+    """Current state after ``arriving`` rows: per claim the greater version by the claim order.
+
+    The micro-batch is first reduced to one row per claim; it is then full-outer joined with the
+    state table on claim_id. The state table is bucketed on claim_id, so only the micro-batch is
+    shuffled and the result keeps the table's bucket layout.
+    """
+    latest = claims_latest_state(arriving, with_versions=False)
+    if current is None:
+        return latest
+    order = [c for c in CLAIM_VERSION_ORDER]
+
+    def version(alias: str) -> F.Column:
+        return F.struct(*[F.col(f"{alias}.{c}") for c in order])
+
+    joined = current.select(*CLAIM_COLUMNS).alias("s").join(
+        latest.alias("n"), F.col("s.claim_id") == F.col("n.claim_id"), "full_outer"
+    )
+    take_new = F.col("s.claim_id").isNull() | (F.col("n.claim_id").isNotNull() & (version("n") > version("s")))
+    return joined.select(
+        *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in CLAIM_COLUMNS]
+    )
 
 
 class LatestState:
@@ -108,7 +124,11 @@ class LatestState:
         self.table = wh.name("silver", name)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        self.wh.create_table(self.table, newer_versions(self.wh.read(self.table), batch), bucket_by=["claim_id"])
+        current = self.wh.read(self.table)
+        if current is None:
+            self.wh.create_table(self.table, newer_versions(None, batch), bucket_by=["claim_id"])
+        else:
+            self.wh.replace(self.table, newer_versions(current, batch), bucket_by=["claim_id"], co_partitioned=True)
 
     def result(self) -> DataFrame:
         return self.wh.spark.table(self.table).select(*CLAIM_COLUMNS)
