@@ -256,6 +256,32 @@ def policy_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def policy_validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of policy versions across the monthly extracts (slowly changing history).
+
+    A version is a policy row's business content (six columns, identified by their NULL-safe
+    hash). It is valid from the first extract of a run of consecutive extracts that contain it
+    to the first extract after that run (``valid_to``, exclusive), or open (NULL) when the
+    latest extract still contains it. A version that disappears and returns gets one row per
+    run. Rows without a policy_id are left out. Runs are found per (policy, version) with the
+    gaps-and-islands rule: extract number minus rank is constant along a run.
+    """
+    policies = read_policies(spark, data_dir).filter(F.col("policy_id").isNotNull())
+    rows = with_row_hash(policies.select("extract_date", *POLICY_BUSINESS_COLUMNS), "safe", exclude=("extract_date",))
+    dates = rows.select("extract_date").distinct()
+    numbered = dates.select("extract_date", F.dense_rank().over(Window.orderBy("extract_date")).alias("__n"))
+    present = rows.distinct().join(numbered, "extract_date")
+    along = Window.partitionBy("policy_id", "hash_val").orderBy("__n")
+    islands = present.withColumn("__island", F.col("__n") - F.row_number().over(along))
+    runs = islands.groupBy("policy_id", "hash_val", "__island").agg(
+        F.min("extract_date").alias("valid_from"),
+        F.max("__n").alias("__last"),
+        *[F.first(c).alias(c) for c in POLICY_BUSINESS_COLUMNS if c != "policy_id"],
+    )
+    after = numbered.select((F.col("__n") - 1).alias("__last"), F.col("extract_date").alias("valid_to"))
+    return runs.join(after, "__last", "left").select(*POLICY_BUSINESS_COLUMNS, "hash_val", "valid_from", "valid_to")
+
+
 # Reference SQL (DuckDB dialect, over views named after the tables) stating what each job returns.
 
 CLAIMS_WATERMARK_DELTA_SQL = """
@@ -404,3 +430,15 @@ FROM d LEFT JOIN cur c ON c.extract_date = d.extract_date LEFT JOIN gone g ON g.
 WHERE d.prev IS NOT NULL
 GROUP BY d.extract_date
 """
+
+POLICY_VALIDITY_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT extract_date, {_BUSINESS}, {_safe_hash_sql(POLICY_BUSINESS_COLUMNS)} AS hash_val
+           FROM policies WHERE policy_id IS NOT NULL),
+d AS (SELECT extract_date, dense_rank() OVER (ORDER BY extract_date) AS n FROM (SELECT DISTINCT extract_date FROM r)),
+p AS (SELECT r.*, d.n, d.n - row_number() OVER (PARTITION BY policy_id, hash_val ORDER BY d.n) AS island
+      FROM r JOIN d USING (extract_date)),
+runs AS (SELECT {_BUSINESS}, hash_val, min(extract_date) AS valid_from, max(n) AS last_n
+         FROM p GROUP BY {_BUSINESS}, hash_val, island)
+SELECT {", ".join("runs." + c for c in POLICY_BUSINESS_COLUMNS)}, runs.hash_val, runs.valid_from, d.extract_date AS valid_to
+FROM runs LEFT JOIN d ON d.n = runs.last_n + 1
+"""

@@ -339,15 +339,23 @@ class LayeredLoad:
     def run_month_end(self, cutoff: dt.date) -> dict[str, str]:
         """All layers at one cutoff; a failed model leaves its table unchanged and the run goes on.
 
-        Claims and policies are independent until gold, so each layer's two models run as
-        concurrent Spark jobs from two driver threads (writers of one table are serialised).
+        The claims chain (raw landing, checks, silver) and the policies chain (raw merge, checks,
+        silver) are independent until gold, so they run as concurrent Spark jobs from two
+        driver threads; writers of a shared table (logs, audit) are serialised.
         """
         run_id = self.open_audit(SL_CLAIMS)
-        _, raw_policies = together(
-            lambda: self.land_raw_claims(cutoff), lambda: self.load_raw_policies(extract_date_for(cutoff))
-        )
-        together(self.check_raw_claims, self.check_raw_policies)
-        sl_claims, sl_policies = together(lambda: self.load_silver_claims(run_id), self.load_silver_policies)
+
+        def claims_chain() -> str:
+            self.land_raw_claims(cutoff)
+            self.check_raw_claims()
+            return self.load_silver_claims(run_id)
+
+        def policies_chain() -> tuple[str, str]:
+            raw_status = self.load_raw_policies(extract_date_for(cutoff))
+            self.check_raw_policies()
+            return raw_status, self.load_silver_policies()
+
+        sl_claims, (raw_policies, sl_policies) = together(claims_chain, policies_chain)
         gold = self.publish_policy_summary()
         return {
             "raw_claims": audit_ops.SUCCESS,

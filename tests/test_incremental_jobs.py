@@ -19,6 +19,7 @@ CASES = [
     (jobs.claims_merge_schema_sync, jobs.CLAIMS_MERGE_SCHEMA_SYNC_SQL),
     (jobs.late_claims_missed, jobs.LATE_CLAIMS_MISSED_SQL),
     (jobs.policy_change_history, jobs.POLICY_CHANGE_HISTORY_SQL),
+    (jobs.policy_validity_history, jobs.POLICY_VALIDITY_HISTORY_SQL),
 ]
 
 
