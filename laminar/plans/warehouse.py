@@ -60,12 +60,31 @@ class Warehouse:
         return f"{self.database(layer)}.{table}"
 
     def exists(self, name: str) -> bool:
+        self.finish_swap(name)
         return self.spark.catalog.tableExists(name)
 
     def read(self, name: str) -> DataFrame | None:
         """The table, or None when it does not exist (a first run)."""
         return self.spark.table(name) if self.exists(name) else None
 
+    def finish_swap(self, name: str) -> None:
+        """Complete a rewrite interrupted between dropping the table and renaming its staging copy.
+
+        A staging table is registered only after its data is fully written, so when it exists
+        without the table it holds the new contents and is renamed into place. When both exist,
+        the swap never started and the staging copy is dropped; the step that made it reruns.
+        """
+        staging = f"{name}__next"
+        if not self.spark.catalog.tableExists(staging):
+            return
+        with self.lock(name):
+            if not self.spark.catalog.tableExists(staging):
+                return
+            if self.spark.catalog.tableExists(name):
+                self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            else:
+                self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+
     def _writer(
         self,
         df: DataFrame,

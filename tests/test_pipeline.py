@@ -84,3 +84,18 @@ def test_monthly_replay_sizes(spark):
     assert replay[(6, "raw_claims")][1] == raw_claims
     assert all(replay[(k, "raw_claims")][0] == "Success" for k in range(1, 7))
     assert replay[(6, "sl_claims")][1] == layered_jobs.silver_claims_load(spark, folder).count()
+
+
+def test_an_interrupted_rewrite_is_completed_on_the_next_read(spark):
+    wh = Warehouse.create(spark)
+    name = wh.name("silver", "t")
+    wh.create_table(name, spark.range(3))
+    # Stop after the old table is dropped but before the new copy is renamed into place.
+    spark.range(5).write.saveAsTable(f"{name}__next")
+    spark.sql(f"DROP TABLE {name}")
+    assert wh.read(name).count() == 5
+    assert not spark.catalog.tableExists(f"{name}__next")
+    # A staging copy left beside the table means the swap never started: it is dropped.
+    spark.range(7).write.saveAsTable(f"{name}__next")
+    assert wh.read(name).count() == 5
+    assert not spark.catalog.tableExists(f"{name}__next")
