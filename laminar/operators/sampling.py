@@ -37,24 +37,33 @@ def stratified_sample(
     counts = ranked.groupBy(strata, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.partitionBy(strata).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(strata)
-    plan = (
+    cut = (
         counts.withColumn("__through", F.sum("__n").over(running))
         .withColumn("__total", F.sum("__n").over(whole))
         .withColumn("__k", F.ceil(F.col("__total") * F.lit(fraction)))
         .withColumn("__before", F.col("__through") - F.col("__n"))
         .filter(F.col("__before") < F.col("__k"))
-        .select(
-            F.col(strata).alias("__s"),
-            F.col("__bucket").alias("__b"),
-            (F.col("__through") <= F.col("__k")).alias("__all"),
-            (F.col("__k") - F.col("__before")).alias("__need"),
+        .groupBy(strata)
+        .agg(
+            F.max(
+                F.struct(
+                    F.col("__bucket").alias("b"),
+                    (F.col("__through") <= F.col("__k")).alias("all"),
+                    (F.col("__k") - F.col("__before")).alias("need"),
+                )
+            ).alias("__cut")
         )
+        .select(F.col(strata).alias("__s"), F.col("__cut.b").alias("__b"), F.col("__cut.all").alias("__all"),
+                F.col("__cut.need").alias("__need"))
     )
-    joined = ranked.join(plan, ranked[strata].eqNullSafe(plan["__s"]) & (ranked["__bucket"] == plan["__b"]), "inner")
-    whole_buckets = joined.filter(F.col("__all"))
-    in_boundary = Window.partitionBy("__s", "__b").orderBy("__rank", key)
+    # One row per stratum: the bucket where the sample size is reached. Rows below it are taken
+    # whole; only the rows of that one bucket are ranked.
+    joined = ranked.join(cut, ranked[strata].eqNullSafe(cut["__s"]), "inner").filter(F.col("__bucket") <= F.col("__b"))
+    take_whole = (F.col("__bucket") < F.col("__b")) | F.col("__all")
+    whole_buckets = joined.filter(take_whole)
+    in_boundary = Window.partitionBy("__s").orderBy("__rank", key)
     boundary = (
-        joined.filter(~F.col("__all"))
+        joined.filter(~take_whole)
         .withColumn("__pos", F.row_number().over(in_boundary))
         .filter(F.col("__pos") <= F.col("__need"))
     )
