@@ -81,7 +81,19 @@ RAW_POLICY_CHECKS = (
     Check("raw_policies_policy_id_unique", UNIQUE, "policy_id", "warn"),
 )
 
-# Descriptions stored with the gold view.
+# Descriptions stored in the catalog with each layer's tables and the gold view.
+TABLE_DOCS = {
+    "raw_claims": (
+        "Raw claims table",
+        {"claim_id": "Primary Key", "policy_id": "Foreign key to policy", "claim_status": "status of the claim"},
+    ),
+    "raw_policies": (
+        "Raw policies table",
+        {"policy_id": "Primary key for policy", "policy_type": "Type of policy (Health, Life, Auto)"},
+    ),
+    "sl_claims": ("Silver layer for claims", {"claim_id": "Primary key", "policy_id": "Foreign key to policy"}),
+    "sl_policies": ("Silver layer for policies", {"policy_id": "Primary key"}),
+}
 POLICY_SUMMARY_DESCRIPTION = "Business summary view of policies and claims"
 POLICY_SUMMARY_COLUMN_DESCRIPTIONS = {"policy_id": "Joined from policy", "claim_id": "Joined from claims"}
 POLICY_SUMMARY_COLUMNS = (*POLICY_BUSINESS_COLUMNS, "claim_id", "claim_date", "claim_amount", "claim_status")
@@ -198,6 +210,7 @@ class LayeredLoad:
         self.wh.append(self.raw_claims, batch, partition_by=["batch_id"])
         if not retain_previous:
             self.wh.drop_previous_batch(self.raw_claims)
+        self.document("raw_claims")
 
     def load_raw_policies(self, extract_date: dt.date) -> str:
         """Hash the extract's rows and merge them on policy_id; ``Failed`` leaves the table unchanged."""
@@ -206,12 +219,13 @@ class LayeredLoad:
         target = self.wh.read(self.raw_policies)
         if target is None:
             self.wh.create_table(self.raw_policies, source, bucket_by=["policy_id"])
-            return audit_ops.SUCCESS
-        if not duplicate_matches(target, source, ["policy_id"]).isEmpty():
+        elif not duplicate_matches(target, source, ["policy_id"]).isEmpty():
             return audit_ops.FAILED
-        self.wh.replace(
-            self.raw_policies, merge_upsert(target, source, ["policy_id"]), bucket_by=["policy_id"], co_partitioned=True
-        )
+        else:
+            self.wh.replace(
+                self.raw_policies, merge_upsert(target, source, ["policy_id"]), bucket_by=["policy_id"], co_partitioned=True
+            )
+        self.document("raw_policies")
         return audit_ops.SUCCESS
 
     # ------------------------------------------------------------------ checks and failure logs
@@ -267,6 +281,7 @@ class LayeredLoad:
                 self.wh.replace(
                     self.sl_claims, merge_upsert(silver, source, ["claim_id"]), bucket_by=["claim_id"], co_partitioned=True
                 )
+            self.document("sl_claims")
             loaded = self.spark.table(self.sl_claims)
             if bound is not None:
                 loaded = loaded.filter(F.col("batch_id") > bound)
@@ -303,6 +318,7 @@ class LayeredLoad:
             self.wh.replace(
                 self.sl_policies, merge_upsert(silver, changed, ["policy_id"]), bucket_by=["policy_id"], co_partitioned=True
             )
+        self.document("sl_policies")
         self.close_audit(SL_POLICIES, run_id, audit_ops.SUCCESS)
         return audit_ops.SUCCESS
 
@@ -310,16 +326,14 @@ class LayeredLoad:
     def publish_policy_summary(self) -> str:
         """(Re)create the gold view with its descriptions, between audit open and close."""
         run_id = self.open_audit(POLICY_SUMMARY)
-        columns = ", ".join(
-            f"{c} COMMENT '{POLICY_SUMMARY_COLUMN_DESCRIPTIONS[c]}'" if c in POLICY_SUMMARY_COLUMN_DESCRIPTIONS else c
-            for c in POLICY_SUMMARY_COLUMNS
-        )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.policy_summary} ({columns}) "
-            f"COMMENT '{POLICY_SUMMARY_DESCRIPTION}' AS "
+        self.wh.publish_view(
+            self.policy_summary,
             f"SELECT p.policy_id, p.customer_id, p.policy_type, p.start_date, p.end_date, p.premium_amount, "
             f"c.claim_id, c.claim_date, c.claim_amount, c.claim_status "
-            f"FROM {self.sl_policies} p LEFT JOIN {self.sl_claims} c ON p.policy_id = c.policy_id"
+            f"FROM {self.sl_policies} p LEFT JOIN {self.sl_claims} c ON p.policy_id = c.policy_id",
+            POLICY_SUMMARY_COLUMNS,
+            POLICY_SUMMARY_DESCRIPTION,
+            POLICY_SUMMARY_COLUMN_DESCRIPTIONS,
         )
         self.close_audit(POLICY_SUMMARY, run_id, audit_ops.SUCCESS)
         return audit_ops.SUCCESS
@@ -392,6 +406,11 @@ class LayeredLoad:
         self.wh.drop(self.sl_claims)
         return self.run_claims(cutoff)
 
+    def document(self, model: str) -> None:
+        """Store the model's table and column descriptions (a rewrite replaces the catalog entry)."""
+        description, columns = TABLE_DOCS[model]
+        self.wh.describe(getattr(self, model), description, columns)
+
     def table_rows(self, model: str) -> int:
         return self.wh.count(getattr(self, model))
 

@@ -134,7 +134,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The verdict rows carry the run time and a run id; a mismatch is logged, not raised.
     """
-    run_id = spark.range(1).select(F.expr("uuid()")).first()[0]
+    run = spark.range(1).select(F.expr("uuid()").alias("id"), F.current_timestamp().alias("started")).first()
     parts = []
     for first, second in SEED_PAIRS:
         verdict = reconcile_pair(
@@ -156,7 +156,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.create(spark)
     log = wh.name("audit", "comparison_log")
     stamped = verdicts.select(
-        *COMPARISON_COLUMNS, F.current_timestamp().alias("compared_at"), F.lit(run_id).alias("invocation_id")
+        *COMPARISON_COLUMNS,
+        F.current_timestamp().alias("compared_at"),
+        F.lit(run["started"]).cast("timestamp").alias("run_started_at"),
+        F.lit(run["id"]).alias("invocation_id"),
     )
     wh.append(log, stamped.orderBy(F.col("hashes_match").asc()))
     return spark.table(log).select(*COMPARISON_COLUMNS)

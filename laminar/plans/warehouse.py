@@ -164,5 +164,26 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = {previous})")
         return previous
 
+    def describe(self, name: str, description: str | None, columns: dict[str, str] | None = None) -> None:
+        """Store a table's description and column descriptions in the catalog."""
+        with self.lock(name):
+            if description is not None:
+                self.spark.sql(f"COMMENT ON TABLE {name} IS {_quoted(description)}")
+            for column, text in (columns or {}).items():
+                self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN {column} COMMENT {_quoted(text)}")
+
+    def publish_view(
+        self, name: str, query: str, columns: Sequence[str], description: str | None, column_docs: dict[str, str]
+    ) -> None:
+        """Create or replace a view over ``query`` with its description and column descriptions."""
+        listed = ", ".join(f"{c} COMMENT {_quoted(column_docs[c])}" if c in column_docs else c for c in columns)
+        comment = f" COMMENT {_quoted(description)}" if description is not None else ""
+        with self.lock(name):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({listed}){comment} AS {query}")
+
     def count(self, name: str) -> int:
         return self.spark.table(name).count() if self.exists(name) else 0
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -80,3 +80,15 @@ def read_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed-row log left by earlier check runs (failure_data as JSON text)."""
     return read_declared(spark, table_path(data_dir, "failed_rows"), FAILED_ROWS_SCHEMA)
+
+
+def read_seed_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A headed CSV seed file (or folder of them) as a DataFrame.
+
+    With a schema the columns get the declared types; without one the types are inferred from
+    the data, which takes an extra pass and is meant for small static files only.
+    """
+    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    return reader.option("inferSchema", True).csv(path)

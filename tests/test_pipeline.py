@@ -99,3 +99,35 @@ def test_an_interrupted_rewrite_is_completed_on_the_next_read(spark):
     spark.range(7).write.saveAsTable(f"{name}__next")
     assert wh.read(name).count() == 5
     assert not spark.catalog.tableExists(f"{name}__next")
+
+
+def test_layer_tables_carry_their_descriptions(spark):
+    t = dt.datetime
+    claims = spark.createDataFrame([claim(1, "Approved", t(2025, 7, 1), t(2025, 7, 2))], CLAIMS_SCHEMA)
+    policies = spark.createDataFrame([policy(1, "10", dt.date(2025, 7, 31))], POLICIES_SCHEMA)
+    load = LayeredLoad(Warehouse.create(spark), Sources(claims, policies))
+    load.run_month_end(dt.date(2025, 8, 1))
+    load.run_month_end(dt.date(2025, 9, 1))
+    assert spark.catalog.getTable(load.sl_claims).description == "Silver layer for claims"
+    docs = {c.name: c.description for c in spark.catalog.listColumns(load.raw_policies)}
+    assert docs["policy_type"] == "Type of policy (Health, Life, Auto)"
+    assert spark.catalog.getTable(load.policy_summary).description == "Business summary view of policies and claims"
+
+
+def test_seed_csv_round_trip(spark, tmp_path):
+    from laminar.plans.reconcile_jobs import CLAIM_SEED_SCHEMA
+    from laminar.sources.tables import read_seed_csv
+
+    rows = [
+        (1001, 101, Decimal("1000.00"), dt.date(2023, 6, 1), "Approved", dt.datetime(2024, 1, 1, 5, 6, 7)),
+        (1002, 102, None, dt.date(2023, 6, 16), "Rejected ", dt.datetime(2024, 1, 2)),
+    ]
+    path = tmp_path / "claims_seed.csv"
+    lines = ["Claim_Id,Policy_Id,Claim_Amount,Claim_Date,Status,last_updated"]
+    for r in rows:
+        lines.append(",".join("" if v is None else str(v) for v in r))
+    path.write_text("\r\n".join(lines))
+    typed = read_seed_csv(spark, str(path), CLAIM_SEED_SCHEMA)
+    assert [tuple(r) for r in typed.collect()] == rows
+    inferred = read_seed_csv(spark, str(path))
+    assert inferred.columns == CLAIM_SEED_SCHEMA.fieldNames() and inferred.count() == 2
