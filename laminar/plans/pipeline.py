@@ -245,8 +245,10 @@ class LayeredLoad:
             rows = stored.filter(F.col(CHECK_COLUMN) == check.name).drop(CHECK_COLUMN)
             part = failed_row_entries(rows, log_name, check.column, check.name, check.kind, key)
             entries = part if entries is None else entries.unionByName(part)
-        self.wh.append(self.failed_log, entries)
-        self.wh.append(self.error_summary, failure_summary(verdicts))
+        together(
+            lambda: self.wh.append(self.failed_log, entries),
+            lambda: self.wh.append(self.error_summary, failure_summary(verdicts)),
+        )
         return verdicts
 
     def check_raw_claims(self) -> DataFrame:
