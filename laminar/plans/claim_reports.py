@@ -392,3 +392,36 @@ SELECT p.policy_id, p.policy_type, p.premium_amount, coalesce(a.n, 0) AS approve
             ELSE CAST(coalesce(a.amount, 0) AS DOUBLE) / CAST(p.premium_amount AS DOUBLE) END AS loss_ratio
 FROM p LEFT JOIN a ON a.policy_id = p.policy_id
 """
+
+
+def reopened_claims(claims: DataFrame) -> DataFrame:
+    """Versions that move a claim from a decision (Approved or Rejected) back to Pending.
+
+    Versions are ordered as in the status transitions; each reopening gives one row with the
+    claim's key and policy, the decided status it left, and the reopening version's times.
+    """
+    rows = claims.filter(F.col("claim_id").isNotNull() & F.col("last_updated").isNotNull()).repartition("claim_id").distinct()
+    w = Window.partitionBy("claim_id").orderBy(
+        F.col("last_updated").asc(), F.col("received_at").asc(),
+        F.col("claim_status").asc_nulls_first(), F.col("claim_amount").asc_nulls_first(),
+    )
+    moves = rows.select(
+        "claim_id", "policy_id", F.lag("claim_status").over(w).alias("from_status"),
+        F.col("claim_status").alias("to_status"), F.col("last_updated").alias("reopened_at"), "received_at",
+    )
+    return moves.filter(F.col("from_status").isin("Approved", "Rejected") & (F.col("to_status") == "Pending"))
+
+
+def claims_reopened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims whose status returns to Pending after a decision, one row per reopening."""
+    return reopened_claims(read_claims(spark, data_dir))
+
+
+CLAIMS_REOPENED_SQL = """
+WITH v AS (SELECT DISTINCT * FROM claims WHERE claim_id IS NOT NULL AND last_updated IS NOT NULL),
+m AS (SELECT claim_id, policy_id, lag(claim_status) OVER w AS from_status, claim_status AS to_status,
+             last_updated AS reopened_at, received_at
+      FROM v WINDOW w AS (PARTITION BY claim_id ORDER BY last_updated, received_at, claim_status NULLS FIRST,
+                          claim_amount NULLS FIRST))
+SELECT * FROM m WHERE from_status IN ('Approved', 'Rejected') AND to_status = 'Pending'
+"""

@@ -51,13 +51,18 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     return query
 
 
-def write_epoch(wh: Warehouse, table: str, rows: DataFrame, epoch: int) -> None:
+def write_epoch(wh: Warehouse, table: str, rows: DataFrame, epoch: int, bucket_by: tuple[str, ...] = ()) -> None:
     """Write a micro-batch's rows as partition ``epoch`` of ``table``, replacing an earlier attempt.
 
     ``INSERT OVERWRITE ... PARTITION (epoch = n)`` replaces that one partition and nothing else.
+    With ``bucket_by`` the table is bucketed on those columns across all its partitions, and the
+    rows are hash-partitioned on them first so that each bucket gets one file per micro-batch.
     """
     if not wh.exists(table):
-        wh.append(table, rows.withColumn("epoch", F.lit(epoch).cast("bigint")).limit(0), partition_by=["epoch"])
+        empty = rows.withColumn("epoch", F.lit(epoch).cast("bigint")).limit(0)
+        wh.append(table, empty, partition_by=["epoch"], bucket_by=bucket_by)
+    if bucket_by:
+        rows = rows.repartition(wh.buckets, *bucket_by)
     columns = [c for c in wh.spark.table(table).columns if c != "epoch"]
     session = rows.sparkSession
     view = f"epoch_rows_{uuid.uuid4().hex[:12]}"
@@ -223,12 +228,18 @@ class LateRowSplit:
 VERSION_COLUMNS = tuple(c for c in CLAIM_COLUMNS if c != "received_at")
 
 
+def _same_value(a: F.Column, b: F.Column) -> F.Column:
+    """Equal or both NULL, written so that the join keeps only the version hash as its key."""
+    return F.coalesce(a == b, a.isNull() & b.isNull())
+
+
 class FirstArrivals:
     """Keep the first arrival of each distinct claim version (all columns but received_at).
 
     Within a micro-batch copies collapse to their earliest received_at; a version already
     stored by an earlier micro-batch is dropped. Versions are matched on a NULL-safe hash of
-    their columns and then compared column by column, NULLs equal.
+    their columns and then compared column by column, NULLs equal. The stored versions are
+    bucketed on the hash, so each micro-batch's lookup shuffles only the micro-batch.
     """
 
     def __init__(self, wh: Warehouse):
@@ -243,11 +254,12 @@ class FirstArrivals:
             earlier = stored.filter(F.col("epoch") < epoch).select(*VERSION_COLUMNS, "version_hash")
             same = F.col("n.version_hash") == F.col("s.version_hash")
             for c in VERSION_COLUMNS:
-                same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
+                same = same & _same_value(F.col(f"n.{c}"), F.col(f"s.{c}"))
             keyed = keyed.alias("n").join(earlier.alias("s"), same, "left_anti")
         # The new versions are computed from the table they are written to, so they are
         # materialised in the shared checkpoint folder before the partition is replaced.
-        write_epoch(self.wh, self.table, keyed.select(*CLAIM_COLUMNS, "version_hash").checkpoint(), epoch)
+        new_versions = keyed.select(*CLAIM_COLUMNS, "version_hash").checkpoint()
+        write_epoch(self.wh, self.table, new_versions, epoch, bucket_by=("version_hash",))
 
     def result(self) -> DataFrame:
         return self.wh.spark.table(self.table).select(*CLAIM_COLUMNS)

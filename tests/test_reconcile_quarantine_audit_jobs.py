@@ -11,6 +11,7 @@ CASES = [
     (quarantine_jobs.quarantined_claim_keys, quarantine_jobs.QUARANTINED_CLAIM_KEYS_SQL),
     (quarantine_jobs.claims_quarantine_exclude, quarantine_jobs.CLAIMS_QUARANTINE_EXCLUDE_SQL),
     (quarantine_jobs.quarantine_impact_by_month, quarantine_jobs.QUARANTINE_IMPACT_BY_MONTH_SQL),
+    (quarantine_jobs.quarantine_release_candidates, quarantine_jobs.QUARANTINE_RELEASE_CANDIDATES_SQL),
     (reconcile_jobs.count_reconcile_job, reconcile_jobs.COUNT_RECONCILE_SQL),
     (reconcile_jobs.count_reconcile_custom, reconcile_jobs.COUNT_RECONCILE_CUSTOM_SQL),
     (reconcile_jobs.table_fingerprint, reconcile_jobs.TABLE_FINGERPRINT_SQL),

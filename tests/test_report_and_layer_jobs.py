@@ -10,6 +10,7 @@ from tests.conftest import data_dir, duckdb_rows, rows_of, same_rows
 CASES = [
     (claim_reports.claims_latest_state, claim_reports.CLAIMS_LATEST_STATE_SQL),
     (claim_reports.claim_status_transitions, claim_reports.CLAIM_STATUS_TRANSITIONS_SQL),
+    (claim_reports.claims_reopened, claim_reports.CLAIMS_REOPENED_SQL),
     (claim_reports.policy_loss_ratio, claim_reports.POLICY_LOSS_RATIO_SQL),
     (layered_jobs.raw_claims_load, layered_jobs.RAW_CLAIMS_LOAD_SQL),
     (layered_jobs.claims_batch_append, layered_jobs.CLAIMS_BATCH_APPEND_SQL),
