@@ -22,8 +22,15 @@ from laminar.plans.pipeline import (
     Sources,
 )
 from laminar.plans.reports import summary_by_policy_type
-from laminar.plans.warehouse import Warehouse
-from laminar.sources.tables import CLAIMS_SCHEMA, read_claims, read_failed_rows, read_policies, read_table
+from laminar.plans.warehouse import Warehouse, buckets_for, stored_bytes
+from laminar.sources.tables import (
+    CLAIMS_SCHEMA,
+    read_claims,
+    read_failed_rows,
+    read_policies,
+    read_table,
+    table_path,
+)
 
 BATCHED_CLAIM_COLUMNS = ("batch_id", *CLAIMS_SCHEMA.fieldNames())
 
@@ -38,7 +45,9 @@ def sources(spark: SparkSession, data_dir: str, histories: bool = True) -> Sourc
 
 
 def new_load(spark: SparkSession, data_dir: str) -> LayeredLoad:
-    return LayeredLoad(Warehouse.create(spark), sources(spark, data_dir))
+    """A load over a fresh warehouse whose keyed tables are bucketed for the size of the sources."""
+    size = stored_bytes(spark, [table_path(data_dir, "claims"), table_path(data_dir, "policies")])
+    return LayeredLoad(Warehouse.create(spark, buckets=buckets_for(size)), sources(spark, data_dir))
 
 
 def batched_claims(df: DataFrame) -> DataFrame:
@@ -111,7 +120,8 @@ def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_checks_after_first_load(spark: SparkSession, data_dir: str) -> tuple[LayeredLoad, DataFrame]:
     """Land run 1 of raw claims and policies, check both, and log the failures."""
-    load = LayeredLoad(Warehouse.create(spark), sources(spark, data_dir, histories=False))
+    size = stored_bytes(spark, [table_path(data_dir, "claims"), table_path(data_dir, "policies")])
+    load = LayeredLoad(Warehouse.create(spark, buckets=buckets_for(size)), sources(spark, data_dir, histories=False))
     cutoff = MONTH_END_CUTOFFS[0]
     load.land_raw_claims(cutoff)
     load.load_raw_policies(extract_date_for(cutoff))

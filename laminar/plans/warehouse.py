@@ -25,6 +25,26 @@ from laminar.session import work_root
 
 LAYERS = ("raw", "silver", "gold", "audit")
 
+# Bytes of input per bucket of a keyed table: each bucket file of a merge holds about this much.
+BUCKET_BYTES = 128 * 1024 * 1024
+# Upper end of the bucket count a keyed table is created with.
+MAX_BUCKETS = 16384
+
+
+def stored_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """Total size of the files below ``paths``, from the file system's content summary."""
+    total = 0
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        total += hadoop_path.getFileSystem(hadoop_conf).getContentSummary(hadoop_path).getLength()
+    return total
+
+
+def buckets_for(input_bytes: int) -> int:
+    """Bucket count for keyed tables fed by ``input_bytes`` of source data (one bucket per 128 MiB)."""
+    return max(1, min(MAX_BUCKETS, -(-input_bytes // BUCKET_BYTES)))
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, namespace: str, buckets: int | None = None):
@@ -39,7 +59,11 @@ class Warehouse:
 
     @classmethod
     def create(cls, spark: SparkSession, location: str | None = None, buckets: int | None = None) -> Warehouse:
-        """A new, empty warehouse in its own folder below ``location`` (default: the session's shared folder)."""
+        """A new, empty warehouse in its own folder below ``location`` (default: the session's shared folder).
+
+        ``buckets`` is the bucket count of its keyed tables; by default the session's shuffle
+        partition count. :func:`buckets_for` sizes it from the source data instead.
+        """
         namespace = "lam_" + uuid.uuid4().hex[:12]
         root = location or work_root(spark)
         return cls(spark, f"{root}/{namespace}", namespace, buckets)
