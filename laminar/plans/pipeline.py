@@ -219,9 +219,11 @@ class LayeredLoad:
         target = self.wh.read(self.raw_policies)
         if target is None:
             self.wh.create_table(self.raw_policies, source, bucket_by=["policy_id"])
-        elif not duplicate_matches(target, source, ["policy_id"]).isEmpty():
-            return audit_ops.FAILED
         else:
+            # Checked and merged: computed once into the shared checkpoint folder.
+            source = source.checkpoint()
+            if not duplicate_matches(target, source, ["policy_id"]).isEmpty():
+                return audit_ops.FAILED
             self.wh.replace(
                 self.raw_policies, merge_upsert(target, source, ["policy_id"]), bucket_by=["policy_id"], co_partitioned=True
             )
@@ -274,7 +276,8 @@ class LayeredLoad:
             if silver is not None:
                 bound = int(silver.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0])
                 raw = raw.filter(F.col("batch_id") > bound)
-            source = exclude_quarantined(raw, self.quarantined_claim_keys(), "claim_id")
+            # Checked, merged and counted: computed once into the shared checkpoint folder.
+            source = exclude_quarantined(raw, self.quarantined_claim_keys(), "claim_id").checkpoint()
             if silver is None:
                 self.wh.create_table(self.sl_claims, source, bucket_by=["claim_id"])
             else:
@@ -313,7 +316,8 @@ class LayeredLoad:
         if silver is None:
             self.wh.create_table(self.sl_policies, source, bucket_by=["policy_id"])
         else:
-            changed = hash_change_detect(source, silver, ["policy_id"])
+            # Checked and merged: computed once into the shared checkpoint folder.
+            changed = hash_change_detect(source, silver, ["policy_id"]).checkpoint()
             if not duplicate_matches(silver, changed, ["policy_id"]).isEmpty():
                 self.close_audit(SL_POLICIES, run_id, audit_ops.FAILED)
                 return audit_ops.FAILED
