@@ -131,3 +131,14 @@ def test_seed_csv_round_trip(spark, tmp_path):
     assert [tuple(r) for r in typed.collect()] == rows
     inferred = read_seed_csv(spark, str(path))
     assert inferred.columns == CLAIM_SEED_SCHEMA.fieldNames() and inferred.count() == 2
+
+
+def test_reading_a_feed_whose_columns_do_not_fit_the_declared_schema_fails(spark, tmp_path):
+    import pytest
+
+    from laminar.sources.tables import SchemaMismatchError, read_declared
+
+    bad = tmp_path / "claims.parquet"
+    spark.createDataFrame([("x1", 1)], "claim_id string, policy_id bigint").write.parquet(str(bad))
+    with pytest.raises(SchemaMismatchError, match="claim_id is string"):
+        read_declared(spark, str(bad), CLAIMS_SCHEMA)
