@@ -41,6 +41,7 @@ from laminar.operators.incremental import (
     next_batch_id,
 )
 from laminar.operators.quarantine import (
+    FAILED_ROW_LOG_SCHEMA,
     exclude_quarantined,
     failed_row_entries,
     failure_summary,
@@ -156,8 +157,6 @@ class LayeredLoad:
                     "inserted_at",
                 )
             else:
-                from laminar.operators.quarantine import FAILED_ROW_LOG_SCHEMA
-
                 seeded = self.spark.createDataFrame([], FAILED_ROW_LOG_SCHEMA)
             self.wh.create_table(self.failed_log, seeded)
         if not self.wh.exists(self.run_audit):
