@@ -233,24 +233,25 @@ class LayeredLoad:
     def check_table(self, table: str, checks: Sequence[Check], short_name: str, log_name: str, key: str) -> DataFrame:
         """Run checks on a stored table, store their violations, and append both failure logs.
 
-        The violations of all checks are stored once, tagged by check; verdicts, failed-row
-        entries and summary rows are then read from that stored table. A passing check has no
-        stored rows, so capturing every stored row logs exactly the warned and failed checks.
+        The violations of all checks are computed once into the shared checkpoint folder; the
+        failure table (violations tagged by check), the failed-row log entries and the summary
+        rows are then written from it as three concurrent jobs. A passing check has no
+        violations, so capturing every violation logs exactly the warned and failed checks.
         """
-        stored_name = self.wh.name("audit", f"{short_name}_check_failures")
-        self.wh.create_table(stored_name, violations_of(self.spark.table(table), checks))
-        stored = self.spark.table(stored_name)
-        verdicts = check_verdicts(stored, checks, short_name)
+        found = violations_of(self.spark.table(table), checks).checkpoint()
+        verdicts = check_verdicts(found, checks, short_name)
         entries = None
         for check in checks:
-            rows = stored.filter(F.col(CHECK_COLUMN) == check.name).drop(CHECK_COLUMN)
+            rows = found.filter(F.col(CHECK_COLUMN) == check.name).drop(CHECK_COLUMN)
             part = failed_row_entries(rows, log_name, check.column, check.name, check.kind, key)
             entries = part if entries is None else entries.unionByName(part)
+        stored_name = self.wh.name("audit", f"{short_name}_check_failures")
         together(
+            lambda: self.wh.create_table(stored_name, found),
             lambda: self.wh.append(self.failed_log, entries),
             lambda: self.wh.append(self.error_summary, failure_summary(verdicts)),
         )
-        return verdicts
+        return check_verdicts(self.spark.table(stored_name), checks, short_name)
 
     def check_raw_claims(self) -> DataFrame:
         return self.check_table(self.raw_claims, RAW_CLAIM_CHECKS, "raw_claims", RAW_CLAIMS_LOG_NAME, "claim_id")
