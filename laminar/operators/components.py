@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     greater neighbours, then its smaller ones, on the least neighbour, until only stars around
     the least nodes are left. The number of rounds grows with the logarithm of the longest path.
     A node with very many links is never gathered in one task: its least neighbour is a
-    partially aggregated minimum, and the joins on it can be split. Each round is checkpointed
+    partially aggregated minimum, and the joins on it can be split. They are merge joins, as Spark
+    cannot tell beforehand how many links a search will have found. Each round is checkpointed
     to the shared folder, so lost executors repeat one round at most.
     """
     edges = (
@@ -31,11 +32,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = _least_neighbour(both).select("a", F.least("a", "m").alias("m"))
         large = (
-            both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+            both.filter("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         )
         small = _least_neighbour(large)
         stars = (
-            large.join(small, "a")
+            large.join(small.hint("merge"), "a")
             .filter("b <> m")
             .select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionByName(small.select("a", F.col("m").alias("b")))
@@ -46,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         centres = stars.select(F.col("b").alias("a")).distinct()
         done = (
             stars.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty()
-            and stars.join(centres, "a", "left_semi").isEmpty()
+            and stars.join(centres.hint("merge"), "a", "left_semi").isEmpty()
         )
         edges = stars
         if done:
