@@ -206,11 +206,12 @@ def _families(profiles: DataFrame) -> DataFrame:
         .filter("src < most")
         .select("signature", "src")
     )
-    links = held.join(least, "signature").filter("class <> src").select("src", F.col("class").alias("dst")).distinct()
+    # Exploded rows are far more than Spark expects of them: merged, so that no side is broadcast.
+    links = held.join(least.hint("merge"), "signature").filter("class <> src").select("src", F.col("class").alias("dst")).distinct()
     sketch = profiles.filter("class IS NOT NULL").groupBy("class").agg(F.first("sketch").alias("sketch"))
     compared = (
-        links.join(sketch.select(F.col("class").alias("src"), F.col("sketch").alias("a")), "src")
-        .join(sketch.select(F.col("class").alias("dst"), F.col("sketch").alias("b")), "dst")
+        links.join(sketch.select(F.col("class").alias("src"), F.col("sketch").alias("a")).hint("merge"), "src")
+        .join(sketch.select(F.col("class").alias("dst"), F.col("sketch").alias("b")).hint("merge"), "dst")
         .select("src", "dst", "a", "b")
     )
     return connected_components(compared.mapInArrow(_plausible, "src bigint, dst bigint"))
