@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "laminar") -> SparkSession:
@@ -38,3 +40,14 @@ def work_root(spark: SparkSession) -> str:
         "No shared checkpoint folder is configured: set spark.checkpoint.dir "
         "or call spark.sparkContext.setCheckpointDir() before running a job that writes tables."
     )
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of `df`, written once as a Parquet table in the shared folder and read from there.
+
+    For results that are read more than once: nothing is computed again, also if executors are
+    lost, and columns take less space than in a checkpoint.
+    """
+    path = f"{work_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
