@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from laminar.llm.tokens import SEPARATORS, hash_runs, lower_ascii, mix, runs, slices, text_bytes
+from laminar.session import stored
 
 # One pair of lines in each window of this many is a fingerprint, so any WINDOW + 1 lines in a row
 # that two texts share hold a common one.
 WINDOW = 6
 # A match is extended this many lines each way. The next fingerprint of a longer match is nearer.
-REACH = 6
-# Columns with the hashes of the lines around a fingerprint, two to a column.
-AROUND = [f"{side}{i + 1}" for side in ("before", "after") for i in range(REACH // 2)]
+REACH = 5
+# The hashes of the lines on one side of a fingerprint are packed into one number, so many bits each.
+BITS = 12
 # Shorter matched runs stay: greetings, headings and single stock phrases.
 LEAST_WORDS = 25
 
@@ -66,19 +67,19 @@ class Lines:
         return cls(hashes, owner[begin], starts[begin], stop - begin)
 
 
-def _chain(lines: Lines, at: np.ndarray, step: int) -> list[np.ndarray]:
-    """For each line in `at`, 32-bit hashes of the next 1 to REACH lines in one direction.
+def _chain(lines: Lines, at: np.ndarray, step: int) -> np.ndarray:
+    """For each line in `at`, hashes of the next 1 to REACH lines in one direction, packed.
 
-    Each hash covers all lines up to its distance, so equal hashes mean that all of them match.
-    Beyond a text's end nothing is added.
+    Each hash covers all lines up to its distance; the nearest is in the lowest bits. Beyond a
+    text's end nothing is added.
     """
-    value, found = np.zeros(len(at), dtype=np.uint64), []
+    value = packed = np.zeros(len(at), dtype=np.uint64)
     for distance in range(1, REACH + 1):
         there = np.clip(at + step * distance, 0, len(lines.hashes) - 1)
         inside = (there == at + step * distance) & (lines.owner[there] == lines.owner[at])
         value = mix(value * np.uint64(3) + np.where(inside, lines.hashes[there], np.uint64(distance)))
-        found.append(value >> np.uint64(32))
-    return found
+        packed = packed | ((value >> np.uint64(64 - BITS)) << np.uint64(BITS * (distance - 1)))
+    return packed.view(np.int64)
 
 
 def fingerprints(texts: pa.Array) -> pa.RecordBatch:
@@ -106,11 +107,16 @@ def fingerprints(texts: pa.Array) -> pa.RecordBatch:
         whole &= inside
     chosen = np.unique(best[(whole | first) & usable])
     head = np.maximum.accumulate(np.where(first, index, 0))
-    before, after = _chain(lines, chosen, -1), _chain(lines, np.minimum(chosen + paired[chosen], n - 1), 1)
-    packed = [((x[i] << np.uint64(32)) | x[i + 1]).view(np.int64) for x in (before, after) for i in range(0, REACH, 2)]
+    last = np.minimum(chosen + paired[chosen], n - 1)
     return pa.record_batch(
-        [lines.owner[chosen], (chosen - head[chosen]).astype(np.int32), gram[chosen].view(np.int64), *packed],
-        names=["row", "position", "fingerprint", *AROUND],
+        [
+            lines.owner[chosen],
+            (chosen - head[chosen]).astype(np.int32),
+            gram[chosen].view(np.int64),
+            _chain(lines, chosen, -1),
+            _chain(lines, last, 1),
+        ],
+        names=["row", "position", "fingerprint", "before", "after"],
     )
 
 
@@ -124,11 +130,10 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _matching(side: str) -> Column:
     """How many lines on one side of a fingerprint match those around its first occurrence."""
+    difference = F.col(side).bitwiseXOR(F.col(f"first.{side}"))
     same = F.lit(0)
-    for i in range(REACH // 2):
-        difference = F.col(f"{side}{i + 1}").bitwiseXOR(F.col(f"first.{side}{i + 1}"))
-        near, far = F.shiftrightunsigned(difference, 32) == 0, difference.bitwiseAND(F.lit(0xFFFFFFFF)) == 0
-        same = same + near.cast("int") + far.cast("int")
+    for distance in range(1, REACH + 1):
+        same = same + (difference.bitwiseAND(F.lit((1 << BITS * distance) - 1)) == 0).cast("int")
     return same
 
 
@@ -139,15 +144,12 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     very many documents share is found by a partially aggregated minimum and a join that can be
     split; documents with it are never gathered.
     """
-    found = (
+    found = stored(
         docs.filter("doc_id IS NOT NULL")
         .select("doc_id", "text")
-        .mapInArrow(
-            _fingerprints,
-            "doc_id bigint, position int, fingerprint bigint, " + ", ".join(f"{c} bigint" for c in AROUND),
-        )
+        .mapInArrow(_fingerprints, "doc_id bigint, position int, fingerprint bigint, before bigint, after bigint")
     )
-    place = F.struct("doc_id", "position", *AROUND)
+    place = F.struct("doc_id", "position", "before", "after")
     first = found.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(F.struct("doc_id", "position")).alias("last"))
     repeated = first.filter("first.doc_id < last.doc_id OR first.position < last.position").drop("last")
     later = found.join(repeated, "fingerprint").filter(
@@ -183,14 +185,16 @@ def _delete(least_words: int, names: list[str]):
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = batch.column(text_at), batch.column(runs_at)
-            rest, gone = texts.to_pylist(), np.zeros(batch.num_rows, dtype=np.int64)
-            for i in np.flatnonzero(found.is_valid()):
-                if rest[i]:
-                    rest[i], gone[i] = rest_of(rest[i], found[int(i)].as_py())
-            columns = batch.columns[:runs_at]
-            columns[text_at] = pa.array(rest, texts.type)
-            yield pa.record_batch([*columns, pa.array(gone)], names=[*names, "removed_words"])
+            for part in slices(batch, f"c{text_at}"):
+                texts, found = part.column(text_at), part.column(runs_at)
+                columns, gone = part.columns[:runs_at], np.zeros(part.num_rows, dtype=np.int64)
+                if found.null_count < len(found):
+                    rest = texts.to_pylist()
+                    for i in np.flatnonzero(found.is_valid()):
+                        if rest[i]:
+                            rest[i], gone[i] = rest_of(rest[i], found[int(i)].as_py())
+                    columns[text_at] = pa.array(rest, texts.type)
+                yield pa.record_batch([*columns, pa.array(gone)], names=[*names, "removed_words"])
 
     return delete
 

@@ -135,7 +135,7 @@ def shingles(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << HASH_BITS) - 1), ends
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 2 << 20, most_rows: int = 4096):
+def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 1 << 19, most_rows: int = 4096):
     """Cut a batch so that each part holds few enough rows and bytes of text to work on at once.
 
     A single text longer than `most_bytes` is a part of its own; no text is cut.
