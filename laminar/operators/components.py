@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laminar.operators.skew import dealt_anew
+
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("m"))
@@ -13,8 +15,8 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the links, component being its least node.
 
-    `links` has the columns ``src`` and ``dst``; direction, repeats and self-links do not matter,
-    links with a NULL end are ignored. Alternating star contraction: each round hangs a node's
+    `links` has the whole-number columns ``src`` and ``dst``; direction, repeats and self-links do
+    not matter, links with a NULL end are ignored. Alternating star contraction: each round hangs a node's
     greater neighbours, then its smaller ones, on the least neighbour, until only stars around
     the least nodes are left. The number of rounds grows with the logarithm of the longest path.
     A node with very many links is never gathered in one task: its least neighbour is a
@@ -32,11 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = _least_neighbour(both).select("a", F.least("a", "m").alias("m"))
         large = (
-            both.filter("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+            both.filter("b > a")
+            .join(dealt_anew(least, "a").hint("merge"), "a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .distinct()
         )
         small = _least_neighbour(large)
         stars = (
-            large.join(small.hint("merge"), "a")
+            large.join(dealt_anew(small, "a").hint("merge"), "a")
             .filter("b <> m")
             .select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionByName(small.select("a", F.col("m").alias("b")))
