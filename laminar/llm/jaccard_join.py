@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from laminar.llm.tokens import HASH_BITS, mix, shingles, slices
 from laminar.operators.components import connected_components
+from laminar.operators.skew import dealt_anew
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -207,7 +208,7 @@ def _families(profiles: DataFrame) -> DataFrame:
         .select("signature", "src")
     )
     # Exploded rows are far more than Spark expects of them: merged, so that no side is broadcast.
-    links = held.join(least.hint("merge"), "signature").filter("class <> src").select("src", F.col("class").alias("dst")).distinct()
+    links = held.join(dealt_anew(least, "signature").hint("merge"), "signature").filter("class <> src").select("src", F.col("class").alias("dst")).distinct()
     sketch = profiles.filter("class IS NOT NULL").groupBy("class").agg(F.first("sketch").alias("sketch"))
     compared = (
         links.join(sketch.select(F.col("class").alias("src"), F.col("sketch").alias("a")).hint("merge"), "src")

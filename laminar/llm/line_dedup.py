@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from laminar.llm.tokens import SEPARATORS, hash_runs, lower_ascii, mix, runs, slices, text_bytes
+from laminar.operators.skew import dealt_anew
 from laminar.session import stored
 
 # One pair of lines in each window of this many is a fingerprint, so any WINDOW + 1 lines in a row
@@ -152,7 +153,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "position", "before", "after")
     first = found.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(F.struct("doc_id", "position")).alias("last"))
     repeated = first.filter("first.doc_id < last.doc_id OR first.position < last.position").drop("last")
-    later = found.join(repeated, "fingerprint").filter(
+    later = found.join(dealt_anew(repeated, "fingerprint"), "fingerprint").filter(
         "doc_id > first.doc_id OR (doc_id = first.doc_id AND position > first.position)"
     )
     run = F.struct(
