@@ -21,8 +21,9 @@ from laminar.llm.queries import MIX_WEIGHTS, RANKS_FILE
 from laminar.session import work_root
 from laminar.sources import read_table
 
-# A document is dropped if no language reaches this probability. Texts in two languages pass.
-LEAST_LANGUAGE_SCORE = 0.4
+# A document is dropped if no language reaches this probability. It is low, so that short texts and
+# texts in two languages pass.
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

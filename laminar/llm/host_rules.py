@@ -114,11 +114,12 @@ def judge_by_host(docs: DataFrame, host: str, worst_rate: float = WORST_HOST_RAT
     A document fails with fewer than 20 words or more than 30% repeated words. It is kept if it
     passes and its host's rate is not above `worst_rate`; documents with a NULL host are judged by
     themselves. Repeated rows count as often as they occur. The measures are stored once in the
-    shared checkpoint folder, as they are both counted by host and returned.
+    shared checkpoint folder, as they are both counted by host and returned; so are the rates, as
+    adaptive execution can split a host with very many documents only between two tables at rest.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measure_texts(docs, host).withColumn("base_failed", failed).checkpoint()
-    rates = host_rates(judged).select("host", F.col("rate").alias("host_rate"))
+    rates = host_rates(judged).select("host", F.col("rate").alias("host_rate")).checkpoint()
     return judged.join(rates, "host", "left").withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= worst_rate)
     )
