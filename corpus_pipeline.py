@@ -33,16 +33,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents that consist of them go entirely."""
-    rest = delete_repeated_lines(docs).filter((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
+    cut = delete_repeated_lines(docs)
+    rest = cut.toDF(*[f"c{i}" for i in range(len(docs.columns))], "removed")  # names that cannot clash
+    text = F.col(f"c{docs.columns.index('text')}")
+    rest = rest.filter((F.col("removed") == 0) | text.rlike(r"\S"))
     if "n_chars" in docs.columns:
-        rest = rest.withColumn("n_chars", F.when(F.col("removed_words") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return rest.select(*[F.col(f"`{c}`") for c in docs.columns])
+        count = f"c{docs.columns.index('n_chars')}"
+        rest = rest.withColumn(count, F.when(F.col("removed") == 0, F.col(count)).otherwise(F.length(text)))
+    return rest.drop("removed").toDF(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that of the least doc_id, of each group with similar word shingles."""
     copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

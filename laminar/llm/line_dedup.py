@@ -162,8 +162,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return later.groupBy("doc_id").agg(F.collect_set(run).alias("runs"))
 
 
-def _delete(least_words: int, names: list[str]):
-    text_at, runs_at = names.index("text"), len(names)
+def _delete(least_words: int, text_at: int, runs_at: int):
 
     def rest_of(text: str, found: list[dict[str, int]]) -> tuple[str, int]:
         """The text without its repeated runs of enough words, and how many words are gone."""
@@ -195,7 +194,7 @@ def _delete(least_words: int, names: list[str]):
                         if rest[i]:
                             rest[i], gone[i] = rest_of(rest[i], found[int(i)].as_py())
                     columns[text_at] = pa.array(rest, texts.type)
-                yield pa.record_batch([*columns, pa.array(gone)], names=[*names, "removed_words"])
+                yield pa.record_batch([*columns, pa.array(gone)], names=[*part.schema.names[:runs_at], "removed"])
 
     return delete
 
@@ -214,5 +213,6 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     key = f"c{docs.columns.index('doc_id')}"
     found = repeated_runs(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "found_id")
     joined = plain.join(found, F.col(key) == F.col("found_id"), "left").drop("found_id")
-    schema = StructType([*docs.schema.fields, StructField("removed_words", LongType())])
-    return joined.mapInArrow(_delete(least_words, docs.columns), schema)
+    schema = StructType([*plain.schema.fields, StructField("removed", LongType())])
+    delete = _delete(least_words, docs.columns.index("text"), len(docs.columns))
+    return joined.mapInArrow(delete, schema).toDF(*docs.columns, "removed_words")

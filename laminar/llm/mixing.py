@@ -95,9 +95,12 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...], seed: int = 0, most_
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...], seed: int = 0, most_copies: int = MOST_COPIES) -> DataFrame:
     """The rows of `docs`, each repeated as often as the mix takes its document, with all columns."""
-    taken = mix_copies(docs, weights, seed, most_copies).filter("copies > 0").select(F.col("doc_id").alias("__id"), "copies")
+    taken = mix_copies(docs, weights, seed, most_copies).filter("copies > 0").select(F.col("doc_id").alias("id"), "copies")
+    # Positional names, so that columns of any name pass through the join unharmed.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        plain.join(taken, F.col(f"c{docs.columns.index('doc_id')}").eqNullSafe(F.col("id")))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select(*plain.columns)
+        .toDF(*docs.columns)
     )
