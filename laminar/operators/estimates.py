@@ -8,30 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_by_group(
-    df: DataFrame, group: str, column: str, rsd: float = 0.01, exact_below: int = 1000, name: str = "distinct"
-) -> DataFrame:
+def approx_distinct_by_group(df: DataFrame, group: str, column: str, name: str = "distinct", log_entries: int = 16) -> DataFrame:
     """Per group (NULL is a group), the number of distinct non-NULL ``column`` values.
 
-    Large groups get a HyperLogLog++ estimate with relative standard deviation ``rsd``, from
-    one partially aggregated pass. Groups whose estimate is below ``exact_below`` are counted
-    exactly instead, on their rows only, so small groups are never off by a sketch collision.
+    One pass with a Theta sketch per group. A sketch keeps up to ``2**log_entries`` hashes: groups
+    with fewer values come out exact, larger ones with a relative standard error of
+    ``2**(-log_entries / 2)``, 0.4% by default.
     """
-    values = df.filter(F.col(column).isNotNull())
-    estimates = values.groupBy(group).agg(F.approx_count_distinct(column, rsd).alias("__estimate"))
-    small = estimates.filter(F.col("__estimate") < exact_below).select(F.col(group).alias("__g"))
-    exact = (
-        values.join(small, values[group].eqNullSafe(small["__g"]), "left_semi")
-        .select(group, column)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("__exact"))
-        .withColumnRenamed(group, "__g")
-    )
-    out = estimates.join(exact, estimates[group].eqNullSafe(exact["__g"]), "left")
-    return out.select(
-        estimates[group], F.coalesce(F.col("__exact"), F.col("__estimate")).cast("double").alias(name)
-    )
+    sketch = F.theta_sketch_agg(column, log_entries)
+    counts = df.filter(F.col(column).isNotNull()).groupBy(group).agg(sketch.alias("__sketch"))
+    return counts.select(group, F.theta_sketch_estimate("__sketch").cast("double").alias(name))
 
 
 def approx_quantiles(

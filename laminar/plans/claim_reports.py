@@ -4,11 +4,13 @@ samples, amount anomalies, near-duplicate losses and learned drift thresholds.""
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laminar.functions.rules import CLAIM_STATUSES, month_start
+from laminar.operators.components import connected_components
 from laminar.operators.estimates import approx_distinct_by_group, approx_quantiles, top_counts
 from laminar.operators.latest import claims_latest_state as latest_state
 from laminar.operators.latest import latest_rows, status_transitions
@@ -57,8 +59,8 @@ def policy_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_claims_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct claims per stored status: HyperLogLog++ (1% error) for large groups, exact for small."""
-    return approx_distinct_by_group(read_claims(spark, data_dir), "claim_status", "claim_id", 0.01, 1000, "distinct_claims")
+    """Distinct claims per stored status, within 0.4% (one standard error); exact up to 65,536 claims."""
+    return approx_distinct_by_group(read_claims(spark, data_dir), "claim_status", "claim_id", "distinct_claims")
 
 
 def approx_claim_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +98,8 @@ def claims_review_sample(spark: SparkSession, data_dir: str, seed: int = REVIEW_
 
 # Robust z-score above which a claim amount is unusual for its policy type and cause.
 ANOMALY_Z = 3.5
-# Groups with fewer current claims than this are not scored.
-ANOMALY_MIN_GROUP = 20
+# A group's own median and spread count as much as those of the wider group with this many claims.
+ANOMALY_PRIOR_CLAIMS = 20
 # Scale that makes the median absolute deviation comparable to a standard deviation.
 MAD_SCALE = 0.6745
 
@@ -112,45 +114,54 @@ def current_policy_types(policies: DataFrame) -> DataFrame:
     return latest.filter(F.col("policy_id").isNotNull()).select("policy_id", "policy_type")
 
 
+def _log_amount_stats(amounts: DataFrame, keys: list[str], level: str) -> DataFrame:
+    """Per group of ``keys`` (NULL is a value): claim count, median and median deviation of ``__log``."""
+    centre = amounts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(f"n_{level}"), F.percentile_approx("__log", 0.5, 10_000).alias(f"median_{level}")
+    )
+    deviation = F.abs(F.col("__log") - F.col(f"median_{level}"))
+    spread = (
+        _null_safe_join(amounts, centre, keys)
+        .groupBy(*keys)
+        .agg(F.percentile_approx(deviation, 0.5, 10_000).alias(f"mad_{level}"))
+    )
+    return _null_safe_join(centre, spread, keys)
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, NULL equal to NULL, keeping the left side's key columns."""
+    other = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+    return left.join(other, same, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def amount_anomalies(claims: DataFrame, policy_types: DataFrame) -> DataFrame:
     """Current claims whose amount is unusual for their (policy type, loss cause) group.
 
-    Amounts are compared on a log scale: per group the median and the median absolute
-    deviation (MAD) of log(amount) are learned with ``percentile_approx``, and a claim with
-    ``|0.6745 * (log(amount) - median) / MAD| > 3.5`` is flagged. Zero or negative amounts
-    are flagged as such. Groups of fewer than 20 claims or with no spread are not scored.
+    Amounts are compared on a log scale by their distance from the group's median over its median
+    absolute deviation (MAD): ``|0.6745 * (log(amount) - median) / MAD| > 3.5`` is unusual. Every
+    claim is scored, however small its group: a group's median and MAD are blended with those of
+    its policy type, and these with those of all claims, each weighing ``n / (n + 20)`` for a group
+    of n claims. Zero or negative amounts are flagged as such.
     """
     current = claims.join(policy_types, "policy_id", "left")
-    group = ["policy_type", "loss_cause"]
-    keys = ["__type", "__cause"]
-
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumnRenamed("policy_type", "__type").withColumnRenamed("loss_cause", "__cause")
-
-    def same_group(left: DataFrame, right: DataFrame) -> Column:
-        return left["__type"].eqNullSafe(right["__type"]) & left["__cause"].eqNullSafe(right["__cause"])
-
-    positive = keyed(current.filter(F.col("claim_amount") > 0)).select(
-        *keys, F.log(F.col("claim_amount").cast("double")).alias("__log")
-    )
-    centre = positive.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("group_claims"), F.percentile_approx("__log", 0.5, 10_000).alias("__median")
+    levels = {"all": [], "type": ["policy_type"], "group": ["policy_type", "loss_cause"]}
+    amounts = current.filter(F.col("claim_amount") > 0).select(
+        "policy_type", "loss_cause", F.log(F.col("claim_amount").cast("double")).alias("__log")
     )
-    deviations = positive.alias("p").join(centre.alias("c"), same_group(positive.alias("p"), centre.alias("c")))
-    spread = deviations.select(
-        F.col("p.__type").alias("__type"),
-        F.col("p.__cause").alias("__cause"),
-        F.abs(F.col("p.__log") - F.col("c.__median")).alias("__dev"),
-    ).groupBy(*keys).agg(F.percentile_approx("__dev", 0.5, 10_000).alias("__mad"))
-    stats = centre.join(spread, on=[centre[k].eqNullSafe(spread[k]) for k in keys]).select(
-        centre["__type"], centre["__cause"], "group_claims", "__median", "__mad"
-    )
-    scored = current.join(
-        stats, current["policy_type"].eqNullSafe(stats["__type"]) & current["loss_cause"].eqNullSafe(stats["__cause"]), "left"
-    ).select(*[current[c] for c in current.columns], "group_claims", "__median", "__mad")
-    usable = (F.col("group_claims") >= ANOMALY_MIN_GROUP) & (F.col("__mad") > 0)
+    scored = current
+    median, mad = F.lit(0.0), F.lit(0.0)
+    for level, keys in levels.items():
+        scored = _null_safe_join(scored, _log_amount_stats(amounts, keys, level), keys, "left")
+        n = F.coalesce(F.col(f"n_{level}"), F.lit(0))
+        weight = F.lit(1.0) if level == "all" else n / (n + ANOMALY_PRIOR_CLAIMS)
+        median = weight * F.coalesce(f"median_{level}", F.lit(0.0)) + (1 - weight) * median
+        mad = weight * F.coalesce(f"mad_{level}", F.lit(0.0)) + (1 - weight) * mad
+    scored = scored.withColumn("__median", median).withColumn("__mad", mad)
     z = F.when(
-        usable & (F.col("claim_amount") > 0),
+        (F.col("claim_amount") > 0) & (F.col("__mad") > 0),
         F.lit(MAD_SCALE) * (F.log(F.col("claim_amount").cast("double")) - F.col("__median")) / F.col("__mad"),
     )
     reason = (
@@ -164,8 +175,8 @@ def amount_anomalies(claims: DataFrame, policy_types: DataFrame) -> DataFrame:
         "policy_type",
         "loss_cause",
         "claim_amount",
-        F.col("group_claims").cast("bigint").alias("group_claims"),
-        F.exp(F.col("__median")).cast("double").alias("typical_amount"),
+        F.coalesce("n_group", F.lit(0)).cast("bigint").alias("group_claims"),
+        F.exp("__median").cast("double").alias("typical_amount"),
         z.cast("double").alias("robust_z"),
         reason.alias("reason"),
     ).filter(F.col("reason").isNotNull())
@@ -183,13 +194,6 @@ def claim_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DAYS = 3
 NEAR_AMOUNT_SHARE = 0.05
 NEAR_NOTE_OVERLAP = 0.5
-# Claims are ordered inside blocks of one policy and this many days of loss date (two block
-# grids, the second shifted by NEAR_DAYS, so that any two claims at most NEAR_DAYS apart share
-# a block in one of them).
-NEAR_BLOCK_DAYS = 7
-# Upper bound on pointer-jumping rounds; 2**40 claims in one chain is beyond any feed.
-MAX_JUMP_ROUNDS = 40
-
 
 def note_words(notes: Column) -> Column:
     """Distinct lower-cased words of a note; an empty array for NULL or blank notes."""
@@ -197,90 +201,101 @@ def note_words(notes: Column) -> Column:
     return F.array_distinct(words)
 
 
-def _close_to_previous(prev: Column) -> Column:
-    words, prev_words = F.col("__words"), prev["__words"]
-    words_close = F.when((F.size(words) == 0) & (F.size(prev_words) == 0), F.lit(True)).otherwise(
-        F.size(F.array_intersect(words, prev_words))
-        >= F.lit(NEAR_NOTE_OVERLAP) * F.greatest(F.size(F.array_union(words, prev_words)), F.lit(1))
-    )
-    amount, prev_amount = F.col("claim_amount"), prev["claim_amount"]
-    amount_close = F.abs(amount - prev_amount) <= F.lit(NEAR_AMOUNT_SHARE) * F.greatest(F.abs(amount), F.abs(prev_amount))
-    return (
-        prev.isNotNull()
-        & (F.datediff(F.col("claim_date"), prev["claim_date"]) <= NEAR_DAYS)
-        & F.coalesce(amount_close, F.lit(False))
-        & F.coalesce(words_close, F.lit(False))
-    )
+def _amounts_close(a: Column, b: Column) -> Column:
+    return F.coalesce(F.abs(a - b) <= F.lit(NEAR_AMOUNT_SHARE) * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
 
 
-def chain_roots(links: DataFrame) -> DataFrame:
-    """``(claim_id, root)``: the first claim of each chain of ``(claim_id, parent)`` links.
+def _links_with_equal_notes(rows: DataFrame) -> DataFrame:
+    """Links among claims of one policy with the same note words, mostly none.
 
-    Pointer jumping: every round replaces a claim's root by its root's root, so a chain of
-    length L resolves in about log2(L) rounds, each one join on the claim key. Each round is
-    checkpointed to the shared folder so that lineage stays short.
+    For each pair of dates up to three days apart, claims are ordered by amount, and each is
+    linked to its nearest neighbours on the other date if they are close enough. That connects
+    the same claims as comparing all pairs: between two close amounts there are only closer ones.
     """
-    roots = links.select("claim_id", F.coalesce("parent", "claim_id").alias("root"))
-    for _ in range(MAX_JUMP_ROUNDS):
-        step = (
-            roots.alias("a")
-            .join(roots.alias("b"), F.col("a.root") == F.col("b.claim_id"), "left")
-            .select(
-                F.col("a.claim_id").alias("claim_id"),
-                F.col("a.root").alias("__old"),
-                F.coalesce(F.col("b.root"), F.col("a.root")).alias("root"),
+    links = None
+    for days in range(NEAR_DAYS + 1):
+        # A claim takes part as the earlier side of its own date and as the later side of an earlier one.
+        earlier = rows.withColumns({"__anchor": F.col("claim_date"), "__later": F.lit(False)})
+        sides = earlier
+        if days:
+            later = rows.withColumns({"__anchor": F.date_sub("claim_date", days), "__later": F.lit(True)})
+            sides = earlier.unionByName(later)
+        order = Window.partitionBy("policy_id", "__notes", "__anchor").orderBy("claim_amount", "claim_id", "__later")
+        claim = F.struct("claim_id", "claim_amount")
+        spans = (order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing))
+        if days:
+            sides = sides.withColumns({"__e": F.when(~F.col("__later"), claim), "__l": F.when(F.col("__later"), claim)})
+            below = F.when(F.col("__later"), F.last("__e", True).over(spans[0])).otherwise(F.last("__l", True).over(spans[0]))
+            # The first one above, found as the last one below in falling order.
+            falling = Window.partitionBy("policy_id", "__notes", "__anchor").orderBy(
+                F.desc("claim_amount"), F.desc("claim_id"), F.desc("__later")
+            ).rowsBetween(Window.unboundedPreceding, -1)
+            above = F.when(F.col("__later"), F.last("__e", True).over(falling)).otherwise(F.last("__l", True).over(falling))
+            near = sides.withColumns({"__below": below, "__above": above}).select(
+                "claim_id", "claim_amount", F.explode(F.array("__below", "__above")).alias("__near")
             )
-            .checkpoint()
+        else:
+            near = sides.select("claim_id", "claim_amount", F.lag(claim).over(order).alias("__near"))
+        found = near.filter(_amounts_close(F.col("claim_amount"), F.col("__near.claim_amount"))).select(
+            F.col("claim_id").alias("src"), F.col("__near.claim_id").alias("dst")
         )
-        roots = step.select("claim_id", "root")
-        if step.filter(F.col("__old") != F.col("root")).isEmpty():
-            return roots
-    raise RuntimeError("claim chains did not resolve")
+        links = found if links is None else links.unionByName(found)
+    return links
+
+
+def _links_with_differing_notes(rows: DataFrame) -> DataFrame:
+    """Links among claims of one policy whose notes differ but share at least half of their words.
+
+    Such notes always share one of the first ``n - ceil(n / 2) + 1`` of their n words in any fixed
+    order. Claims meet on the policy, such a word, and neighbouring cells of date and amount.
+    """
+    day = F.datediff("claim_date", F.lit(dt.date(1970, 1, 1)))
+    band = F.floor(F.log(F.abs("claim_amount").cast("double")) / -math.log(1 - NEAR_AMOUNT_SHARE))
+    n = F.size("__words")
+    by_hash = F.transform(F.array_sort(F.transform("__words", lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w")))), lambda x: x["w"])
+    keyed = rows.filter((n > 0) & F.col("claim_amount").isNotNull()).select(
+        "claim_id", "policy_id", "claim_date", "claim_amount", "__notes", "__words",
+        F.floor(day / NEAR_DAYS).alias("__cell"),
+        F.coalesce(band, F.lit(0)).alias("__band"),
+        F.explode(F.slice(by_hash, 1, n - F.ceil(n * NEAR_NOTE_OVERLAP).cast("int") + 1)).alias("__word"),
+    )
+    around = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    probes = (
+        keyed.withColumn("__dc", F.explode(around))
+        .withColumn("__db", F.explode(around))
+        .withColumns({"__cell": F.col("__cell") + F.col("__dc"), "__band": F.col("__band") + F.col("__db")})
+    )
+    a, b = keyed.alias("a"), probes.alias("b")
+    meet = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("policy_id", "__word", "__cell", "__band")]
+    words_a, words_b = F.col("a.__words"), F.col("b.__words")
+    close = (
+        (F.col("a.claim_id") < F.col("b.claim_id"))
+        & (F.col("a.__notes") != F.col("b.__notes"))
+        & (F.abs(F.datediff("a.claim_date", "b.claim_date")) <= NEAR_DAYS)
+        & _amounts_close(F.col("a.claim_amount"), F.col("b.claim_amount"))
+        & (F.size(F.array_intersect(words_a, words_b)) >= NEAR_NOTE_OVERLAP * F.size(F.array_union(words_a, words_b)))
+    )
+    return a.join(b, meet).filter(close).select(F.col("a.claim_id").alias("src"), F.col("b.claim_id").alias("dst"))
 
 
 def near_duplicate_groups(claims: DataFrame) -> DataFrame:
     """Groups of distinct claims of one policy that likely describe the same loss.
 
-    Claims of a policy are ordered by loss date, amount and id; a claim is linked to the claim
-    just before it when their dates, amounts and notes are all close, and a run of links forms
-    a group. The ordering is evaluated inside 7-day blocks per policy, so a policy with very
-    many claims is spread over many tasks: the predecessor within the claim's block is exact,
-    and for the first claim of a block the shifted block grid holds its predecessor whenever it
-    is close enough to link. Runs are then resolved by pointer jumping. Only groups of two or
-    more claims are returned, with ``group_id`` the smallest claim id of the group.
+    Two claims are linked when their loss dates are at most three days apart, their amounts
+    differ by at most 5%, and their notes share at least half of their words or are both empty. A
+    group holds all claims that links connect, so it is the same as after comparing all pairs.
+    Dates, and amounts where notes differ, spread a policy with very many claims over many tasks.
+    Only groups of two or more claims are returned, with ``group_id`` the smallest claim id.
     """
-    day = F.datediff(F.col("claim_date"), F.lit(dt.date(1970, 1, 1)))
     rows = claims.filter(
         F.col("claim_id").isNotNull() & F.col("policy_id").isNotNull() & F.col("claim_date").isNotNull()
-    ).select(
-        "claim_id",
-        "policy_id",
-        "claim_date",
-        "claim_amount",
-        note_words(F.col("claim_notes")).alias("__words"),
-        F.floor(day / NEAR_BLOCK_DAYS).alias("__block"),
-        F.floor((day + NEAR_DAYS) / NEAR_BLOCK_DAYS).alias("__shifted"),
-    )
-    sort = ("claim_date", "claim_amount", "claim_id")
-    previous = F.struct("claim_id", "claim_date", "claim_amount", "__words")
-    in_block = Window.partitionBy("policy_id", "__block").orderBy(*sort)
-    in_shifted = Window.partitionBy("policy_id", "__shifted").orderBy(*sort)
-    with_prev = rows.withColumn("__prev_block", F.lag(previous).over(in_block)).withColumn(
-        "__prev_shifted", F.lag(previous).over(in_shifted)
-    )
-    prev = F.coalesce(F.col("__prev_block"), F.col("__prev_shifted"))
-    linked = with_prev.select(
-        "claim_id", F.when(_close_to_previous(prev), prev["claim_id"]).alias("parent")
-    )
-    links = linked.filter(F.col("parent").isNotNull())
-    members = links.select("claim_id").unionByName(links.select(F.col("parent").alias("claim_id"))).distinct()
-    chained = members.join(links, "claim_id", "left")
-    roots = chain_roots(chained)
-    groups = roots.groupBy("root").agg(
-        F.min("claim_id").alias("group_id"), F.count(F.lit(1)).cast("bigint").alias("group_size")
-    )
+    ).select("claim_id", "policy_id", "claim_date", "claim_amount", F.array_sort(note_words(F.col("claim_notes"))).alias("__words"))
+    rows = rows.withColumn("__notes", F.array_join("__words", " ")).checkpoint()
+    links = _links_with_equal_notes(rows.drop("__words")).unionByName(_links_with_differing_notes(rows))
+    members = connected_components(links).select(F.col("node").alias("claim_id"), F.col("component").alias("group_id"))
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return (
-        roots.join(groups, "root")
+        members.join(sizes, "group_id")
         .join(rows.select("claim_id", "policy_id", "claim_date", "claim_amount"), "claim_id")
         .select("group_id", "claim_id", "policy_id", "claim_date", "claim_amount", "group_size")
     )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 import statistics
 from decimal import Decimal
 
@@ -14,33 +15,46 @@ from laminar.plans import claim_reports
 from tests.conftest import data_dir
 
 
-def test_amount_anomalies_match_a_brute_force_robust_score(spark):
-    amounts = [1000 + 10 * i for i in range(30)] + [250000, -5]
-    rows = [(i, 1, Decimal(a), "fire") for i, a in enumerate(amounts)]
+def blended(levels):
+    """Median and median deviation of log amounts, from the widest group to the narrowest."""
+    median = mad = 0.0
+    for i, amounts in enumerate(levels):
+        logs = [math.log(a) for a in amounts]
+        own = statistics.median_low(logs)
+        weight = len(logs) / (len(logs) + 20) if i else 1.0
+        median = weight * own + (1 - weight) * median
+        mad = weight * statistics.median_low([abs(x - own) for x in logs]) + (1 - weight) * mad
+    return median, mad
+
+
+def test_every_claim_is_scored_against_its_group(spark):
+    groups = {
+        (1, "fire"): [1000 + 10 * i for i in range(30)] + [250000, -5],
+        (1, "wind"): [1100, 1000000],  # a group of two
+        (2, None): [40 + i for i in range(9)],
+        (3, "theft"): [1.5],
+    }
+    types = {1: "Home", 2: "Auto"}
+    rows = [(p, Decimal(a), cause) for (p, cause), amounts in groups.items() for a in amounts]
+    rows = [(i, *r) for i, r in enumerate(rows)]
     claims = spark.createDataFrame(rows, "claim_id bigint, policy_id bigint, claim_amount decimal(18,2), loss_cause string")
-    types = spark.createDataFrame([(1, "Home")], "policy_id bigint, policy_type string")
-    found = {r.claim_id: r.reason for r in claim_reports.amount_anomalies(claims, types).collect()}
+    policy_types = spark.createDataFrame(list(types.items()), "policy_id bigint, policy_type string")
+    found = {r.claim_id: r.reason for r in claim_reports.amount_anomalies(claims, policy_types).collect()}
 
-    logs = [math.log(a) for a in amounts if a > 0]
-    median = statistics.median_low(logs)
-    mad = statistics.median_low([abs(x - median) for x in logs])
     expected = {}
-    for i, a in enumerate(amounts):
-        if a <= 0:
+    for i, policy, amount, cause in rows:
+        if amount <= 0:
             expected[i] = "non_positive_amount"
-        elif abs(0.6745 * (math.log(a) - median) / mad) > 3.5:
-            expected[i] = "unusually_high" if math.log(a) > median else "unusually_low"
+            continue
+        everyone = [float(a) for _, _, a, _ in rows if a > 0]
+        of_type = [float(a) for _, p, a, _ in rows if a > 0 and types.get(p) == types.get(policy)]
+        own = [float(a) for _, p, a, c in rows if a > 0 and types.get(p) == types.get(policy) and c == cause]
+        median, mad = blended([everyone, of_type, own])
+        z = 0.6745 * (math.log(float(amount)) - median) / mad
+        if abs(z) > 3.5:
+            expected[i] = "unusually_high" if z > 0 else "unusually_low"
     assert found == expected
-    assert found[30] == "unusually_high" and found[31] == "non_positive_amount"
-
-
-def test_small_groups_are_not_scored(spark):
-    claims = spark.createDataFrame(
-        [(1, 1, Decimal(100), "wind"), (2, 1, Decimal(1000000), "wind")],
-        "claim_id bigint, policy_id bigint, claim_amount decimal(18,2), loss_cause string",
-    )
-    types = spark.createDataFrame([(1, "Auto")], "policy_id bigint, policy_type string")
-    assert claim_reports.amount_anomalies(claims, types).count() == 0
+    assert found[30] == found[33] == "unusually_high" and found[31] == "non_positive_amount"
 
 
 def test_near_duplicates_group_close_claims_of_one_policy(spark):
@@ -74,37 +88,39 @@ def test_learned_threshold_is_mean_plus_three_deviations(spark):
 
 
 def brute_force_groups(rows):
-    """Groups by sorting each policy's claims and linking neighbours, in plain Python."""
-    import re
+    """Groups by comparing all pairs of each policy's claims, in plain Python."""
 
     def words(note):
-        return {w for w in re.split(r"[^\w]+", (note or "").lower()) if w and not w.startswith("_")}
+        return {w for w in re.split(r"[^\w]+|_", (note or "").lower()) if w}
 
     by_policy = {}
     for r in rows:
-        if r.claim_id is not None and r.policy_id is not None and r.claim_date is not None:
-            by_policy.setdefault(r.policy_id, []).append(r)
-    groups = []
+        if None not in (r.claim_id, r.policy_id, r.claim_date, r.claim_amount):
+            by_policy.setdefault(r.policy_id, []).append((r.claim_date.toordinal(), r.claim_amount, words(r.claim_notes), r.claim_id))
+    group = {c[3]: c[3] for claims in by_policy.values() for c in claims}
+
+    def root(x):
+        while group[x] != x:
+            x = group[x]
+        return x
+
     for claims in by_policy.values():
-        claims.sort(key=lambda r: (r.claim_date, r.claim_amount is not None, r.claim_amount or 0, r.claim_id))
-        run = [claims[0]]
-        for prev, cur in zip(claims, claims[1:]):
-            a, b = words(prev.claim_notes), words(cur.claim_notes)
-            notes = (not a and not b) or len(a & b) >= 0.5 * max(len(a | b), 1)
-            amounts = (
-                prev.claim_amount is not None and cur.claim_amount is not None
-                and abs(cur.claim_amount - prev.claim_amount) <= Decimal("0.05") * max(abs(cur.claim_amount), abs(prev.claim_amount))
-            )
-            if (cur.claim_date - prev.claim_date).days <= 3 and amounts and notes:
-                run.append(cur)
-            else:
-                groups.append(run)
-                run = [cur]
-        groups.append(run)
-    return sorted(sorted(r.claim_id for r in g) for g in groups if len(g) > 1)
-
-
-def test_near_duplicates_equal_a_per_policy_brute_force(spark):
+        claims.sort(key=lambda c: c[0])
+        for i, (day, amount, a, claim) in enumerate(claims):
+            for later, other_amount, b, other in claims[i + 1 :]:
+                if later - day > 3:
+                    break
+                close = abs(amount - other_amount) <= Decimal("0.05") * max(abs(amount), abs(other_amount))
+                if close and (a == b or len(a & b) >= 0.5 * len(a | b)):
+                    low, high = sorted((root(claim), root(other)))
+                    group[high] = low
+    members = {}
+    for claim in group:
+        members.setdefault(root(claim), []).append(claim)
+    return sorted(sorted(g) for g in members.values() if len(g) > 1)
+
+
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     current = claim_reports.claims_latest_state(spark, data_dir("sf0.01")).drop("versions")
     got = {}
     for r in claim_reports.near_duplicate_groups(current).collect():
