@@ -95,6 +95,16 @@ def open_run(audit: DataFrame, model: AuditedModel, opened_at: Column | None = N
     )
 
 
+CLOSING_COLUMNS = ("id", "job_name", "stage", "status", "message", "end_ts")
+
+
+def closing_rows(open_runs: DataFrame, status: str, message: str = RUN_COMPLETE) -> DataFrame:
+    """What closing these open runs adds to a table of closings; the opened rows stay as they are."""
+    return open_runs.select(
+        "id", "job_name", "stage", F.lit(status).alias("status"), F.lit(message).alias("message"), F.current_timestamp().alias("end_ts")
+    )
+
+
 def close_run(
     audit: DataFrame,
     run_id: int,

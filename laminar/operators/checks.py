@@ -76,6 +76,14 @@ class Check:
     values: tuple[str, ...] = ()
     parent: tuple[DataFrame, str] | None = field(default=None, compare=False, hash=False)
 
+    def row_condition(self) -> Column | None:
+        """What makes a single row a violation, for checks that look at one row at a time."""
+        if self.kind == NOT_NULL:
+            return F.col(self.column).isNull()
+        if self.kind in (IN_SET, ACCEPTED_VALUES):
+            return outside_values(F.col(self.column), self.values, self.kind == ACCEPTED_VALUES)
+        return None
+
     def violations(self, df: DataFrame) -> DataFrame:
         if self.kind == NOT_NULL:
             return null_rows(df, self.column)
@@ -109,9 +117,17 @@ def violations_of(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Every check's violations in one DataFrame: the violating rows, tagged with ``check_name``.
 
     Storing this once per table replaces one failure table per check; a row that breaks two
-    checks appears once for each.
+    checks appears once for each. All checks of single rows share one scan.
     """
-    parts = [check.violations(df).select(F.lit(check.name).alias(CHECK_COLUMN), *df.columns) for check in checks]
+    by_row = [(check, check.row_condition()) for check in checks if check.row_condition() is not None]
+    parts = [
+        check.violations(df).select(F.lit(check.name).alias(CHECK_COLUMN), *df.columns)
+        for check in checks
+        if check.row_condition() is None
+    ]
+    if by_row:
+        broken = F.array_compact(F.array(*[F.when(found, F.lit(check.name)) for check, found in by_row]))
+        parts.append(df.select(F.explode(broken).alias(CHECK_COLUMN), *df.columns))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -161,41 +177,32 @@ def check_verdicts(violations: DataFrame, checks: Sequence[Check], table_name: s
 def count_drift(
     model: DataFrame,
     compare: DataFrame,
-    segment_column: str,
-    segments: Sequence[str],
+    segments: dict[str, tuple[Column, Column]],
     threshold: Column,
 ) -> DataFrame:
     """Per segment, the row-count drift of ``model`` against ``compare``, where it reaches the threshold.
 
-    Drift is ``100 * (a / b - 1)`` rounded half away from zero to 2 places, or 0 when the
-    compare count ``b`` is 0. A row belongs to a segment when ``segment_column`` equals it
-    exactly; segments may overlap, so each is counted with ``count_if`` in one aggregation per
-    side rather than a ``groupBy``. Returns ``(threshold_per, source_name)`` for segments with
-    ``|drift| >= threshold`` (``threshold`` is a scalar Column, e.g. a scalar subquery).
-    Arithmetic is in decimals so that 19,999 against 20,000 gives -0.01, not 0.00.
+    ``segments`` names each segment and gives one condition per side, so the sides may be counted
+    by different columns and comparisons. Drift is ``100 * (a / b - 1)``, rounded once, half away
+    from zero, to 2 places, or 0 when the compare count ``b`` is 0. Segments may overlap, so each
+    is counted with ``count_if`` in one aggregation per side rather than a ``groupBy``. Returns
+    ``(threshold_per, source_name)`` for segments with ``|drift| >= threshold`` (``threshold`` is a
+    scalar Column, e.g. a scalar subquery).
     """
-    def counts(df: DataFrame, prefix: str) -> DataFrame:
-        return df.agg(*[F.count_if(F.col(segment_column) == s).alias(f"{prefix}{i}") for i, s in enumerate(segments)])
 
-    both = counts(model, "a").crossJoin(counts(compare, "b"))
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(s).alias("source_name"),
-                    F.col(f"a{i}").cast("decimal(38,0)").alias("a"),
-                    F.col(f"b{i}").cast("decimal(38,0)").alias("b"),
-                )
-                for i, s in enumerate(segments)
-            ]
-        )
-    )
-    per_segment = both.select(rows)
-    drift = F.when(F.col("b") == 0, F.lit(0).cast("decimal(38,2)")).otherwise(
-        F.round((F.col("a") - F.col("b")) * 100 / F.col("b"), 2).cast("decimal(38,2)")
-    )
+    def counts(df: DataFrame, side: int) -> DataFrame:
+        return df.agg(*[F.count_if(pair[side]).alias(f"{'ab'[side]}{i}") for i, pair in enumerate(segments.values())])
+
+    both = counts(model, 0).crossJoin(counts(compare, 1))
+    rows = [
+        F.struct(F.lit(name).alias("source_name"), F.col(f"a{i}").alias("a"), F.col(f"b{i}").alias("b"))
+        for i, name in enumerate(segments)
+    ]
+    # Whole hundredths of a percent: (20000 |a - b| + b) div 2b rounds half up, without a division before it.
+    gap = F.expr("sign(a - b) * ((20000BD * abs(a - b) + b) div (2BD * b))").cast("decimal(38,0)")
+    drift = F.when(F.col("b") == 0, F.lit(0)).otherwise(gap / 100).cast("decimal(38,2)")
     return (
-        per_segment.select(drift.alias("threshold_per"), "source_name")
+        both.select(F.inline(F.array(*rows)))
+        .select(drift.alias("threshold_per"), "source_name")
         .filter(F.abs(F.col("threshold_per")) >= threshold)
     )
-

@@ -156,3 +156,21 @@ def merge_upsert(
             value = F.when(in_source, F.col(f"s.`{source_name}`")).otherwise(target_value)
         out.append(value.alias(name))
     return joined.select(*out)
+
+
+def replace_and_insert(target: DataFrame, source: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    """Keyed upsert that keeps repeated rows, returned as the table's next contents.
+
+    Every target row whose key ``winners`` has, one row per key, is replaced by that row. Source
+    rows with a NULL key or a key new to the target are inserted, once per copy. All other target
+    rows stay. Rows with NULL keys take no part in the joins, however many there are.
+    """
+    columns = target.columns
+    keyed = F.col(key).isNotNull()
+    held = target.filter(keyed).select(key).distinct()
+    new = source.filter(keyed).join(held, key, "left_anti")
+    hit = winners.select(key, F.struct(*columns).alias("__winner"))
+    kept = target.filter(keyed).select(key, F.struct(*columns).alias("__row")).join(hit, key, "left")
+    replaced = kept.select(F.coalesce("__winner", "__row").alias("__row")).select("__row.*")
+    loose = target.filter(~keyed).unionByName(source.filter(~keyed).select(*columns))
+    return replaced.unionByName(new.select(*columns)).unionByName(loose)

@@ -116,7 +116,7 @@ def claims_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(found) != 1:
         raise ThresholdConfigError(f"expected one active threshold for sl_claims, found {len(found)}")
     threshold = config.select(F.col("threshold").cast("decimal(38,2)")).scalar()
-    return count_drift(model, compare, "claim_status", CLAIM_STATUSES, threshold)
+    return count_drift(model, compare, {s: (F.col("claim_status") == s,) * 2 for s in CLAIM_STATUSES}, threshold)
 
 
 def claim_checks(policies: DataFrame) -> tuple[Check, ...]:

@@ -7,10 +7,12 @@ as read back from the catalog.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laminar.operators.checks import NOT_NULL, UNIQUE, Check, check_verdicts, violations_of
 from laminar.operators.incremental import assign_batch_id, high_watermark_filter, next_batch_id
 from laminar.plans.pipeline import (
     MONTH_END_CUTOFFS,
@@ -22,14 +24,13 @@ from laminar.plans.pipeline import (
     Sources,
 )
 from laminar.plans.reports import summary_by_policy_type
-from laminar.plans.warehouse import Warehouse, buckets_for, stored_bytes
+from laminar.plans.warehouse import Warehouse
 from laminar.sources.tables import (
     CLAIMS_SCHEMA,
     read_claims,
     read_failed_rows,
     read_policies,
     read_table,
-    table_path,
 )
 
 BATCHED_CLAIM_COLUMNS = ("batch_id", *CLAIMS_SCHEMA.fieldNames())
@@ -45,9 +46,8 @@ def sources(spark: SparkSession, data_dir: str, histories: bool = True) -> Sourc
 
 
 def new_load(spark: SparkSession, data_dir: str) -> LayeredLoad:
-    """A load over a fresh warehouse whose keyed tables are bucketed for the size of the sources."""
-    size = stored_bytes(spark, [table_path(data_dir, "claims"), table_path(data_dir, "policies")])
-    return LayeredLoad(Warehouse.create(spark, buckets=buckets_for(size)), sources(spark, data_dir))
+    """A load over a fresh warehouse."""
+    return LayeredLoad(Warehouse.create(spark), sources(spark, data_dir))
 
 
 def batched_claims(df: DataFrame) -> DataFrame:
@@ -120,8 +120,7 @@ def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_checks_after_first_load(spark: SparkSession, data_dir: str) -> tuple[LayeredLoad, DataFrame]:
     """Land run 1 of raw claims and policies, check both, and log the failures."""
-    size = stored_bytes(spark, [table_path(data_dir, "claims"), table_path(data_dir, "policies")])
-    load = LayeredLoad(Warehouse.create(spark, buckets=buckets_for(size)), sources(spark, data_dir, histories=False))
+    load = LayeredLoad(Warehouse.create(spark), sources(spark, data_dir, histories=False))
     cutoff = MONTH_END_CUTOFFS[0]
     load.land_raw_claims(cutoff)
     load.load_raw_policies(extract_date_for(cutoff))
@@ -155,13 +154,25 @@ def silver_claims_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     load = new_load(spark, data_dir)
     for cutoff in MONTH_END_CUTOFFS:
         load.run_claims(cutoff)
-    checks = (
-        Check("sl_claims_claim_id_not_null", NOT_NULL, "claim_id", "error"),
-        Check("sl_claims_claim_id_unique", UNIQUE, "claim_id", "error"),
-    )
-    stored = load.wh.name("audit", "sl_claims_check_failures")
-    load.wh.create_table(stored, violations_of(spark.table(load.sl_claims), checks))
-    return check_verdicts(spark.table(stored), checks, "sl_claims").select(*VERDICT_COLUMNS)
+    return load.check_silver_claims().select(*VERDICT_COLUMNS)
+
+
+def silver_policies_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error-severity key and type checks on silver policies after six runs, stored and logged."""
+    load = new_load(spark, data_dir)
+    for cutoff in MONTH_END_CUTOFFS:
+        load.run_policies(cutoff)
+    return load.check_silver_policies().select(*VERDICT_COLUMNS)
+
+
+def schema_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver claims after two runs, the second with a column that the claims source has gained."""
+    given = sources(spark, data_dir)
+    earlier = LayeredLoad(Warehouse.create(spark), replace(given, claims=given.claims.drop("loss_cause")))
+    earlier.run_claims(dt.date(2025, 3, 1))
+    later = LayeredLoad(earlier.wh, given)
+    later.run_claims(dt.date(2025, 4, 1))
+    return batched_claims(spark.table(later.sl_claims))
 
 
 def month_end_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ are already quarantined when silver reads the log.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from laminar.functions.hashing import with_row_hash
 from laminar.functions.rules import CLAIM_STATUSES
 from laminar.operators import audit as audit_ops
-from laminar.operators.checks import CHECK_COLUMN, IN_SET, NOT_NULL, UNIQUE, Check, check_verdicts, violations_of
+from laminar.operators.checks import ACCEPTED_VALUES, CHECK_COLUMN, IN_SET, NOT_NULL, UNIQUE, Check, check_verdicts, violations_of
 from laminar.operators.incremental import (
     MergeConflictError,
     assign_batch_id,
@@ -39,17 +40,21 @@ from laminar.operators.incremental import (
     high_watermark_filter,
     merge_upsert,
     next_batch_id,
+    replace_and_insert,
+    sync_to_schema,
 )
+from laminar.operators.latest import latest_rows
 from laminar.operators.quarantine import (
     FAILED_ROW_LOG_SCHEMA,
     exclude_quarantined,
     failed_row_entries,
     failure_summary,
-    logged_keys,
 )
 from laminar.operators.reconcile import count_reconcile
 from laminar.plans.warehouse import Warehouse
 
+LOGGER = logging.getLogger(__name__)
+
 # Month-end cutoffs of the replayed runs: run k sees claims received before the k-th cutoff
 # and the policy extract dated the day before it.
 MONTH_END_CUTOFFS = (
@@ -64,6 +69,8 @@ MONTH_END_CUTOFFS = (
 # Names the raw tables are logged under in the failed-row log.
 RAW_CLAIMS_LOG_NAME = "core_db.ph_raw.raw_claims"
 RAW_POLICIES_LOG_NAME = "core_db.ph_raw.raw_policies"
+SL_CLAIMS_LOG_NAME = "core_db.ph_sl.sl_claims"
+SL_POLICIES_LOG_NAME = "core_db.ph_sl.sl_policies"
 
 POLICY_BUSINESS_COLUMNS = ("policy_id", "customer_id", "policy_type", "start_date", "end_date", "premium_amount")
 
@@ -85,20 +92,38 @@ RAW_POLICY_CHECKS = (
 # Descriptions stored in the catalog with each layer's tables and the gold view.
 TABLE_DOCS = {
     "raw_claims": (
-        "Raw claims table",
-        {"claim_id": "Primary Key", "policy_id": "Foreign key to policy", "claim_status": "status of the claim"},
+        "Newest batch of claim versions as received, numbered by load",
+        {
+            "claim_id": "Claim; repeats once per version, NULL where the source had none",
+            "policy_id": "Policy the claim is made on",
+            "claim_status": "Status text as the source wrote it, unchecked",
+        },
     ),
     "raw_policies": (
-        "Raw policies table",
-        {"policy_id": "Primary key for policy", "policy_type": "Type of policy (Health, Life, Auto)"},
+        "Policies from all monthly extracts, each key with its latest row",
+        {"policy_id": "Policy; may repeat or be NULL as in the extracts", "policy_type": "Line of business as the source wrote it"},
+    ),
+    "sl_claims": (
+        "Current checked state of every claim that was never quarantined",
+        {"claim_id": "Claim; one row each", "policy_id": "Policy the claim is made on"},
     ),
-    "sl_claims": ("Silver layer for claims", {"claim_id": "Primary key", "policy_id": "Foreign key to policy"}),
-    "sl_policies": ("Silver layer for policies", {"policy_id": "Primary key"}),
+    "sl_policies": ("Business columns of the policies, changed rows merged", {"policy_id": "Policy"}),
 }
 POLICY_SUMMARY_DESCRIPTION = "Business summary view of policies and claims"
 POLICY_SUMMARY_COLUMN_DESCRIPTIONS = {"policy_id": "Joined from policy", "claim_id": "Joined from claims"}
 POLICY_SUMMARY_COLUMNS = (*POLICY_BUSINESS_COLUMNS, "claim_id", "claim_date", "claim_amount", "claim_status")
 
+# Checks of the silver layer; a failure is logged as an error.
+SILVER_CLAIM_CHECKS = (
+    Check("sl_claims_claim_id_not_null", NOT_NULL, "claim_id", "error"),
+    Check("sl_claims_claim_id_unique", UNIQUE, "claim_id", "error"),
+)
+SILVER_POLICY_CHECKS = (
+    Check("sl_policies_policy_id_not_null", NOT_NULL, "policy_id", "error"),
+    Check("sl_policies_policy_id_unique", UNIQUE, "policy_id", "error"),
+    Check("sl_policies_policy_type_in_list", ACCEPTED_VALUES, "policy_type", "error", ("Health", "Life", "Auto")),
+)
+
 MODELS = ("raw_claims", "raw_policies", "sl_claims", "sl_policies", "policy_summary")
 
 
@@ -136,6 +161,8 @@ class LayeredLoad:
         self.error_summary = warehouse.name("audit", "error_summary")
         self.count_log = warehouse.name("audit", "record_count_mismatch")
         self.run_audit = warehouse.name("audit", "run_audit")
+        self.opened_runs = warehouse.name("audit", "opened_runs")
+        self.closed_runs = warehouse.name("audit", "closed_runs")
         self._init_logs()
 
     # ------------------------------------------------------------------ logs and audit
@@ -144,8 +171,9 @@ class LayeredLoad:
             history = self.sources.failed_rows
             if history is not None:
                 data = F.try_parse_json(F.col("failure_data"))
-                key = F.coalesce(
-                    F.try_variant_get(data, "$.CLAIM_ID", "bigint"), F.try_variant_get(data, "$.POLICY_ID", "bigint")
+                of_policies = F.lower("table_name").contains("policies")
+                key = F.when(of_policies, F.try_variant_get(data, "$.POLICY_ID", "bigint")).otherwise(
+                    F.try_variant_get(data, "$.CLAIM_ID", "bigint")
                 )
                 seeded = history.select(
                     "table_name",
@@ -159,11 +187,22 @@ class LayeredLoad:
             else:
                 seeded = self.spark.createDataFrame([], FAILED_ROW_LOG_SCHEMA)
             self.wh.create_table(self.failed_log, seeded)
-        if not self.wh.exists(self.run_audit):
+        if not self.wh.exists(self.opened_runs):
             history = self.sources.run_audit
             if history is None:
                 history = self.spark.createDataFrame([], audit_ops.AUDIT_SCHEMA)
-            self.wh.create_table(self.run_audit, history.select(*audit_ops.AUDIT_SCHEMA.fieldNames()))
+            history = history.select(*audit_ops.AUDIT_SCHEMA.fieldNames())
+            self.wh.create_table(self.opened_runs, history)
+            self.wh.create_table(self.closed_runs, history.select(*audit_ops.CLOSING_COLUMNS).limit(0))
+            columns = [f"coalesce(o.{c}, c.{c}) AS {c}" if c in ("status", "message", "end_ts") else f"o.{c}" for c in history.columns]
+            self.wh.publish_view(
+                self.run_audit,
+                f"SELECT {', '.join(columns)} FROM {self.opened_runs} o LEFT JOIN {self.closed_runs} c "
+                "ON o.id = c.id AND o.job_name = c.job_name AND o.stage = c.stage AND o.status IS NULL",
+                history.columns,
+                "Audited runs: opened rows with what closed them",
+                {},
+            )
 
     def open_audit(self, model: audit_ops.AuditedModel) -> int:
         """Append an open audit row; numbering and append hold the audit table's lock together."""
@@ -171,29 +210,44 @@ class LayeredLoad:
             numbers = audit_ops.next_run_numbers(
                 self.spark.table(self.run_audit), model.data_source, model.increment
             ).first()
-            self.wh.append(self.run_audit, audit_ops.opened_row(self.spark, numbers["id"], numbers["load_id"], model))
+            self.wh.append(self.opened_runs, audit_ops.opened_row(self.spark, numbers["id"], numbers["load_id"], model))
         return int(numbers["id"])
 
     def close_audit(self, model: audit_ops.AuditedModel, run_id: int, status: str) -> None:
-        with self.wh.lock(self.run_audit):
-            closed = audit_ops.close_run(self.spark.table(self.run_audit), run_id, model, status)
-            self.wh.replace(self.run_audit, closed)
-
-    def open_run_ids(self, model: audit_ops.AuditedModel) -> list[int]:
-        """Ids of this model's runs that were opened here and never closed."""
-        rows = (
-            self.spark.table(self.run_audit)
-            .filter(
-                (F.col("job_name") == model.job_name)
-                & (F.col("stage") == model.stage)
-                & F.col("status").isNull()
-                & F.col("id").isNotNull()
-            )
-            .select("id")
+        """Append what closes a run; no stored row is rewritten."""
+        run = self.spark.range(1).select(
+            F.lit(run_id).cast("bigint").alias("id"), F.lit(model.job_name).alias("job_name"), F.lit(model.stage).alias("stage")
+        )
+        self.wh.append(self.closed_runs, audit_ops.closing_rows(run, status))
+
+    def audited(self, model: audit_ops.AuditedModel, load: Callable[[], None], run_id: int | None = None) -> str:
+        """Run one model's load between the opening and closing of its audit row; returns its status.
+
+        Any error closes the row as ``Failed`` and is logged, so that the other models go on.
+        ``run_id`` names a run that is open already.
+        """
+        run_id = self.open_audit(model) if run_id is None else run_id
+        status = audit_ops.FAILED
+        try:
+            load()
+            status = audit_ops.SUCCESS
+        except Exception:
+            LOGGER.exception("%s failed", model.job_name)
+        finally:
+            self.close_audit(model, run_id, status)
+        return status
+
+    def abandoned_runs(self, model: audit_ops.AuditedModel) -> DataFrame:
+        """Runs of this model that were opened here and never closed."""
+        rows = self.spark.table(self.run_audit).filter(
+            (F.col("job_name") == model.job_name)
+            & (F.col("stage") == model.stage)
+            & F.col("status").isNull()
+            & F.col("id").isNotNull()
         )
         if self.sources.run_audit is not None:
             rows = rows.join(self.sources.run_audit.select("id"), on="id", how="left_anti")
-        return [int(r["id"]) for r in rows.collect()]
+        return rows
 
     # ------------------------------------------------------------------ raw layer
     def land_raw_claims(self, cutoff: dt.date, retain_previous: bool = False) -> None:
@@ -212,20 +266,18 @@ class LayeredLoad:
         self.document("raw_claims")
 
     def load_raw_policies(self, extract_date: dt.date) -> str:
-        """Hash the extract's rows and merge them on policy_id; ``Failed`` leaves the table unchanged."""
+        """Hash the extract's rows and merge them on policy_id.
+
+        Of several rows of one key, the latest updated one replaces what the table holds.
+        """
         extract = self.sources.policies.filter(F.col("extract_date") == F.lit(extract_date)).drop("extract_date")
         source = with_row_hash(extract, "safe")
         target = self.wh.read(self.raw_policies)
         if target is None:
-            self.wh.create_table(self.raw_policies, source, bucket_by=["policy_id"])
+            self.wh.create_table(self.raw_policies, source)
         else:
-            # Checked and merged: computed once into the shared checkpoint folder.
-            source = source.checkpoint()
-            if not duplicate_matches(target, source, ["policy_id"]).isEmpty():
-                return audit_ops.FAILED
-            self.wh.replace(
-                self.raw_policies, merge_upsert(target, source, ["policy_id"]), bucket_by=["policy_id"], co_partitioned=True
-            )
+            winners = latest_rows(source.filter(F.col("policy_id").isNotNull()), "policy_id", ("updated_at", "hash_val"))
+            self.wh.replace(self.raw_policies, replace_and_insert(target, source, winners, "policy_id"))
         self.document("raw_policies")
         return audit_ops.SUCCESS
 
@@ -233,25 +285,28 @@ class LayeredLoad:
     def check_table(self, table: str, checks: Sequence[Check], short_name: str, log_name: str, key: str) -> DataFrame:
         """Run checks on a stored table, store their violations, and append both failure logs.
 
-        The violations of all checks are computed once into the shared checkpoint folder; the
-        failure table (violations tagged by check), the failed-row log entries and the summary
-        rows are then written from it as three concurrent jobs. A passing check has no
-        violations, so capturing every violation logs exactly the warned and failed checks.
+        The violations are written once, as the table's failure table tagged by check; the
+        failed-row log and the summary are filled from it. A passing check has no violations, so
+        capturing every violation logs exactly the warned and failed checks.
         """
-        found = violations_of(self.spark.table(table), checks).checkpoint()
+        return self.check_rows(self.spark.table(table), checks, short_name, log_name, key)
+
+    def check_rows(self, rows: DataFrame, checks: Sequence[Check], short_name: str, log_name: str, key: str) -> DataFrame:
+        """:meth:`check_table` for some rows of a table, such as one batch."""
+        stored_name = self.wh.name("audit", f"{short_name}_check_failures")
+        self.wh.create_table(stored_name, violations_of(rows, checks))
+        found = self.spark.table(stored_name)
         verdicts = check_verdicts(found, checks, short_name)
         entries = None
         for check in checks:
-            rows = found.filter(F.col(CHECK_COLUMN) == check.name).drop(CHECK_COLUMN)
-            part = failed_row_entries(rows, log_name, check.column, check.name, check.kind, key)
+            broken = found.filter(F.col(CHECK_COLUMN) == check.name).drop(CHECK_COLUMN)
+            part = failed_row_entries(broken, log_name, check.column, check.name, check.kind, key)
             entries = part if entries is None else entries.unionByName(part)
-        stored_name = self.wh.name("audit", f"{short_name}_check_failures")
         together(
-            lambda: self.wh.create_table(stored_name, found),
             lambda: self.wh.append(self.failed_log, entries),
             lambda: self.wh.append(self.error_summary, failure_summary(verdicts)),
         )
-        return check_verdicts(self.spark.table(stored_name), checks, short_name)
+        return verdicts
 
     def check_raw_claims(self) -> DataFrame:
         return self.check_table(self.raw_claims, RAW_CLAIM_CHECKS, "raw_claims", RAW_CLAIMS_LOG_NAME, "claim_id")
@@ -259,43 +314,50 @@ class LayeredLoad:
     def check_raw_policies(self) -> DataFrame:
         return self.check_table(self.raw_policies, RAW_POLICY_CHECKS, "raw_policies", RAW_POLICIES_LOG_NAME, "policy_id")
 
+    def check_silver_claims(self) -> DataFrame:
+        return self.check_table(self.sl_claims, SILVER_CLAIM_CHECKS, "sl_claims", SL_CLAIMS_LOG_NAME, "claim_id")
+
+    def check_silver_policies(self) -> DataFrame:
+        return self.check_table(self.sl_policies, SILVER_POLICY_CHECKS, "sl_policies", SL_POLICIES_LOG_NAME, "policy_id")
+
     # ------------------------------------------------------------------ silver layer
     def quarantined_claim_keys(self) -> DataFrame:
-        return logged_keys(self.spark.table(self.failed_log), RAW_CLAIMS_LOG_NAME, "CLAIM_ID")
+        """Keys ever logged for raw claims, from the log's key column; the logged rows are not read."""
+        log = self.spark.table(self.failed_log).filter(F.lower("table_name") == RAW_CLAIMS_LOG_NAME)
+        return log.select(F.col("failed_key").alias("claim_id")).filter("claim_id IS NOT NULL").distinct()
 
     def load_silver_claims(self, run_id: int | None = None) -> str:
-        """Merge new, unquarantined raw batches into silver claims, then gate on counts.
+        """Merge new, unquarantined raw batches into silver claims, if their rows arrive in full.
 
         Opens and closes its own audit row unless ``run_id`` names one already open.
         """
-        run_id = self.open_audit(SL_CLAIMS) if run_id is None else run_id
-        try:
-            silver = self.wh.read(self.sl_claims)
-            raw = self.spark.table(self.raw_claims)
-            bound = None
-            if silver is not None:
-                bound = int(silver.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0])
-                raw = raw.filter(F.col("batch_id") > bound)
-            # Checked, merged and counted: computed once into the shared checkpoint folder.
-            source = exclude_quarantined(raw, self.quarantined_claim_keys(), "claim_id").checkpoint()
-            if silver is None:
-                self.wh.create_table(self.sl_claims, source, bucket_by=["claim_id"])
-            else:
-                if not duplicate_matches(silver, source, ["claim_id"]).isEmpty():
-                    raise MergeConflictError("several new rows match one silver claim")
-                self.wh.replace(
-                    self.sl_claims, merge_upsert(silver, source, ["claim_id"]), bucket_by=["claim_id"], co_partitioned=True
-                )
-            self.document("sl_claims")
-            loaded = self.spark.table(self.sl_claims)
-            if bound is not None:
-                loaded = loaded.filter(F.col("batch_id") > bound)
+        return self.audited(SL_CLAIMS, self._merge_silver_claims, run_id)
+
+    def _merge_silver_claims(self) -> None:
+        """Write the merged table, compare its count with the loaded rows, and only then put it in place.
+
+        Silver takes the columns that raw has now; a new one is NULL on rows loaded earlier.
+        """
+        silver = self.wh.read(self.sl_claims)
+        raw = self.spark.table(self.raw_claims)
+        bound = 0
+        if silver is not None:
+            bound = int(silver.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0])
+            raw = raw.filter(F.col("batch_id") > bound)
+        # Checked, merged and counted: computed once into the shared checkpoint folder.
+        source = exclude_quarantined(raw, self.quarantined_claim_keys(), "claim_id").checkpoint()
+        merged = source
+        if silver is not None:
+            if not duplicate_matches(silver, source, ["claim_id"]).isEmpty():
+                raise MergeConflictError("several new rows match one silver claim")
+            merged = merge_upsert(sync_to_schema(silver, source.schema), source, ["claim_id"])
+
+        def gate(written: DataFrame) -> None:
+            loaded = written.filter(F.col("batch_id") > bound) if silver is not None else written
             self.count_gate(source, loaded, "raw_claims", "sl_claims")
-        except (MergeConflictError, CountMismatchError):
-            self.close_audit(SL_CLAIMS, run_id, audit_ops.FAILED)
-            return audit_ops.FAILED
-        self.close_audit(SL_CLAIMS, run_id, audit_ops.SUCCESS)
-        return audit_ops.SUCCESS
+
+        self.wh.replace(self.sl_claims, merged, bucket_by=["claim_id"], co_partitioned=silver is not None, verify=gate)
+        self.document("sl_claims")
 
     def count_gate(self, source: DataFrame, target: DataFrame, source_name: str, target_name: str) -> None:
         """Log a ``Failed`` row and raise when the two row counts differ; a match logs nothing."""
@@ -309,48 +371,59 @@ class LayeredLoad:
         )
 
     def load_silver_policies(self) -> str:
-        run_id = self.open_audit(SL_POLICIES)
-        raw = self.spark.table(self.raw_policies).select(*POLICY_BUSINESS_COLUMNS)
-        source = with_row_hash(raw, "safe")
+        """Merge new and changed policies into the silver policies, by key and business hash."""
+        return self.audited(SL_POLICIES, self._merge_silver_policies)
+
+    def _merge_silver_policies(self) -> None:
+        source = with_row_hash(self.spark.table(self.raw_policies).select(*POLICY_BUSINESS_COLUMNS), "safe")
         silver = self.wh.read(self.sl_policies)
         if silver is None:
-            self.wh.create_table(self.sl_policies, source, bucket_by=["policy_id"])
+            self.wh.create_table(self.sl_policies, source)
         else:
+            # The hash covers the key, so equal hashes mean equal keys, NULL keys included.
             # Checked and merged: computed once into the shared checkpoint folder.
-            changed = hash_change_detect(source, silver, ["policy_id"]).checkpoint()
-            if not duplicate_matches(silver, changed, ["policy_id"]).isEmpty():
-                self.close_audit(SL_POLICIES, run_id, audit_ops.FAILED)
-                return audit_ops.FAILED
-            self.wh.replace(
-                self.sl_policies, merge_upsert(silver, changed, ["policy_id"]), bucket_by=["policy_id"], co_partitioned=True
-            )
+            changed = hash_change_detect(source, silver, []).checkpoint()
+            winners = changed.filter(F.col("policy_id").isNotNull()).distinct()
+            if not duplicate_matches(silver, winners, ["policy_id"]).isEmpty():
+                raise MergeConflictError("several differing rows match one silver policy")
+            held = silver.select("policy_id").distinct()
+            known = winners.join(held, "policy_id", "left_semi")
+            self.wh.replace(self.sl_policies, replace_and_insert(silver, changed, known, "policy_id"))
         self.document("sl_policies")
-        self.close_audit(SL_POLICIES, run_id, audit_ops.SUCCESS)
-        return audit_ops.SUCCESS
 
     # ------------------------------------------------------------------ gold layer
     def publish_policy_summary(self) -> str:
         """(Re)create the gold view with its descriptions, between audit open and close."""
-        run_id = self.open_audit(POLICY_SUMMARY)
+        return self.audited(POLICY_SUMMARY, self._publish_policy_summary)
+
+    def _publish_policy_summary(self) -> None:
+        """The view joins policies to their claims and adds the policies without any.
+
+        Written as one outer join, a policy with very many claims would land in one task: adaptive
+        execution splits its claims only in an inner join.
+        """
+        policy = ", ".join(f"p.{c}" for c in POLICY_BUSINESS_COLUMNS)
         self.wh.publish_view(
             self.policy_summary,
-            f"SELECT p.policy_id, p.customer_id, p.policy_type, p.start_date, p.end_date, p.premium_amount, "
-            f"c.claim_id, c.claim_date, c.claim_amount, c.claim_status "
-            f"FROM {self.sl_policies} p LEFT JOIN {self.sl_claims} c ON p.policy_id = c.policy_id",
+            f"SELECT {policy}, c.claim_id, c.claim_date, c.claim_amount, c.claim_status "
+            f"FROM {self.sl_policies} p JOIN {self.sl_claims} c ON p.policy_id = c.policy_id "
+            f"UNION ALL SELECT {policy}, NULL, NULL, NULL, NULL FROM {self.sl_policies} p "
+            f"LEFT ANTI JOIN (SELECT DISTINCT policy_id FROM {self.sl_claims}) c ON p.policy_id = c.policy_id",
             POLICY_SUMMARY_COLUMNS,
             POLICY_SUMMARY_DESCRIPTION,
             POLICY_SUMMARY_COLUMN_DESCRIPTIONS,
         )
-        self.close_audit(POLICY_SUMMARY, run_id, audit_ops.SUCCESS)
-        return audit_ops.SUCCESS
 
     # ------------------------------------------------------------------ whole runs
     def run_claims(self, cutoff: dt.date) -> str:
         """One run of the silver claims load: audit open, raw landing, checks, silver, close."""
-        run_id = self.open_audit(SL_CLAIMS)
-        self.land_raw_claims(cutoff)
-        self.check_raw_claims()
-        return self.load_silver_claims(run_id)
+
+        def load() -> None:
+            self.land_raw_claims(cutoff)
+            self.check_raw_claims()
+            self._merge_silver_claims()
+
+        return self.audited(SL_CLAIMS, load)
 
     def run_policies(self, cutoff: dt.date) -> tuple[str, str]:
         raw_status = self.load_raw_policies(extract_date_for(cutoff))
@@ -365,10 +438,15 @@ class LayeredLoad:
         """
         run_id = self.open_audit(SL_CLAIMS)
 
-        def claims_chain() -> str:
+        def load_claims() -> None:
             self.land_raw_claims(cutoff)
             self.check_raw_claims()
-            return self.load_silver_claims(run_id)
+            self._merge_silver_claims()
+
+        def claims_chain() -> str:
+            status = self.audited(SL_CLAIMS, load_claims, run_id)
+            self.check_silver_claims()
+            return status
 
         def policies_chain() -> tuple[str, str]:
             raw_status = self.load_raw_policies(extract_date_for(cutoff))
@@ -393,8 +471,7 @@ class LayeredLoad:
         landing). Runs left open by this load are closed as ``Failed``; the pending batch is
         then checked, captured and merged under a new audit row. Returns whether work was pending.
         """
-        for run_id in self.open_run_ids(SL_CLAIMS):
-            self.close_audit(SL_CLAIMS, run_id, audit_ops.FAILED)
+        self.wh.append(self.closed_runs, audit_ops.closing_rows(self.abandoned_runs(SL_CLAIMS), audit_ops.FAILED).checkpoint())
         if not self.wh.exists(self.raw_claims):
             return False
         raw_batches = self.wh.partition_values(self.raw_claims, "batch_id")

@@ -16,35 +16,16 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laminar.session import work_root
 
 LAYERS = ("raw", "silver", "gold", "audit")
 
-# Bytes of input per bucket of a keyed table: each bucket file of a merge holds about this much.
-BUCKET_BYTES = 128 * 1024 * 1024
-# Upper end of the bucket count a keyed table is created with.
-MAX_BUCKETS = 16384
-
-
-def stored_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
-    """Total size of the files below ``paths``, from the file system's content summary."""
-    total = 0
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for path in paths:
-        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        total += hadoop_path.getFileSystem(hadoop_conf).getContentSummary(hadoop_path).getLength()
-    return total
-
-
-def buckets_for(input_bytes: int) -> int:
-    """Bucket count for keyed tables fed by ``input_bytes`` of source data (one bucket per 128 MiB)."""
-    return max(1, min(MAX_BUCKETS, -(-input_bytes // BUCKET_BYTES)))
-
 
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, namespace: str, buckets: int | None = None):
@@ -62,7 +43,7 @@ class Warehouse:
         """A new, empty warehouse in its own folder below ``location`` (default: the session's shared folder).
 
         ``buckets`` is the bucket count of its keyed tables; by default the session's shuffle
-        partition count. :func:`buckets_for` sizes it from the source data instead.
+        partition count.
         """
         namespace = "lam_" + uuid.uuid4().hex[:12]
         root = location or work_root(spark)
@@ -139,10 +120,26 @@ class Warehouse:
             self._writer(df, partition_by, bucket_by).mode("errorifexists").saveAsTable(name)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> None:
-        """Append rows, creating the table on first use."""
+        """Append rows, creating the table on first use.
+
+        Columns that the table lacks are added to it, with NULL on the rows it holds; columns that
+        the rows lack are NULL on them.
+        """
         with self.lock(name):
+            if self.exists(name):
+                df = self._fit_columns(name, df)
             self._writer(df, partition_by, bucket_by).mode("append").saveAsTable(name)
 
+    def _fit_columns(self, name: str, df: DataFrame) -> DataFrame:
+        held = {f.name.lower(): f for f in self.spark.table(name).schema}
+        given = {c.lower() for c in df.columns}
+        new = [f for f in df.schema if f.name.lower() not in held]
+        if new:
+            added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
+        missing = {f.name: F.lit(None).cast(f.dataType) for key, f in held.items() if key not in given}
+        return df.withColumns(missing) if missing else df
+
     def replace(
         self,
         name: str,
@@ -150,16 +147,27 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
         co_partitioned: bool = False,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Rewrite a table with new contents that may be computed from the table itself.
 
-        ``co_partitioned`` says the rows are already hash-partitioned on ``bucket_by`` into the
+        ``verify`` is called with the written contents before they take the table's place; if it
+        raises, they are dropped and the table stays as it is. ``co_partitioned`` says the rows are already hash-partitioned on ``bucket_by`` into the
         table's bucket count, as the result of a join with the bucketed table on its key is.
         """
         staging = f"{name}__next"
         with self.lock(name):
             self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-            self._writer(df, partition_by, bucket_by, co_partitioned).mode("errorifexists").saveAsTable(staging)
+            written = f"{name}__unverified" if verify else staging
+            self.spark.sql(f"DROP TABLE IF EXISTS {written}")
+            self._writer(df, partition_by, bucket_by, co_partitioned).mode("errorifexists").saveAsTable(written)
+            if verify:
+                try:
+                    verify(self.spark.table(written))
+                except BaseException:
+                    self.spark.sql(f"DROP TABLE {written}")
+                    raise
+                self.spark.sql(f"ALTER TABLE {written} RENAME TO {staging}")
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
 

@@ -50,6 +50,16 @@ def merge(con, target: str, source: str, key: str, columns: str) -> bool:
     return True
 
 
+def upsert(con, target: str, source: str, best: str) -> None:
+    """Replace every target row whose policy is in ``best``; insert source rows with a new or NULL key."""
+    con.execute(
+        f"CREATE OR REPLACE TABLE {target} AS "
+        f"SELECT b.* FROM {target} t JOIN {best} b ON t.policy_id = b.policy_id "
+        f"UNION ALL SELECT t.* FROM {target} t WHERE NOT EXISTS (SELECT 1 FROM {best} b WHERE b.policy_id = t.policy_id) "
+        f"UNION ALL SELECT s.* FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.policy_id = s.policy_id)"
+    )
+
+
 def replay(folder: str) -> duckdb.DuckDBPyConnection:
     """Run the six month-end runs; leaves raw_claims, raw_policies, sl_claims, sl_policies and
     policy_summary as tables of the returned connection."""
@@ -76,7 +86,9 @@ def replay(folder: str) -> duckdb.DuckDBPyConnection:
         if run == 1:
             con.execute("CREATE TABLE raw_policies AS SELECT * FROM src_p")
         else:
-            merge(con, "raw_policies", "src_p", "policy_id", POLICY_COLS + ", created_at, updated_at, hash_val")
+            con.execute("CREATE OR REPLACE TABLE best AS SELECT * FROM src_p WHERE policy_id IS NOT NULL QUALIFY "
+                        "row_number() OVER (PARTITION BY policy_id ORDER BY updated_at DESC, hash_val DESC) = 1")
+            upsert(con, "raw_policies", "src_p", "best")
         # raw claims checks: every violating row's key is logged
         con.execute(
             "INSERT INTO qkeys SELECT claim_id FROM raw_claims WHERE claim_id IN "
@@ -100,8 +112,10 @@ def replay(folder: str) -> duckdb.DuckDBPyConnection:
             con.execute("CREATE TABLE sl_policies AS SELECT * FROM src_sp")
         else:
             con.execute("CREATE OR REPLACE TABLE chg AS SELECT * FROM src_sp s WHERE NOT EXISTS "
-                        "(SELECT 1 FROM sl_policies t WHERE t.policy_id = s.policy_id AND t.hash_val = s.hash_val)")
-            merge(con, "sl_policies", "chg", "policy_id", POLICY_COLS + ", hash_val")
+                        "(SELECT 1 FROM sl_policies t WHERE t.policy_id IS NOT DISTINCT FROM s.policy_id AND t.hash_val = s.hash_val)")
+            con.execute("CREATE OR REPLACE TABLE best AS SELECT DISTINCT * FROM chg WHERE policy_id IN (SELECT policy_id FROM sl_policies)")
+            if con.execute("SELECT count(*) = count(DISTINCT policy_id) FROM best").fetchone()[0]:
+                upsert(con, "sl_policies", "chg", "best")
     con.execute(
         "CREATE TABLE policy_summary AS SELECT p.policy_id, p.customer_id, p.policy_type, p.start_date, p.end_date, "
         "p.premium_amount, c.claim_id, c.claim_date, c.claim_amount, c.claim_status "

@@ -144,22 +144,34 @@ def test_count_reconcile_message(spark, counts, message):
         assert (found[0].source_count, found[0].target_count) == counts
 
 
+def segments(*values):
+    return {v: (F.col("s") == v, F.col("s") == v) for v in values}
+
+
 def test_count_drift_reports_at_threshold_and_zero_for_empty_compare(spark):
     model = spark.createDataFrame([("A",)] * 110 + [("B",)] * 5, "s string")
     compare = spark.createDataFrame([("A",)] * 100, "s string")
-    found = {r.source_name: r.threshold_per for r in count_drift(model, compare, "s", ["A", "B"], F.lit(0)).collect()}
+    found = {r.source_name: r.threshold_per for r in count_drift(model, compare, segments("A", "B"), F.lit(0)).collect()}
     assert found == {"A": Decimal("10.00"), "B": Decimal("0.00")}
-    above = count_drift(model, compare, "s", ["A", "B"], F.lit(10)).collect()
+    above = count_drift(model, compare, segments("A", "B"), F.lit(10)).collect()
     assert [r.source_name for r in above] == ["A"]
 
 
 def test_count_drift_rounds_in_decimals(spark):
     model = spark.createDataFrame([("A",)] * 19999, "s string")
     compare = spark.createDataFrame([("A",)] * 20000, "s string")
-    found = count_drift(model, compare, "s", ["A"], F.lit(0)).collect()
+    found = count_drift(model, compare, segments("A"), F.lit(0)).collect()
     assert found[0].threshold_per == Decimal("-0.01")
 
 
+def test_count_drift_rounds_once_and_counts_each_side_its_own_way(spark):
+    model = spark.range(2_000_099_999)
+    compare = spark.range(2_000_000_000).withColumnRenamed("id", "other")
+    conditions = {"all": (F.col("id") >= 0, F.col("other").isNotNull()), "few": (F.col("id") < 7, F.col("other") > 1_999_999_989)}
+    found = {r.source_name: r.threshold_per for r in count_drift(model, compare, conditions, F.lit(0)).collect()}
+    assert found == {"all": Decimal("0.00"), "few": Decimal("-30.00")}
+
+
 def test_fingerprint_ignores_order_but_not_repeats_or_shifts(spark):
     schema = "a string, b string"
     base = spark.createDataFrame([("x", "y"), ("z", None)], schema)

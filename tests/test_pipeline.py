@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from laminar.operators import audit as audit_ops
 from laminar.plans import layered_jobs
 from laminar.plans.pipeline import LayeredLoad, Sources
@@ -24,26 +26,85 @@ def claim(cid, status, updated, received):
     return (cid, 1, Decimal("100.00"), dt.date(2025, 1, 1), status, updated, received, None, None)
 
 
-def test_ambiguous_policy_merge_fails_and_leaves_the_table(spark):
+def test_latest_policy_row_wins_and_ambiguous_silver_merge_fails(spark):
     july, august, september = dt.date(2025, 7, 31), dt.date(2025, 8, 31), dt.date(2025, 9, 30)
     policies = spark.createDataFrame(
         [
-            policy(1, "10", july), policy(2, "20", july),
-            policy(1, "11", august), policy(1, "12", august),
-            policy(2, "25", september), policy(None, "5", september),
+            policy(1, "10", july), policy(1, "10", july), policy(2, "20", july), policy(None, "1", july),
+            policy(1, "12", august)[:7] + (dt.datetime(2025, 1, 2), august), policy(1, "11", august),
+            policy(3, "30", august), policy(3, "31", august), policy(None, "1", august),
+            policy(3, "35", september), policy(2, "25", september), policy(None, "5", september),
         ],
         POLICIES_SCHEMA,
     )
     load = LayeredLoad(Warehouse.create(spark), Sources(spark.createDataFrame([], CLAIMS_SCHEMA), policies))
-    assert load.load_raw_policies(july) == audit_ops.SUCCESS
-    assert load.load_raw_policies(august) == audit_ops.FAILED
-    assert {(r.policy_id, r.premium_amount) for r in spark.table(load.raw_policies).collect()} == {
-        (1, Decimal("10.00")), (2, Decimal("20.00"))
-    }
-    assert load.load_raw_policies(september) == audit_ops.SUCCESS
-    assert {(r.policy_id, r.premium_amount) for r in spark.table(load.raw_policies).collect()} == {
-        (1, Decimal("10.00")), (2, Decimal("25.00")), (None, Decimal("5.00"))
-    }
+
+    def premiums(table):
+        return sorted((r.policy_id or 0, int(r.premium_amount)) for r in spark.table(table).collect())
+
+    assert load.run_policies(dt.date(2025, 8, 1)) == ("Success", "Success")
+    assert load.run_policies(dt.date(2025, 9, 1)) == ("Success", "Success")
+    assert premiums(load.raw_policies) == [(0, 1), (0, 1), (1, 12), (1, 12), (2, 20), (3, 30), (3, 31)]
+    silver = premiums(load.sl_policies)
+    assert silver == [(0, 1), (1, 12), (1, 12), (2, 20), (3, 30), (3, 31)]
+    assert load.load_silver_policies() == "Success" and premiums(load.sl_policies) == silver
+    assert load.run_policies(dt.date(2025, 10, 1)) == ("Success", "Success")
+    assert premiums(load.sl_policies) == [(0, 1), (0, 5), (1, 12), (1, 12), (2, 25), (3, 35), (3, 35)]
+    changed = spark.table(load.raw_policies).filter("policy_id = 2").withColumn("premium_amount", F.lit(1).cast("decimal(18,2)"))
+    load.wh.append(load.raw_policies, changed.unionByName(changed.withColumn("policy_type", F.lit("Life"))))
+    before = premiums(load.sl_policies)
+    assert load.load_silver_policies() == "Failed" and premiums(load.sl_policies) == before
+
+
+def small_load(spark):
+    t = dt.datetime
+    claims = spark.createDataFrame(
+        [claim(1, "Approved", t(2025, 7, 1), t(2025, 7, 2)), claim(2, "Pending", t(2025, 8, 3), t(2025, 8, 4))], CLAIMS_SCHEMA
+    )
+    policies = spark.createDataFrame([policy(1, "10", dt.date(2025, 7, 31)), policy(1, "11", dt.date(2025, 8, 31))], POLICIES_SCHEMA)
+    return LayeredLoad(Warehouse.create(spark), Sources(claims, policies))
+
+
+def test_a_failed_count_gate_leaves_silver_and_logs_one_row(spark):
+    load = small_load(spark)
+    load.run_month_end(dt.date(2025, 8, 1))
+    # A repeated silver key doubles the row that replaces it, so the counts cannot match.
+    load.wh.append(load.sl_claims, spark.table(load.sl_claims).checkpoint(), bucket_by=["claim_id"])
+    again = spark.table(load.raw_claims).withColumn("batch_id", F.lit(5).cast("bigint")).checkpoint()
+    load.wh.append(load.raw_claims, again, partition_by=["batch_id"])
+    before = rows_of(spark.table(load.sl_claims))
+    assert load.load_silver_claims() == audit_ops.FAILED
+    same_rows(rows_of(spark.table(load.sl_claims)), before)
+    assert [r.status for r in spark.table(load.count_log).collect()] == ["Failed"]
+    load.check_silver_claims()
+    errors = spark.table(load.error_summary).filter("error_des = 'sl_claims_claim_id_unique'").collect()
+    assert [r.severity for r in errors] == ["High - failed"]
+
+
+def test_any_error_closes_its_run_and_the_other_models_go_on(spark, monkeypatch):
+    load = small_load(spark)
+    load.run_month_end(dt.date(2025, 8, 1))
+
+    def broken():
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(load, "land_raw_claims", lambda cutoff: broken())
+    monkeypatch.setattr(load, "_publish_policy_summary", broken)
+    statuses = load.run_month_end(dt.date(2025, 9, 1))
+    assert (statuses["sl_claims"], statuses["sl_policies"], statuses["policy_summary"]) == ("Failed", "Success", "Failed")
+    audit = spark.table(load.run_audit).orderBy("id").collect()
+    assert len(audit) == 6 and all(r.end_ts is not None for r in audit)
+    assert sorted(r.status for r in audit) == ["Failed"] * 2 + ["Success"] * 4
+
+
+def test_a_new_source_column_reaches_silver(spark):
+    folder = data_dir("sf0.001")
+    rows = layered_jobs.schema_change_replay(spark, folder)
+    assert rows.filter("batch_id = 1 AND loss_cause IS NOT NULL").isEmpty()
+    expected = spark.read.parquet(f"{folder}/claims.parquet").select("claim_id", "last_updated", "loss_cause").distinct()
+    second = rows.filter("batch_id = 2")
+    assert second.count() == second.join(expected, (second.claim_id == expected.claim_id) & (second.last_updated == expected.last_updated)
+        & second.loss_cause.eqNullSafe(expected.loss_cause), "left_semi").count() > 0
 
 
 def test_rows_failing_in_a_run_are_quarantined_in_that_run(spark):
@@ -108,9 +169,9 @@ def test_layer_tables_carry_their_descriptions(spark):
     load = LayeredLoad(Warehouse.create(spark), Sources(claims, policies))
     load.run_month_end(dt.date(2025, 8, 1))
     load.run_month_end(dt.date(2025, 9, 1))
-    assert spark.catalog.getTable(load.sl_claims).description == "Silver layer for claims"
+    assert spark.catalog.getTable(load.sl_claims).description == "Current checked state of every claim that was never quarantined"
     docs = {c.name: c.description for c in spark.catalog.listColumns(load.raw_policies)}
-    assert docs["policy_type"] == "Type of policy (Health, Life, Auto)"
+    assert docs["policy_type"] == "Line of business as the source wrote it"
     assert spark.catalog.getTable(load.policy_summary).description == "Business summary view of policies and claims"
 
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from laminar.operators.incremental import merge_upsert
-from laminar.plans.warehouse import Warehouse, buckets_for
+from laminar.plans.warehouse import Warehouse
 
 
 def data_files(wh: Warehouse, layer: str, table: str) -> list[str]:
@@ -19,11 +20,28 @@ def data_files(wh: Warehouse, layer: str, table: str) -> list[str]:
     return [f for f in glob.glob(os.path.join(folder, "*.parquet"))]
 
 
-def test_bucket_count_follows_source_size():
-    assert buckets_for(0) == 1
-    assert buckets_for(128 * 1024 * 1024) == 1
-    assert buckets_for(128 * 1024 * 1024 + 1) == 2
-    assert buckets_for(10**15) == 16384
+def test_unverified_contents_never_take_the_tables_place(spark):
+    wh = Warehouse.create(spark)
+    name = wh.name("silver", "t")
+
+    def refuse(written):
+        assert written.count() == 9
+        raise ValueError("refused")
+
+    for held in (None, 3):
+        with pytest.raises(ValueError, match="refused"):
+            wh.replace(name, spark.range(9), verify=refuse)
+        assert wh.count(name) == (held or 0)
+        wh.replace(name, spark.range(3), verify=lambda written: None)
+    assert len(spark.catalog.listTables(wh.database("silver"))) == 1
+
+
+def test_appending_fits_columns_both_ways(spark):
+    wh = Warehouse.create(spark)
+    name = wh.name("raw", "t")
+    wh.append(name, spark.range(1).selectExpr("id", "'x' AS old", "1 AS batch"), partition_by=["batch"])
+    wh.append(name, spark.range(1).selectExpr("id", "2.5D AS new", "2 AS batch"), partition_by=["batch"])
+    assert {tuple(r) for r in spark.table(name).select("id", "old", "new", "batch").collect()} == {(0, "x", None, 1), (0, None, 2.5, 2)}
 
 
 def test_merge_into_a_bucketed_table_keeps_one_file_per_bucket(spark, capsys):
