@@ -145,6 +145,22 @@ class Sources:
     run_audit: DataFrame | None = None
 
 
+def start_failed_row_log(wh: Warehouse, name: str, history: DataFrame | None) -> None:
+    """Create the failed-row log from earlier entries (rows as JSON text), unless it exists."""
+    if wh.exists(name):
+        return
+    if history is None:
+        wh.create_table(name, wh.spark.createDataFrame([], FAILED_ROW_LOG_SCHEMA))
+        return
+    data = F.try_parse_json("failure_data")
+    of_policies = F.lower("table_name").contains("policies")
+    key = F.when(of_policies, F.try_variant_get(data, "$.POLICY_ID", "bigint")).otherwise(
+        F.try_variant_get(data, "$.CLAIM_ID", "bigint")
+    )
+    entries = history.withColumns({"failed_key": key, "failure_data": data})
+    wh.create_table(name, entries.select(*FAILED_ROW_LOG_SCHEMA.fieldNames()))
+
+
 class LayeredLoad:
     """Month-end runs of the layered load over one warehouse."""
 
@@ -167,26 +183,7 @@ class LayeredLoad:
 
     # ------------------------------------------------------------------ logs and audit
     def _init_logs(self) -> None:
-        if not self.wh.exists(self.failed_log):
-            history = self.sources.failed_rows
-            if history is not None:
-                data = F.try_parse_json(F.col("failure_data"))
-                of_policies = F.lower("table_name").contains("policies")
-                key = F.when(of_policies, F.try_variant_get(data, "$.POLICY_ID", "bigint")).otherwise(
-                    F.try_variant_get(data, "$.CLAIM_ID", "bigint")
-                )
-                seeded = history.select(
-                    "table_name",
-                    "column_name",
-                    "error_des",
-                    "error_type",
-                    key.alias("failed_key"),
-                    data.alias("failure_data"),
-                    "inserted_at",
-                )
-            else:
-                seeded = self.spark.createDataFrame([], FAILED_ROW_LOG_SCHEMA)
-            self.wh.create_table(self.failed_log, seeded)
+        start_failed_row_log(self.wh, self.failed_log, self.sources.failed_rows)
         if not self.wh.exists(self.opened_runs):
             history = self.sources.run_audit
             if history is None:

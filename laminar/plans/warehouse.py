@@ -129,6 +129,8 @@ class Warehouse:
             if self.exists(name):
                 df = self._fit_columns(name, df)
             self._writer(df, partition_by, bucket_by).mode("append").saveAsTable(name)
+            # Rows of a streaming micro-batch belong to another session, whose writes this one would not see.
+            self.spark.catalog.refreshTable(name)
 
     def _fit_columns(self, name: str, df: DataFrame) -> DataFrame:
         held = {f.name.lower(): f for f in self.spark.table(name).schema}

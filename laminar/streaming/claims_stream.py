@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the claim feed.
 
 The feed is a folder where Parquet files of claims arrive in received_at order; it is read
-with the declared claims schema, one file per micro-batch by default so that micro-batches
-follow arrival. Every sink is a ``foreachBatch`` writer into warehouse tables and every query
+with the declared claims schema, and each run takes all files that have arrived since the last
+one as one micro-batch. Every sink is a ``foreachBatch`` writer into warehouse tables and every query
 keeps its progress in a checkpoint folder, so a stopped query restarts where it left off.
 
 ``foreachBatch`` may run a micro-batch again after a failure, so each writer is idempotent:
@@ -21,26 +21,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laminar.functions.hashing import safe_row_hash
 from laminar.functions.rules import CLAIM_STATUSES, outside_values
+from laminar.operators.checks import IN_SET
 from laminar.operators.latest import CLAIM_VERSION_ORDER, claims_latest_state
-from laminar.operators.quarantine import exclude_quarantined, failed_row_entries, logged_keys
-from laminar.plans.pipeline import RAW_CLAIMS_LOG_NAME
+from laminar.operators.quarantine import failed_row_entries
+from laminar.plans.pipeline import RAW_CLAIMS_LOG_NAME, start_failed_row_log
 from laminar.plans.warehouse import Warehouse
 from laminar.sources.tables import CLAIMS_SCHEMA
 
 CLAIM_COLUMNS = tuple(CLAIMS_SCHEMA.fieldNames())
 
 
-def claims_feed(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def claims_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The claim feed as a stream of the files arriving in ``landing_dir``."""
-    return (
-        spark.readStream.schema(CLAIMS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+    return spark.readStream.schema(CLAIMS_SCHEMA).parquet(landing_dir)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    """Process everything that has arrived, one micro-batch per trigger, then stop."""
+    """Process everything that has arrived as one micro-batch, then stop."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -142,53 +139,30 @@ class LatestState:
 # ---------------------------------------------------------------- quality counts
 
 
-def quality_counts(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation of check violations per day of receipt (state kept by Spark)."""
-    bad_status = outside_values(F.col("claim_status"), CLAIM_STATUSES, null_passes=False)
-    arrivals = stream.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-    return (
-        arrivals.withWatermark("__arrival", "7 days")
-        .groupBy(F.window("__arrival", "1 day").alias("__day"))
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.count_if(F.col("claim_id").isNull()).cast("bigint").alias("null_claim_id"),
-            F.count_if(bad_status).cast("bigint").alias("bad_status"),
-            F.count_if(F.col("last_updated").isNull()).cast("bigint").alias("null_last_updated"),
-        )
-        .select(F.to_date(F.col("__day.start")).alias("day"), "rows", "null_claim_id", "bad_status", "null_last_updated")
-    )
-
-
 class DailyCounts:
-    """Upsert each micro-batch's updated per-day counts into the counts table."""
+    """Count check violations per day of receipt.
+
+    Each micro-batch stores its own counts per day, and reading sums them up. So a day is counted in
+    full however late its last rows arrive, and a repeated micro-batch replaces its earlier counts.
+    """
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
         self.table = wh.name("audit", "claims_daily_quality")
 
-    def __call__(self, updated: DataFrame, epoch: int) -> None:
-        current = self.wh.read(self.table)
-        if current is None:
-            self.wh.create_table(self.table, updated)
-            return
-        kept = current.join(updated.select("day"), on="day", how="left_anti")
-        self.wh.create_table(self.table, kept.unionByName(updated))
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        bad_status = outside_values(F.col("claim_status"), CLAIM_STATUSES, null_passes=False)
+        counts = batch.groupBy(F.to_date("received_at").alias("day")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("claim_id").isNull()).alias("null_claim_id"),
+            F.count_if(bad_status).alias("bad_status"),
+            F.count_if(F.col("last_updated").isNull()).alias("null_last_updated"),
+        )
+        write_epoch(self.wh, self.table, counts, epoch)
 
     def result(self) -> DataFrame:
-        return self.wh.spark.table(self.table)
-
-
-def run_quality_counts(stream: DataFrame, sink: DailyCounts, checkpoint: str) -> StreamingQuery:
-    query = (
-        quality_counts(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+        names = ("rows", "null_claim_id", "bad_status", "null_last_updated")
+        return self.wh.spark.table(self.table).groupBy("day").agg(*[F.sum(n).alias(n) for n in names])
 
 
 # ---------------------------------------------------------------- late rows
@@ -198,9 +172,15 @@ LATE_AFTER_HOURS = 48
 
 
 def delay_hours() -> F.Column:
-    return (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("last_updated").cast("timestamp"))) / F.lit(
-        3_600_000_000.0
-    )
+    """Hours from last_updated to received_at, by the clock of the source system.
+
+    Both are times without a zone; their difference is an interval, so that no change to or from
+    summer time in the session's zone gets into it.
+    """
+    delay = F.col("received_at") - F.col("last_updated")
+    days, hours, minutes, seconds = (F.extract(F.lit(part), delay) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    micros = ((days.cast("bigint") * 24 + hours) * 60 + minutes) * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+    return micros / F.lit(3_600_000_000.0)
 
 
 class LateRowSplit:
@@ -272,34 +252,36 @@ class StreamQuarantine:
     """Stream claims into silver, excluding quarantined keys.
 
     A key is quarantined when the failed-row log (history included) names it for raw claims,
-    or when any streamed row of it fails the status check; such rows are logged as they
-    arrive. Silver is the current state of every claim minus quarantined keys, so a claim
-    leaves silver as soon as it becomes quarantined and a corrected later row does not bring
-    it back.
+    or when any streamed row of it fails the status check; such rows go to the same log as they
+    arrive, with the micro-batch they came in. Silver is a view: the current state of every claim
+    minus quarantined keys. So a claim leaves silver as soon as it becomes quarantined, a corrected
+    later row does not bring it back, and no table is rewritten for it.
     """
 
+    CHECK = "claims_stream_claim_status_in_set"
+
     def __init__(self, wh: Warehouse, history: DataFrame | None):
         self.wh = wh
         self.state = LatestState(wh, "claims_current_all")
-        self.log = wh.name("audit", "stream_failed_rows")
+        self.log = wh.name("audit", "failed_rows")
         self.silver = wh.name("silver", "sl_claims_stream")
-        self.history_keys = (
-            logged_keys(history, RAW_CLAIMS_LOG_NAME, "CLAIM_ID") if history is not None else None
-        )
+        start_failed_row_log(wh, self.log, history)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        failing = batch.filter(outside_values(F.col("claim_status"), CLAIM_STATUSES, null_passes=False))
-        entries = failed_row_entries(
-            failing, RAW_CLAIMS_LOG_NAME, "claim_status", "claims_stream_claim_status_in_set",
-            "expect_column_values_to_be_in_set", "claim_id",
-        )
-        write_epoch(self.wh, self.log, entries, epoch)
+        log = self.wh.spark.table(self.log)
+        if "epoch" not in log.columns or log.filter((F.col("epoch") == epoch) & (F.col("error_des") == self.CHECK)).isEmpty():
+            failing = batch.filter(outside_values(F.col("claim_status"), CLAIM_STATUSES, null_passes=False))
+            entries = failed_row_entries(failing, RAW_CLAIMS_LOG_NAME, "claim_status", self.CHECK, IN_SET, "claim_id")
+            self.wh.append(self.log, entries.withColumn("epoch", F.lit(epoch).cast("bigint")))
         self.state(batch, epoch)
-        keys = logged_keys(self.wh.spark.table(self.log), RAW_CLAIMS_LOG_NAME, "CLAIM_ID")
-        if self.history_keys is not None:
-            keys = keys.unionByName(self.history_keys).distinct()
-        self.wh.create_table(
-            self.silver, exclude_quarantined(self.state.result(), keys, "claim_id"), bucket_by=["claim_id"]
+        self.wh.publish_view(
+            self.silver,
+            f"SELECT {', '.join(f's.{c}' for c in CLAIM_COLUMNS)} FROM {self.state.table} s LEFT ANTI JOIN "
+            f"(SELECT DISTINCT failed_key FROM {self.log} WHERE lower(table_name) = '{RAW_CLAIMS_LOG_NAME}') q "
+            "ON s.claim_id = q.failed_key",
+            CLAIM_COLUMNS,
+            "Current state of the streamed claims that are not quarantined",
+            {},
         )
 
     def result(self) -> DataFrame:

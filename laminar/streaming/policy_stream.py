@@ -1,6 +1,6 @@
 """Policy extracts processed as they arrive: emit each extract's new or changed policies.
 
-Extract files arrive one extract_date at a time. Silver holds, per policy, the rows emitted
+Extracts arrive one extract_date at a time. Silver holds, per policy, the rows emitted
 by its latest emitting extract. A row is emitted when silver has no row with its policy_id
 and business hash; then silver's rows of every emitted key are replaced by the emitted rows.
 
@@ -23,8 +23,8 @@ SILVER_COLUMNS = (*POLICY_BUSINESS_COLUMNS, "hash_val")
 
 
 def extract_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Policy extracts as a stream, one arriving file (one extract) per micro-batch."""
-    return spark.readStream.schema(POLICIES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    """Policy extracts as a stream; run it once per extract, so that each is a micro-batch."""
+    return spark.readStream.schema(POLICIES_SCHEMA).parquet(landing_dir)
 
 
 def silver_from_emitted(emitted: DataFrame) -> DataFrame:
@@ -56,9 +56,7 @@ class ExtractChanges:
         # Emitted rows are computed from the table they are written to, so they are
         # materialised in the shared checkpoint folder before the partition is replaced.
         write_epoch(self.wh, self.emitted, rows.select("extract_date", *SILVER_COLUMNS).checkpoint(), epoch)
-        self.wh.create_table(
-            self.silver, silver_from_emitted(self.wh.spark.table(self.emitted)), bucket_by=["policy_id"]
-        )
+        self.wh.create_table(self.silver, silver_from_emitted(self.wh.spark.table(self.emitted)))
 
     def result(self) -> DataFrame:
         return self.wh.spark.table(self.emitted).select("extract_date", *SILVER_COLUMNS)

@@ -1,11 +1,13 @@
-"""Streamed results (fed halfway, stopped and restarted) against their reference SQL."""
+"""Streamed results (restarted after every delivery) against their reference SQL."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from _checks.streaming import queries as q
+from laminar.streaming import jobs as q
 from tests.conftest import data_dir, duckdb_rows, rows_of, same_rows
+from tests.pipeline_simulation import SILVER_POLICY_HASH, connect
 
 CASES = [
     (q.claims_stream_latest_state, q.CLAIMS_STREAM_LATEST_STATE_SQL),
@@ -33,15 +35,11 @@ def test_landing_keeps_every_row_once_in_arrival_order(spark):
 
 
 def duckdb_like_bounds(landed):
-    from pyspark.sql import functions as F
-
     rows = landed.groupBy("batch_id").agg(F.min("received_at"), F.max("received_at")).orderBy("batch_id").collect()
     return [(r[0], r[1], r[2]) for r in rows]
 
 
 def test_extract_changes_equal_a_sequential_replay(spark):
-    from tests.pipeline_simulation import SILVER_POLICY_HASH, connect
-
     folder = data_dir("sf0.001")
     con = connect(folder)
     cols = "policy_id, customer_id, policy_type, start_date, end_date, premium_amount"

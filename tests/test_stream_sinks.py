@@ -63,3 +63,35 @@ def test_late_rows_are_split_once(spark):
     sink(rows, 0)
     assert [(r.claim_id, r.delay_hours) for r in sink.result().collect()] == [(1, 72.0)]
     assert sorted(r.claim_id for r in spark.table(sink.on_time).collect()) == [2, 3]
+
+
+def test_days_and_delays_follow_the_source_clock(spark):
+    """Late days count in full, and the session's time zone and summer time change nothing."""
+    counts, late = cs.DailyCounts(Warehouse.create(spark)), cs.LateRowSplit(Warehouse.create(spark), late_after_hours=1)
+    rows = [claim(1, "Pending", T(2025, 3, 8, 23), T(2025, 3, 9, 21, 0, 0, 1)), claim(2, "x", None, T(2025, 3, 21, 23, 59))]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for epoch, arriving in enumerate([rows, [claim(None, "Pending", None, T(2025, 3, 2, 0, 30)), rows[1]]]):
+            counts(batch(spark, arriving), epoch)
+            late(batch(spark, arriving), epoch)
+        counts(batch(spark, rows), 0)
+        days = {r.day: (r.rows, r.null_claim_id, r.bad_status) for r in counts.result().collect()}
+        delays = [r.delay_hours for r in late.result().collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    d = dt.date
+    assert days == {d(2025, 3, 9): (1, 0, 0), d(2025, 3, 21): (2, 0, 2), d(2025, 3, 2): (1, 1, 0)}
+    assert delays == [22 + 1 / 3.6e9]
+
+
+def test_quarantine_logs_a_repeated_micro_batch_once(spark):
+    sink = cs.StreamQuarantine(Warehouse.create(spark), None)
+    first = batch(spark, [claim(1, "Approved", T(2025, 1, 1), T(2025, 1, 2)), claim(2, "Pending", T(2025, 1, 1), T(2025, 1, 2))])
+    second = batch(spark, [claim(1, "approved", T(2025, 1, 3), T(2025, 1, 4)), claim(1, "Approved", T(2025, 1, 5), T(2025, 1, 6))])
+    sink(first, 0)
+    assert sorted(r.claim_id for r in sink.result().collect()) == [1, 2]
+    sink(second, 1)
+    sink(second, 1)
+    assert [r.claim_id for r in sink.result().collect()] == [2]
+    assert spark.table(sink.log).count() == 1
