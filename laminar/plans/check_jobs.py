@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laminar.functions.rules import ACCEPTED_POLICY_TYPES, CLAIM_STATUSES, outside_values
@@ -104,6 +104,15 @@ def active_threshold(config: DataFrame, model: str) -> DataFrame:
     return config.filter((F.col("source") == model) & (F.col("flag") == "Y"))
 
 
+def configured_threshold(spark: SparkSession, data_dir: str, model: str) -> Column:
+    """The model's drift threshold as a scalar; fails unless exactly one row is active."""
+    config = active_threshold(read_table(spark, data_dir, "drift_thresholds"), model)
+    found = config.select("threshold").limit(2).collect()
+    if len(found) != 1:
+        raise ThresholdConfigError(f"expected one active threshold for {model}, found {len(found)}")
+    return config.select(F.col("threshold").cast("decimal(38,2)")).scalar()
+
+
 def claims_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim status, drift of the December snapshot's count against November's where it
     reaches the configured threshold of ``sl_claims``."""
@@ -111,11 +120,7 @@ def claims_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     received = F.col("received_at")
     model = claims.filter(received < F.lit(DRIFT_MODEL_CUTOFF).cast("timestamp_ntz"))
     compare = claims.filter(received < F.lit(DRIFT_COMPARE_CUTOFF).cast("timestamp_ntz"))
-    config = active_threshold(read_table(spark, data_dir, "drift_thresholds"), "sl_claims")
-    found = config.select("threshold").limit(2).collect()
-    if len(found) != 1:
-        raise ThresholdConfigError(f"expected one active threshold for sl_claims, found {len(found)}")
-    threshold = config.select(F.col("threshold").cast("decimal(38,2)")).scalar()
+    threshold = configured_threshold(spark, data_dir, "sl_claims")
     return count_drift(model, compare, {s: (F.col("claim_status") == s,) * 2 for s in CLAIM_STATUSES}, threshold)
 
 

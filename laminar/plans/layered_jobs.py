@@ -13,7 +13,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laminar.operators.checks import count_drift
 from laminar.operators.incremental import assign_batch_id, high_watermark_filter, next_batch_id
+from laminar.plans.check_jobs import configured_threshold
+from laminar.plans.incremental_jobs import late_claims_missed
 from laminar.plans.pipeline import (
     MONTH_END_CUTOFFS,
     MODELS,
@@ -25,12 +28,16 @@ from laminar.plans.pipeline import (
 )
 from laminar.plans.reports import summary_by_policy_type
 from laminar.plans.warehouse import Warehouse
+from laminar.session import stored
 from laminar.sources.tables import (
+    BROKEN_RECORD,
     CLAIMS_SCHEMA,
     read_claims,
+    read_csv_delivery,
     read_failed_rows,
     read_policies,
     read_table,
+    write_csv_delivery,
 )
 
 BATCHED_CLAIM_COLUMNS = ("batch_id", *CLAIMS_SCHEMA.fieldNames())
@@ -175,6 +182,43 @@ def schema_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return batched_claims(spark.table(later.sl_claims))
 
 
+def late_claims_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver claims after six runs and a backfill of the rows that their watermarks missed."""
+    load = new_load(spark, data_dir)
+    for cutoff in MONTH_END_CUTOFFS:
+        load.run_claims(cutoff)
+    load.backfill_claims(late_claims_missed(spark, data_dir).select(*CLAIMS_SCHEMA.fieldNames()))
+    return batched_claims(spark.table(load.sl_claims))
+
+
+def claims_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end runs whose loaded rows differ from the rows received by the configured share or more."""
+    threshold = configured_threshold(spark, data_dir, "sl_claims")
+    runs = {}
+    for k, cutoff in enumerate(MONTH_END_CUTOFFS, start=1):
+        received = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+        if k > 1:
+            received &= F.col("received_at") >= F.lit(MONTH_END_CUTOFFS[k - 2]).cast("timestamp_ntz")
+        runs[str(k)] = (F.col("batch_id") == k, received)
+    return count_drift(claims_batch_append(spark, data_dir), read_claims(spark, data_dir), runs, threshold)
+
+
+def claims_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims delivered as CSV files with header rows, loaded into a typed table.
+
+    The delivery is made from the claims table. Records that do not fit the columns or types go to a
+    quarantine table instead.
+    """
+    wh = Warehouse.create(spark)
+    delivery = f"{wh.location}/delivery"
+    write_csv_delivery(read_claims(spark, data_dir), delivery)
+    parsed = stored(read_csv_delivery(spark, delivery, CLAIMS_SCHEMA))
+    loaded, rejected = wh.name("raw", "csv_claims"), wh.name("audit", "csv_claims_rejected")
+    wh.create_table(loaded, parsed.filter(F.col(BROKEN_RECORD).isNull()).drop(BROKEN_RECORD))
+    wh.create_table(rejected, parsed.filter(F.col(BROKEN_RECORD).isNotNull()).select(BROKEN_RECORD))
+    return spark.table(loaded)
+
+
 def month_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every layer run once from empty tables at the first cutoff; rows written per model."""
     load = new_load(spark, data_dir)

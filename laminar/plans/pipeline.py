@@ -176,6 +176,7 @@ class LayeredLoad:
         self.failed_log = warehouse.name("audit", "failed_rows")
         self.error_summary = warehouse.name("audit", "error_summary")
         self.count_log = warehouse.name("audit", "record_count_mismatch")
+        self.backfilled = warehouse.name("audit", "backfilled_claims")
         self.run_audit = warehouse.name("audit", "run_audit")
         self.opened_runs = warehouse.name("audit", "opened_runs")
         self.closed_runs = warehouse.name("audit", "closed_runs")
@@ -330,10 +331,33 @@ class LayeredLoad:
         """
         return self.audited(SL_CLAIMS, self._merge_silver_claims, run_id)
 
-    def _merge_silver_claims(self) -> None:
+    def backfill_claims(self, missed: DataFrame) -> str | None:
+        """Land claims rows that the watermark missed as one more batch, and carry them into silver.
+
+        Rows that an earlier backfill has landed are left out, copy by copy. Checks, logging and
+        quarantine treat the batch alone. It replaces a silver row only with a later one. Returns
+        the status of the silver load, or None if there was nothing to land.
+        """
+        landed = self.wh.read(self.backfilled)
+        rows = (missed if landed is None else missed.exceptAll(landed.select(*missed.columns))).checkpoint()
+        if rows.isEmpty():
+            return None
+
+        def load() -> None:
+            batch = int(self.spark.table(self.raw_claims).agg(F.max("batch_id")).first()[0]) + 1
+            self.wh.append(self.raw_claims, assign_batch_id(rows, F.lit(batch)), partition_by=["batch_id"])
+            self.wh.append(self.backfilled, rows)
+            arrived = self.spark.table(self.raw_claims).filter(F.col("batch_id") == batch)
+            self.check_rows(arrived, RAW_CLAIM_CHECKS, "raw_claims", RAW_CLAIMS_LOG_NAME, "claim_id")
+            self._merge_silver_claims(only_later=True)
+
+        return self.audited(SL_CLAIMS, load)
+
+    def _merge_silver_claims(self, only_later: bool = False) -> None:
         """Write the merged table, compare its count with the loaded rows, and only then put it in place.
 
-        Silver takes the columns that raw has now; a new one is NULL on rows loaded earlier.
+        Silver takes the columns that raw has now; a new one is NULL on rows loaded earlier. With
+        ``only_later``, rows that are no later than silver's row of their claim are left out.
         """
         silver = self.wh.read(self.sl_claims)
         raw = self.spark.table(self.raw_claims)
@@ -342,7 +366,12 @@ class LayeredLoad:
             bound = int(silver.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0])
             raw = raw.filter(F.col("batch_id") > bound)
         # Checked, merged and counted: computed once into the shared checkpoint folder.
-        source = exclude_quarantined(raw, self.quarantined_claim_keys(), "claim_id").checkpoint()
+        source = exclude_quarantined(raw, self.quarantined_claim_keys(), "claim_id")
+        if only_later and silver is not None:
+            held = silver.select("claim_id", F.col("last_updated").alias("__held"))
+            same = (F.col("__held") >= F.col("last_updated")) | F.col("last_updated").isNull()
+            source = source.join(held.withColumnRenamed("claim_id", "__id"), (F.col("claim_id") == F.col("__id")) & same, "left_anti")
+        source = source.checkpoint()
         merged = source
         if silver is not None:
             if not duplicate_matches(silver, source, ["claim_id"]).isEmpty():

@@ -8,7 +8,8 @@ Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from laminar.schemas import struct
 
@@ -92,3 +93,49 @@ def read_seed_csv(spark: SparkSession, path: str, schema: StructType | None = No
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+# Column that holds a CSV record which does not fit the columns or types.
+BROKEN_RECORD = "broken_record"
+# Quotes inside a text are doubled; white space, line breaks and the fraction of a time are kept.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def write_csv_delivery(rows: DataFrame, path: str) -> None:
+    """Write rows as headed CSV files: NULL as an empty field, empty text as a pair of quotes.
+
+    Every text stands in quotes, so none is taken for a NULL or cut at a comma or line break.
+    """
+    quoted = {
+        f.name: F.concat(F.lit('"'), F.replace(F.col(f.name), F.lit('"'), F.lit('""')), F.lit('"'))
+        for f in rows.schema
+        if f.dataType == StringType()
+    }
+    times = {
+        f.name: F.date_format(F.col(f.name), _CSV_OPTIONS["timestampNTZFormat"]) for f in rows.schema if f.dataType == TimestampNTZType()
+    }
+    fields = [F.coalesce({**quoted, **times}.get(c, F.col(c)).cast("string"), F.lit("")) for c in rows.columns]
+    header = ",".join(rows.columns)
+    line = F.concat_ws(",", *fields)
+    # One text record per row; each file starts with the header.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    rows.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value")).write.text(path)
+
+
+def read_csv_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Headed CSV files with declared types; records that do not fit are in BROKEN_RECORD, else NULL.
+
+    An empty field is NULL and a pair of quotes an empty text: the mark for NULL is one that no
+    text holds, as Spark would otherwise take both for NULL.
+    """
+    with_broken = StructType([*schema.fields, StructField(BROKEN_RECORD, StringType())])
+    reader = spark.read.options(**_CSV_OPTIONS).options(
+        multiLine=True, nullValue="\u0000NULL", emptyValue="", columnNameOfCorruptRecord=BROKEN_RECORD, lineSep="\n"
+    )
+    return reader.schema(with_broken).csv(path)
