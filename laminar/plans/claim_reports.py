@@ -252,9 +252,14 @@ def _links_with_differing_notes(rows: DataFrame) -> DataFrame:
     day = F.datediff("claim_date", F.lit(dt.date(1970, 1, 1)))
     band = F.floor(F.log(F.abs("claim_amount").cast("double")) / -math.log(1 - NEAR_AMOUNT_SHARE))
     n = F.size("__words")
-    by_hash = F.transform(F.array_sort(F.transform("__words", lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w")))), lambda x: x["w"])
+    by_hash = F.array_sort(F.transform("__words", lambda w: F.xxhash64(w)))
+    # Narrow rows: the notes themselves are fetched for the claims that meet.
     keyed = rows.filter((n > 0) & F.col("claim_amount").isNotNull()).select(
-        "claim_id", "policy_id", "claim_date", "claim_amount", "__notes", "__words",
+        "claim_id",
+        "policy_id",
+        "claim_date",
+        "claim_amount",
+        F.xxhash64("__notes").alias("__notes"),
         F.floor(day / NEAR_DAYS).alias("__cell"),
         F.coalesce(band, F.lit(0)).alias("__band"),
         F.explode(F.slice(by_hash, 1, n - F.ceil(n * NEAR_NOTE_OVERLAP).cast("int") + 1)).alias("__word"),
@@ -267,15 +272,17 @@ def _links_with_differing_notes(rows: DataFrame) -> DataFrame:
     )
     a, b = keyed.alias("a"), probes.alias("b")
     meet = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("policy_id", "__word", "__cell", "__band")]
-    words_a, words_b = F.col("a.__words"), F.col("b.__words")
     close = (
         (F.col("a.claim_id") < F.col("b.claim_id"))
         & (F.col("a.__notes") != F.col("b.__notes"))
         & (F.abs(F.datediff("a.claim_date", "b.claim_date")) <= NEAR_DAYS)
         & _amounts_close(F.col("a.claim_amount"), F.col("b.claim_amount"))
-        & (F.size(F.array_intersect(words_a, words_b)) >= NEAR_NOTE_OVERLAP * F.size(F.array_union(words_a, words_b)))
     )
-    return a.join(b, meet).filter(close).select(F.col("a.claim_id").alias("src"), F.col("b.claim_id").alias("dst"))
+    # Exploded rows are far more than Spark expects of them: merged, so that no side is broadcast.
+    met = a.join(b.hint("merge"), meet).filter(close).select(F.col("a.claim_id").alias("src"), F.col("b.claim_id").alias("dst")).distinct()
+    notes = rows.select("claim_id", "__words")
+    both = met.join(notes.toDF("src", "a").hint("merge"), "src").join(notes.toDF("dst", "b").hint("merge"), "dst")
+    return both.filter(F.size(F.array_intersect("a", "b")) >= NEAR_NOTE_OVERLAP * F.size(F.array_union("a", "b"))).select("src", "dst")
 
 
 def near_duplicate_groups(claims: DataFrame) -> DataFrame:
