@@ -147,3 +147,4 @@ def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 1 << 1
         end = max(start + 1, min(end, start + most_rows, batch.num_rows))
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # else buffers of earlier batches stay with the worker
