@@ -15,11 +15,22 @@ RULES = {"org/": "allow", "bad.org/": "block", "www.bad.org/ok/": "allow", "net/
 
 def test_url_rules(spark):
     urls = {
-        "http://a.org": None, "http://a.org/": "org/", "HTTP://A.ORG/q": "org/", "http://bad.org/ok/1": "bad.org/",
-        "http://m.bad.org/": "bad.org/", "https://WWW.bad.org/ok/1?y#z": "www.bad.org/ok/", "http://notbad.org/": "org/",
-        "http://net/x/": "net/x/", "http://c.net/xy": None, "http://c.net?/x/": None, "no scheme": None, None: None, "": None,
-        "a\nb://k.org/\n": "org/", "http://a.org://net/x/": None,
-    }
+        "http://a.org": None,
+        "http://a.org/": "org/",
+        "HTTP://A.ORG/q": "org/",
+        "http://bad.org/ok/1": "bad.org/",
+        "http://m.bad.org/": "bad.org/",
+        "https://WWW.bad.org/ok/1?y#z": "www.bad.org/ok/",
+        "http://notbad.org/": "org/",
+        "http://net/x/": "net/x/",
+        "http://c.net/xy": None,
+        "http://c.net?/x/": None,
+        "no scheme": None,
+        None: None,
+        "": None,
+        "a\nb://k.org/\n": "org/",
+        "http://a.org://net/x/": None,
+    }
     pages = spark.createDataFrame([(i, u, None, "h") for i, u in enumerate(urls)], "page_id bigint, url string, html string, host string")
     found = {r.page_id: r for r in judge_urls(pages, RULES).collect()}
     for i, (url, rule) in enumerate(urls.items()):
