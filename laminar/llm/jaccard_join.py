@@ -6,24 +6,27 @@ signature. Two sets whose difference is small enough agree in whole parts, so th
 signature. Small sets have few parts, so their domain is divided again and again by other hashes.
 
 1. Every document gets a class (the hash of its set, equal for copies), signatures and a sketch.
-2. Classes that share a signature are linked to the least class that has it, and links that the
-   sketches show to be far below the threshold are dropped. What stays connected is a family.
+2. Classes that share a signature are compared, by their sketches, with the least class that has
+   it (their centre). Where a centre is far below the threshold for one of them, all classes around
+   it are compared with each other too, as two of them can be similar without being similar to it.
+   Classes connected by sketches that allow the threshold are a family.
 3. All sets of a family are compared exactly, in tiles, so that a large family is spread over many
    tasks and no task returns more than one link per set.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from laminar.llm.tokens import HASH_BITS, mix, shingles, slices
 from laminar.operators.components import connected_components
 from laminar.operators.skew import dealt_anew
+from laminar.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -37,8 +40,8 @@ PART_SHINGLES = 6
 # shingles have no fuller parts to offer.
 LEAST_IN_PART, LEAST_IN_SMALL_PART, SMALL_BAND = 3, 2, 4
 
-# Cells of a sketch, and the estimated similarity below which a link is dropped: more than five
-# standard errors below the threshold.
+# Cells of a sketch, and the estimated similarity below which two sets are taken to be unlike: more
+# than five standard errors below the threshold.
 SKETCH = 64
 LEAST_ESTIMATE = 0.45
 
@@ -128,15 +131,23 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links whose sketches allow the similarity asked for."""
+def _plausible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sketches, along the last axis, allow the similarity asked for."""
+    empty = np.sum((a | b) == 0, axis=-1)
+    same = np.sum(a == b, axis=-1) - empty
+    return same >= LEAST_ESTIMATE * (SKETCH - empty)
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links with the sketch of `dst`, and whether the sketches of both ends are plausible."""
     for batch in batches:
         a, b = (
             np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8).reshape(-1, SKETCH) for i in (2, 3)
         )
-        same = np.sum((a == b) & (a > 0), axis=1)
-        filled = np.sum((a > 0) | (b > 0), axis=1)
-        yield batch.select(["src", "dst"]).filter(pa.array(same >= LEAST_ESTIMATE * filled))
+        yield pa.record_batch(
+            [batch.column(0), batch.column(1), batch.column(3), pa.array(_plausible(a, b))],
+            names=["src", "dst", "sketch", "plausible"],
+        )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,18 +183,36 @@ def similar_pairs(items: list[np.ndarray], left: np.ndarray, right: np.ndarray)
     return left[a], right[b]
 
 
+def plausible_pairs(items: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (one of `left`, one of `right`) of plausible sketches, by the sketches' numbers."""
+    rows = np.stack(items)
+    # Some rows at a time, as each pair takes a byte per cell.
+    found = [_plausible(rows[left[i : i + 64], None], rows[None, right]) for i in range(0, len(left), 64)]
+    a, b = np.nonzero(np.concatenate([np.zeros((0, len(right)), dtype=bool), *found]))
+    return left[a], right[b]
+
+
 def _link_sets(table: pa.Table) -> pa.Table:
     """Links that connect the similar sets of each family in a group of tiles."""
+    return _link(table, np.uint64, similar_pairs)
+
+
+def _link_sketches(table: pa.Table) -> pa.Table:
+    """Links that connect the plausible sketches around each centre in a group of tiles."""
+    return _link(table, np.uint8, plausible_pairs)
+
+
+def _link(table: pa.Table, kind: type, pairs: Callable) -> pa.Table:
     table = table.combine_chunks().sort_by([("family", "ascending"), ("class", "ascending")])
     family, ids = table["family"].to_numpy(), table["class"].to_numpy()
-    items = [np.frombuffer(x, dtype=np.uint64) for x in table["items"].to_pylist()]
+    items = [np.frombuffer(x, dtype=kind) for x in table["items"].to_pylist()]
     tile, low, high = table["tile"].to_numpy(), table["low"].to_numpy(), table["high"].to_numpy()
     starts = np.flatnonzero(np.concatenate([[True], family[1:] != family[:-1]]))
     src, dst = [], []
     for start, end in zip(starts, [*starts[1:], len(family)], strict=True):
         rows = np.arange(end - start)
         left, right = rows[tile[start:end] == low[start]], rows[tile[start:end] == high[start]]
-        a, b = similar_pairs(items[start:end], left, right)
+        a, b = pairs(items[start:end], left, right)
         least = rows.copy()
         while True:
             before = least.copy()
@@ -215,24 +244,24 @@ def _families(profiles: DataFrame) -> DataFrame:
         .join(sketch.select(F.col("class").alias("dst"), F.col("sketch").alias("b")).hint("merge"), "dst")
         .select("src", "dst", "a", "b")
     )
-    return connected_components(compared.mapInArrow(_plausible, "src bigint, dst bigint"))
+    judged = stored(compared.mapInArrow(_judged, "src bigint, dst bigint, sketch binary, plausible boolean"))
+    torn = judged.groupBy("src").agg(F.every("plausible").alias("whole"), F.count(F.lit(1)).alias("n")).filter("NOT whole AND n > 1")
+    around = judged.join(dealt_anew(torn.select("src"), "src").hint("merge"), "src").select(
+        F.col("src").alias("family"), F.col("dst").alias("class"), F.col("sketch").alias("items")
+    )
+    among = _in_tiles(around, around).applyInArrow(_link_sketches, "src bigint, dst bigint")
+    return connected_components(judged.filter("plausible").select("src", "dst").unionByName(among))
 
 
-def _similar_classes(docs: DataFrame, families: DataFrame, first: DataFrame) -> DataFrame:
-    """``(node, component)`` over classes, linked where their sets are similar."""
-    members = first.join(families.withColumnRenamed("node", "class"), "class").select(
-        "doc_id", "class", F.col("component").alias("family")
-    )
-    sets = (
-        docs.select("doc_id", "text")
-        .join(members, "doc_id")
-        .mapInArrow(_sets, "class bigint, family bigint, items binary")
-        .dropDuplicates(["class"])
-    )
+def _in_tiles(sets: DataFrame, members: DataFrame) -> GroupedData:
+    """``(family, class, items)`` rows, grouped so that any two of a family meet in a group.
+
+    `members` has a row with the family of each set. Small families share a group, several hundred
+    sets at a time; a large one has one per pair of tiles.
+    """
     sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
-    # Small families share a group, several hundred sets at a time; a large one has one per pair of tiles.
     groups = members.agg(F.ceil(F.count(F.lit(1)) / TILE).alias("groups"))
-    dealt = (
+    return (
         sets.join(sizes, "family")
         .crossJoin(F.broadcast(groups))
         .withColumn("tile", F.pmod(F.xxhash64("class"), F.col("tiles")))
@@ -240,13 +269,23 @@ def _similar_classes(docs: DataFrame, families: DataFrame, first: DataFrame) ->
         .withColumn("low", F.least("tile", "other"))
         .withColumn("high", F.greatest("tile", "other"))
         .withColumn("group", F.when(F.col("tiles") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.col("groups"))))
-    )
-    links = (
-        dealt.select("tiles", "group", "low", "high", "tile", "family", "class", "items")
+        .select("tiles", "group", "low", "high", "tile", "family", "class", "items")
         .groupBy("tiles", "group", "low", "high")
-        .applyInArrow(_link_sets, "src bigint, dst bigint")
     )
-    return connected_components(links)
+
+
+def _similar_classes(docs: DataFrame, families: DataFrame, first: DataFrame) -> DataFrame:
+    """``(node, component)`` over classes, linked where their sets are similar."""
+    members = first.join(families.withColumnRenamed("node", "class"), "class").select(
+        "doc_id", "class", F.col("component").alias("family")
+    )
+    sets = (
+        docs.select("doc_id", "text")
+        .join(members, "doc_id")
+        .mapInArrow(_sets, "class bigint, family bigint, items binary")
+        .dropDuplicates(["class"])
+    )
+    return connected_components(_in_tiles(sets, members).applyInArrow(_link_sets, "src bigint, dst bigint"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

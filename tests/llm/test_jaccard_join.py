@@ -65,6 +65,17 @@ def test_large_family_is_compared_in_tiles(table, prose, monkeypatch):
     assert found == brute_force(rows)
 
 
+def test_similar_texts_are_found_beside_longer_ones_with_the_same_passage(table, prose):
+    """Two texts stay linked where each is unlike all of the many longer texts that hold what they share."""
+    rows = []
+    for k in range(16):
+        passage = prose(104, 9000 + k)
+        rows += [(1000 * k, passage), (1000 * k + 1, f"{passage} {prose(30, 9100 + k)}")]
+        rows += [(1000 * k + i, f"{passage} {prose(148, 10_000 + 1000 * k + i)}") for i in range(2, 300)]
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(table([(i, t, "s") for i, t in rows])).collect()}
+    assert found == {i: i - (i % 1000 == 1) for i, _ in rows}
+
+
 def test_similar_sets_share_a_signature():
     """Pairs exactly at the threshold, of every size, have a signature in common."""
     rng = np.random.default_rng(1)
