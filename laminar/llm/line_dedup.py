@@ -1,20 +1,18 @@
-"""Removal of passages that an earlier document already holds, by winnowing over line hashes.
+"""Removal of passages that an earlier document already holds, by winnowing over word hashes.
 
-A text is cut into lines, and these into short pieces at places that depend on the words alone, so
-that a passage is found wherever it was pasted. Of every few neighbouring pairs of lines, the one with the least hash is a fingerprint:
-two texts that share enough lines in a row are sure to share one. A fingerprint is matched with
-its first occurrence, the match is extended both ways over the lines around it, and what lies in
-long enough matched runs is deleted from the later text.
+Every stretch of LEAST_WORDS words has a hash. Of every few neighbouring stretches, the one with the
+least hash is a fingerprint, so a passage has the same fingerprints wherever it was pasted and
+however it is punctuated. A stretch whose fingerprint an earlier document has too is deleted.
+Each is matched as a whole and for itself: what stands around it, here or there, does not matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,179 +20,136 @@ from laminar.llm.tokens import SEPARATORS, hash_runs, lower_ascii, mix, runs, sl
 from laminar.operators.skew import dealt_anew
 from laminar.session import stored
 
-# One pair of lines in each window of this many is a fingerprint, so any WINDOW + 1 lines in a row
-# that two texts share hold a common one.
-WINDOW = 6
-# A match is extended this many lines each way. The next fingerprint of a longer match is nearer.
-REACH = 5
-# The hashes of the lines on one side of a fingerprint are packed into one number, so many bits each.
-BITS = 12
-# Shorter matched runs stay: greetings, headings and single stock phrases.
+# Shorter repeats stay: greetings, headings and single stock phrases.
 LEAST_WORDS = 25
-
-# Besides punctuation, one word in this many ends a line, chosen by its hash.
-CUT_EVERY = 12
-
-_ENDS_CLAUSE = np.zeros(256, dtype=bool)
-_ENDS_CLAUSE[[ord(c) for c in ".,;:!?"]] = True
-
-
-@dataclass
-class Lines:
-    """All lines of some texts: hash, text number, first byte and word count of each."""
-
-    hashes: np.ndarray
-    owner: np.ndarray
-    starts: np.ndarray
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Lines:
-        """A line ends with a line break, a word with a punctuation mark behind it, or a word chosen by hash."""
-        raw, bounds = text_bytes(texts)
-        starts, ends = runs(raw, bounds, SEPARATORS[raw])
-        if not len(starts):
-            none = np.zeros(0, dtype=np.int64)
-            return cls(none.astype(np.uint64), none, none, none)
-        owner = np.searchsorted(bounds, starts, side="right") - 1
-        line = np.cumsum(raw == ord("\n"))[starts]
-        words = hash_runs(lower_ascii(raw), starts, ends)
-        last = _ENDS_CLAUSE[raw[ends - 1]] | (words % np.uint64(CUT_EVERY) == 0)
-        last[:-1] |= (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])
-        last[-1] = True
-        stop = np.flatnonzero(last) + 1
-        begin = np.concatenate([[0], stop[:-1]])
-        hashes = hash_runs(words, begin, stop)
-        return cls(hashes, owner[begin], starts[begin], stop - begin)
-
-
-def _chain(lines: Lines, at: np.ndarray, step: int) -> np.ndarray:
-    """For each line in `at`, hashes of the next 1 to REACH lines in one direction, packed.
-
-    Each hash covers all lines up to its distance; the nearest is in the lowest bits. Beyond a
-    text's end nothing is added.
-    """
-    value = packed = np.zeros(len(at), dtype=np.uint64)
-    for distance in range(1, REACH + 1):
-        there = np.clip(at + step * distance, 0, len(lines.hashes) - 1)
-        inside = (there == at + step * distance) & (lines.owner[there] == lines.owner[at])
-        value = mix(value * np.uint64(3) + np.where(inside, lines.hashes[there], np.uint64(distance)))
-        packed = packed | ((value >> np.uint64(64 - BITS)) << np.uint64(BITS * (distance - 1)))
-    return packed.view(np.int64)
-
-
-def fingerprints(texts: pa.Array) -> pa.RecordBatch:
-    """``(row, position, fingerprint, before, after)``: winnowed pairs of lines and what is around them.
-
-    `before` and `after` hold the chained hashes of the lines on either side. A text of one line
-    has that line as its fingerprint.
+# One stretch in each window of this many is a fingerprint. Any LEAST_WORDS + WINDOW - 1 words in a
+# row that two texts share hold a common one, and at most WINDOW - 1 words stay at either end.
+WINDOW = 9
+
+
+def _chosen(value: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Whether each value is the least of a window around it; `whole` tells where windows may start."""
+    least, width = value.copy(), 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        width += step
+    most, width = np.where(whole, least, np.uint64(0)), 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        most[step:] = np.maximum(most[step:], most[:-step])
+        width += step
+    return (most == value) & (value > 0)
+
+
+def fingerprints(texts: pa.Array, size: int) -> pa.RecordBatch:
+    """``(row, position, fingerprint, again)``: winnowed stretches of `size` words, by their first word.
+
+    Stretches that begin or end a line are always among them, so that repeated paragraphs and whole
+    texts are matched up to their ends. `again` tells that the same stretch stands further up in
+    the text, without overlap.
     """
-    lines = Lines.of(texts)
-    n = len(lines.hashes)
-    index = np.arange(n)
-    first = np.concatenate([[True], lines.owner[1:] != lines.owner[:-1]])[:n]
-    paired = np.zeros(n, dtype=bool)
-    paired[:-1] = ~first[1:]
-    alone = first & ~paired
-    gram = mix(lines.hashes * np.uint64(5) + np.where(paired, np.roll(lines.hashes, -1), np.uint64(0)))
-    usable = paired | alone
-    best, least = index.copy(), np.where(usable, gram, np.iinfo(np.uint64).max)
-    whole = np.ones(n, dtype=bool)
-    for k in range(1, WINDOW):
-        there = np.minimum(index + k, max(n - 1, 0))
-        inside = (there == index + k) & (lines.owner[there] == lines.owner) & usable[there]
-        better = inside & (gram[there] < least)
-        best[better], least[better] = there[better], gram[there[better]]
-        whole &= inside
-    chosen = np.unique(best[(whole | first) & usable])
-    head = np.maximum.accumulate(np.where(first, index, 0))
-    last = np.minimum(chosen + paired[chosen], n - 1)
+    raw, bounds = text_bytes(texts)
+    starts, ends = runs(raw, bounds, SEPARATORS[raw])
+    n = len(starts)
+    words, index = hash_runs(lower_ascii(raw), starts, ends), np.arange(n)
+    limits = np.searchsorted(starts, bounds)
+    owner = np.repeat(np.arange(len(texts)), np.diff(limits))
+    left = limits[owner + 1] - index
+    full = np.flatnonzero(left >= size)
+    value = np.zeros(n, dtype=np.uint64)
+    value[full] = np.maximum(hash_runs(words, full, full + size), np.uint64(1))
+    chosen = _chosen(value, left >= size + WINDOW - 1)
+    line = np.cumsum(raw == ord("\n"))[starts] if n else index
+    edge = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])])[:n])
+    chosen[edge] = True
+    closing = np.append(edge[1:], n) - size
+    chosen[closing[closing >= 0]] = True
+    at = np.flatnonzero(chosen & (value > 0))
+    key = mix(value[at] + mix(owner[at].astype(np.uint64)))
+    order = np.argsort(key, kind="stable")
+    new = np.concatenate([[True], key[order][1:] != key[order][:-1]])[: len(at)]
+    first = at[order][np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+    again = np.zeros(len(at), dtype=bool)
+    again[order] = at[order] - first >= size
     return pa.record_batch(
         [
-            lines.owner[chosen],
-            (chosen - head[chosen]).astype(np.int32),
-            gram[chosen].view(np.int64),
-            _chain(lines, chosen, -1),
-            _chain(lines, last, 1),
+            pa.array(owner[at]),
+            pa.array((at - limits[owner[at]]).astype(np.int32)),
+            pa.array(value[at].view(np.int64)),
+            pa.array(again),
         ],
-        names=["row", "position", "fingerprint", "before", "after"],
+        names=["row", "position", "fingerprint", "again"],
     )
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            found = fingerprints(part.column(1))
-            columns = [part.column(0).take(found.column(0)), *found.columns[1:]]
-            yield pa.record_batch(columns, names=["doc_id", *found.schema.names[1:]])
-
+def repeated_stretches(docs: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, positions)``: first words of the stretches of `size` words that stand earlier as well.
 
-def _matching(side: str) -> Column:
-    """How many lines on one side of a fingerprint match those around its first occurrence."""
-    difference = F.col(side).bitwiseXOR(F.col(f"first.{side}"))
-    same = F.lit(0)
-    for distance in range(1, REACH + 1):
-        same = same + (difference.bitwiseAND(F.lit((1 << BITS * distance) - 1)) == 0).cast("int")
-    return same
-
-
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, runs)``: stretches of lines, as (start, end) positions, that stand earlier as well.
-
-    Earlier means in a document of smaller doc_id, or further up in the same one. A line that
+    Earlier means in a document of smaller doc_id, or further up in the same text. A stretch that
     very many documents share is found by a partially aggregated minimum and a join that can be
     split; documents with it are never gathered.
     """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found = fingerprints(part.column(1), size)
+                columns = [part.column(0).take(found.column(0)), *found.columns[1:]]
+                yield pa.record_batch(columns, names=["doc_id", *found.schema.names[1:]])
+
     found = stored(
         docs.filter("doc_id IS NOT NULL")
         .select("doc_id", "text")
-        .mapInArrow(_fingerprints, "doc_id bigint, position int, fingerprint bigint, before bigint, after bigint")
+        .mapInArrow(find, "doc_id bigint, position int, fingerprint bigint, again boolean")
     )
-    place = F.struct("doc_id", "position", "before", "after")
-    first = found.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(F.struct("doc_id", "position")).alias("last"))
-    repeated = first.filter("first.doc_id < last.doc_id OR first.position < last.position").drop("last")
-    later = found.join(dealt_anew(repeated, "fingerprint"), "fingerprint").filter(
-        "doc_id > first.doc_id OR (doc_id = first.doc_id AND position > first.position)"
+    once = found.filter("NOT again")
+    repeated = (
+        once.groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .filter("first < last")
+        .select("fingerprint", "first")
     )
-    run = F.struct(
-        (F.col("position") - _matching("before")).alias("start"), (F.col("position") + 2 + _matching("after")).alias("end")
+    later = (
+        once.select("doc_id", "position", "fingerprint")
+        .join(dealt_anew(repeated, "fingerprint"), "fingerprint")
+        .filter("doc_id > first")
+        .select("doc_id", "position")
+        .unionByName(found.filter("again").select("doc_id", "position"))
     )
-    return later.groupBy("doc_id").agg(F.collect_set(run).alias("runs"))
+    return later.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
 
 
-def _delete(least_words: int, text_at: int, runs_at: int):
+def _delete(size: int, text_at: int, found_at: int):
 
-    def rest_of(text: str, found: list[dict[str, int]]) -> tuple[str, int]:
-        """The text without its repeated runs of enough words, and how many words are gone."""
-        lines = Lines.of(pa.array([text]))
-        n = len(lines.hashes)
+    def rest_of(text: str, found: np.ndarray) -> tuple[str, int]:
+        """The text without the stretches that begin at the words found, and how many words are gone."""
+        raw, bounds = text_bytes(pa.array([text]))
+        starts, _ = runs(raw, bounds, SEPARATORS[raw])
+        n = len(starts)
         marks = np.zeros(n + 1, dtype=np.int64)
-        for run in found:
-            marks[min(max(run["start"], 0), n)] += 1
-            marks[min(run["end"], n)] -= 1
+        np.add.at(marks, np.minimum(found, n), 1)
+        np.add.at(marks, np.minimum(found + size, n), -1)
         inside = np.concatenate([[0], (np.cumsum(marks[:-1]) > 0).astype(np.int8), [0]])
-        edges = np.flatnonzero(np.diff(inside))
-        raw, kept, at, gone = text.encode(), [], 0, 0
-        starts = np.append(lines.starts, len(raw))
-        for start, end in edges.reshape(-1, 2):
-            words = int(lines.words[start:end].sum())
-            if words >= least_words:
-                kept.append(raw[at : starts[start]])
-                at, gone = starts[end], gone + words
-        return b"".join([*kept, raw[at:]]).decode(), gone
+        kept, at, gone = [], 0, 0
+        data, starts = raw.tobytes(), np.append(starts, len(raw))
+        for start, end in np.flatnonzero(np.diff(inside)).reshape(-1, 2):
+            kept.append(data[at : starts[start]])
+            at, gone = starts[end], gone + int(end - start)
+        return b"".join([*kept, data[at:]]).decode(), gone
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, f"c{text_at}"):
-                texts, found = part.column(text_at), part.column(runs_at)
-                columns, gone = part.columns[:runs_at], np.zeros(part.num_rows, dtype=np.int64)
+                texts, found = part.column(text_at), part.column(found_at)
+                columns, gone = part.columns[:found_at], np.zeros(part.num_rows, dtype=np.int64)
                 if found.null_count < len(found):
                     rest = texts.to_pylist()
                     for i in np.flatnonzero(found.is_valid()):
                         if rest[i]:
-                            rest[i], gone[i] = rest_of(rest[i], found[int(i)].as_py())
+                            rest[i], gone[i] = rest_of(rest[i], found[int(i)].values.to_numpy().astype(np.int64))
                     columns[text_at] = pa.array(rest, texts.type)
-                yield pa.record_batch([*columns, pa.array(gone)], names=[*part.schema.names[:runs_at], "removed"])
+                yield pa.record_batch([*columns, pa.array(gone)], names=[*part.schema.names[:found_at], "removed"])
 
     return delete
 
@@ -202,16 +157,16 @@ def _delete(least_words: int, text_at: int, runs_at: int):
 def delete_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The rows of `docs` with repeated passages cut out of `text`, and a last column removed_words.
 
-    A run of lines is deleted if all of it stands in an earlier document, or further up in the
-    same one, and it has at least `least_words` words. The first occurrence always stays. Case and
-    white space do not matter. Rows that share a doc_id are one document and do not count as
+    A word is deleted if it is part of `least_words` words in a row that stand in an earlier
+    document, or further up in the same one. The first occurrence always stays. Case and white
+    space do not matter; stretches are told apart by 64-bit hashes. Rows that share a doc_id are one document and do not count as
     earlier than each other; rows with a NULL doc_id, NULL texts and texts without words stay as
     they are. All other columns are passed on, whatever their names.
     """
     # Positional names, so that columns of any name pass through the join unharmed.
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     key = f"c{docs.columns.index('doc_id')}"
-    found = repeated_runs(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "found_id")
+    found = repeated_stretches(docs.select("doc_id", "text"), least_words).withColumnRenamed("doc_id", "found_id")
     joined = plain.join(found, F.col(key) == F.col("found_id"), "left").drop("found_id")
     schema = StructType([*plain.schema.fields, StructField("removed", LongType())])
     delete = _delete(least_words, docs.columns.index("text"), len(docs.columns))

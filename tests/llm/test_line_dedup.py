@@ -51,3 +51,13 @@ def test_very_long_text(table, prose):
     passage = prose(60, 9)
     rows = [(1, passage, "s"), (2, prose(20_000, 10) + " " + passage + ". " + prose(20_000, 11), "s")]
     assert 40 <= _rest(delete_repeated_lines(table(rows)))[2][1] <= 62
+
+
+def test_passages_without_punctuation_go(table, prose):
+    """A passage of 55 words is found without any mark in it, or with marks of other scripts."""
+    rows = []
+    for i in range(30):
+        passage = prose(55, 3000 + i).replace(",", "").replace(".", "\u0964" if i % 2 else "")
+        rows += [(2 * i + k, f"{prose(30, 4000 + 2 * i + k)} {passage} {prose(30, 5000 + 2 * i + k)}", "s") for k in (0, 1)]
+    rest = _rest(delete_repeated_lines(table(rows)))
+    assert all(rest[i][1] == 0 if i % 2 == 0 else 39 <= rest[i][1] <= 55 for i, _, _ in rows)
