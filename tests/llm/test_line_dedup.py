@@ -61,3 +61,15 @@ def test_passages_without_punctuation_go(table, prose):
         rows += [(2 * i + k, f"{prose(30, 4000 + 2 * i + k)} {passage} {prose(30, 5000 + 2 * i + k)}", "s") for k in (0, 1)]
     rest = _rest(delete_repeated_lines(table(rows)))
     assert all(rest[i][1] == 0 if i % 2 == 0 else 39 <= rest[i][1] <= 55 for i, _, _ in rows)
+
+
+def test_earlier_variants_do_not_hide_a_repeat(table, prose):
+    """A passage goes from the later of two texts, also if still earlier ones hold it with words changed."""
+    rows = []
+    for i in range(20):
+        words = prose(60, 6000 + i).split()
+        for k in range(5):
+            rows.append((10 * i + k, " ".join(f"other{k}" if j % 10 == 2 * k else w for j, w in enumerate(words)), "s"))
+        rows += [(10 * i + k, f"{prose(30, 7000 + 10 * i + k)} {' '.join(words)} {prose(30, 8000 + 10 * i + k)}", "s") for k in (5, 6)]
+    rest = _rest(delete_repeated_lines(table(rows)))
+    assert all(rest[10 * i + 6][1] >= 44 for i in range(20))
