@@ -73,3 +73,11 @@ def test_earlier_variants_do_not_hide_a_repeat(table, prose):
         rows += [(10 * i + k, f"{prose(30, 7000 + 10 * i + k)} {' '.join(words)} {prose(30, 8000 + 10 * i + k)}", "s") for k in (5, 6)]
     rest = _rest(delete_repeated_lines(table(rows)))
     assert all(rest[10 * i + 6][1] >= 44 for i in range(20))
+
+
+def test_only_repeated_words_go(table, prose):
+    """The words next to a repeated passage stay, in each of many texts."""
+    passage = prose(40, 1).replace(",", "").replace(".", "") + "."
+    rows = [(0, passage, "s"), *((i, f"start{i}. {passage} end{i}.", "s") for i in range(1, 9000))]
+    rest = _rest(delete_repeated_lines(table(rows)))
+    assert all(rest[i][0].startswith(f"start{i}. ") and rest[i][0].endswith(f"end{i}.") for i in range(1, 9000))
