@@ -12,9 +12,12 @@ from laminar.llm.embedding_dedup import link_embeddings
 from laminar.llm.host_rules import judge_by_host
 from laminar.llm.jaccard_join import near_duplicates
 from laminar.llm.language_id import fit_language_model, identify_languages
+from laminar.llm.lexical_search import rank_documents
 from laminar.llm.line_dedup import delete_repeated_lines
 from laminar.llm.mixing import mix_copies
 from laminar.llm.quality_classifier import fit_quality_model, score_quality
+from laminar.llm.similarity_digest import fingerprint_edits, fit_improbability
+from laminar.llm.token_alignment import Vocabularies, align_tokens
 from laminar.llm.toxicity import fit_span_tagger, tag_toxicity
 from laminar.llm.url_filter import ALLOW, BLOCK, judge_urls
 from laminar.sources import read_table
@@ -35,6 +38,9 @@ DECISION = 0.7
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The two vocabularies whose tokens are aligned.
+ALIGNED_RANKS_FILE, ALIGNED_PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+
 
 def fold(folds: int) -> Column:
     """Which of some equal parts a document falls into, by a checksum of its id."""
@@ -107,3 +113,26 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, and how many words they had."""
     return delete_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_words")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the second half exchanged, and how alike they are."""
+    docs = read_table(spark, data_dir, "documents")
+    found = fingerprint_edits(docs, fit_improbability(docs))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of the aligned groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = Vocabularies.read(read_ranks(os.path.join(folder, ALIGNED_RANKS_FILE)), os.path.join(folder, ALIGNED_PIECES_FILE))
+    found = align_tokens(read_table(spark, data_dir, "documents"), vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
