@@ -162,7 +162,8 @@ def _count_pairs(held: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> tuple
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([pa.array(np.unique(Links.of(batch.column(1), batch.column(2), sizes).pairs))], names=["pair"])
+            for part in _pieces(batch):
+                yield pa.record_batch([pa.array(np.unique(Links.of(part.column(1), part.column(2), sizes).pairs))], names=["pair"])
 
     found = held.mapInArrow(distinct, "pair bigint").distinct().toArrow()["pair"].to_numpy()
     places = PairHash.build(found)
@@ -173,8 +174,9 @@ def _count_pairs(held: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> tuple
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(pairs), dtype=np.int64)
         for batch in batches:
-            at = shared.value.places(Links.of(batch.column(1), batch.column(2), sizes).pairs)
-            counts += np.bincount(at, minlength=len(counts))
+            for part in _pieces(batch):
+                at = shared.value.places(Links.of(part.column(1), part.column(2), sizes).pairs)
+                counts += np.bincount(at, minlength=len(counts))
         for piece, start in enumerate(range(0, len(counts), PIECE)):
             yield pa.record_batch([pa.array([piece]), pa.array([counts[start : start + PIECE].tobytes()])], names=["piece", "counts"])
 
@@ -237,7 +239,7 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     return held.mapInArrow(look_up, ", ".join(f"{c} {'string' if c == 'groups' else 'bigint'}" for c in names))
 
 
-def _pieces(batch: pa.RecordBatch, most_tokens: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+def _pieces(batch: pa.RecordBatch, most_tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """A batch in parts of bounded numbers of tokens; a document is never cut."""
     ends = np.cumsum(batch.column(1).value_lengths().to_numpy(zero_copy_only=False))
     start = 0
@@ -245,3 +247,4 @@ def _pieces(batch: pa.RecordBatch, most_tokens: int = 1 << 19) -> Iterator[pa.Re
         end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most_tokens, side="right")))
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
