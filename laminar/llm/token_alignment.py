@@ -19,17 +19,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laminar.llm.byte_bpe import SPLIT_PATTERN
-from laminar.llm.tokens import mix, slices
+from laminar.llm.tokens import mix, slices, text_bytes
 from laminar.session import stored
 
 # Places of a count vector that are sent and summed together, and vectors summed by one task.
 PIECE = 1 << 16
+# How a token's number is stored; both vocabularies have to fit.
+NUMBER = np.dtype(np.uint16)
 FAN_IN = 32
 
 
@@ -55,6 +58,8 @@ class Tokenizers:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabularies.model)
         self.piece_bytes = [self._bytes(i) for i in range(self.pieces.get_piece_size())]
         self.sizes = np.array([len(t) for t in tokens]), np.array([len(t) for t in self.piece_bytes])
+        if max(map(len, self.sizes)) > np.iinfo(NUMBER).max + 1:
+            raise ValueError(f"a vocabulary has more than {np.iinfo(NUMBER).max + 1} tokens")
 
     def _bytes(self, number: int) -> bytes:
         piece = self.pieces.id_to_piece(number)
@@ -124,9 +129,9 @@ class Links:
     pairs: np.ndarray
 
     @classmethod
-    def of(cls, a: pa.ListArray, b: pa.ListArray, sizes: tuple[np.ndarray, np.ndarray]) -> Links:
-        bounds = [np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy(zero_copy_only=False))]) for x in (a, b)]
-        a, b = a.flatten().to_numpy(), b.flatten().to_numpy()
+    def of(cls, part: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]) -> Links:
+        (a, a_bounds), (b, b_bounds) = (text_bytes(part.column(i).cast(pa.large_binary()).view(pa.large_string())) for i in (1, 2))
+        a, b, bounds = a.view(NUMBER), b.view(NUMBER), (a_bounds // NUMBER.itemsize, b_bounds // NUMBER.itemsize)
         # Both cut the same bytes in every document, so ends can be compared across the whole batch.
         end_a, end_b = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
         near = np.searchsorted(end_b, end_a)
@@ -163,7 +168,7 @@ def _count_pairs(held: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> tuple
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _pieces(batch):
-                yield pa.record_batch([pa.array(np.unique(Links.of(part.column(1), part.column(2), sizes).pairs))], names=["pair"])
+                yield pa.record_batch([pa.array(np.unique(Links.of(part, sizes).pairs))], names=["pair"])
 
     found = held.mapInArrow(distinct, "pair bigint").distinct().toArrow()["pair"].to_numpy()
     places = PairHash.build(found)
@@ -175,7 +180,7 @@ def _count_pairs(held: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> tuple
         counts = np.zeros(len(pairs), dtype=np.int64)
         for batch in batches:
             for part in _pieces(batch):
-                at = shared.value.places(Links.of(part.column(1), part.column(2), sizes).pairs)
+                at = shared.value.places(Links.of(part, sizes).pairs)
                 counts += np.bincount(at, minlength=len(counts))
         for piece, start in enumerate(range(0, len(counts), PIECE)):
             yield pa.record_batch([pa.array([piece]), pa.array([counts[start : start + PIECE].tobytes()])], names=["piece", "counts"])
@@ -208,10 +213,11 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
         tokenizers = _tokenizers(shared.value)
         for batch in batches:
             for part in slices(batch):
-                a, b = zip(*tokenizers.encode(part.column(1).to_pylist()), strict=True)
-                yield pa.record_batch([part.column(0), *(pa.array(x, pa.list_(pa.int32())) for x in (a, b))], names=["doc_id", "a", "b"])
+                both = zip(*tokenizers.encode(part.column(1).to_pylist()), strict=True)
+                packed = [pa.array([np.array(x, dtype=NUMBER).tobytes() for x in found], pa.binary()) for found in both]
+                yield pa.record_batch([part.column(0), *packed], names=["doc_id", "a", "b"])
 
-    held = stored(docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, a array<int>, b array<int>"))
+    held = stored(docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, a binary, b binary"))
     sizes = Tokenizers(vocabularies).sizes
     places, pairs, counts = _count_pairs(held, sizes)
     most = np.zeros(len(sizes[1]), dtype=np.int64)
@@ -223,7 +229,7 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
         written = np.array([[f"{i}{after}" for i in range(max(map(len, sizes)))] for after in (",", "|", ";", "")], dtype=object)
         for batch in batches:
             for part in _pieces(batch):
-                links = Links.of(part.column(1), part.column(2), sizes)
+                links = Links.of(part, sizes)
                 at = places.places(links.pairs)
                 if not np.array_equal(pairs[at], links.pairs):
                     raise RuntimeError("a pair of tokens was not counted: the documents changed between the passes")
@@ -241,7 +247,7 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
 
 def _pieces(batch: pa.RecordBatch, most_tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """A batch in parts of bounded numbers of tokens; a document is never cut."""
-    ends = np.cumsum(batch.column(1).value_lengths().to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False) // NUMBER.itemsize)
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most_tokens, side="right")))
