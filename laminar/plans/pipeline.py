@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from laminar.functions.hashing import with_row_hash
@@ -177,6 +177,7 @@ class LayeredLoad:
         self.error_summary = warehouse.name("audit", "error_summary")
         self.count_log = warehouse.name("audit", "record_count_mismatch")
         self.backfilled = warehouse.name("audit", "backfilled_claims")
+        self.merged_backfills = warehouse.name("audit", "merged_backfills")
         self.run_audit = warehouse.name("audit", "run_audit")
         self.opened_runs = warehouse.name("audit", "opened_runs")
         self.closed_runs = warehouse.name("audit", "closed_runs")
@@ -221,19 +222,27 @@ class LayeredLoad:
     def audited(self, model: audit_ops.AuditedModel, load: Callable[[], None], run_id: int | None = None) -> str:
         """Run one model's load between the opening and closing of its audit row; returns its status.
 
-        Any error closes the row as ``Failed`` and is logged, so that the other models go on.
-        ``run_id`` names a run that is open already.
+        Any error closes the row as ``Failed`` and is logged, so that the other models go on. Where
+        the process itself is stopped, the row stays open until the load is resumed. ``run_id`` names
+        a run that is open already.
         """
         run_id = self.open_audit(model) if run_id is None else run_id
-        status = audit_ops.FAILED
+        status = self.guarded(model.job_name, load)
+        self.close_audit(model, run_id, status)
+        return status
+
+    def guarded(self, name: str, action: Callable[[], object]) -> str:
+        """Run one model's action; an error is logged and told by the status, so that others go on."""
         try:
-            load()
-            status = audit_ops.SUCCESS
+            action()
+            return audit_ops.SUCCESS
         except Exception:
-            LOGGER.exception("%s failed", model.job_name)
-        finally:
-            self.close_audit(model, run_id, status)
-        return status
+            LOGGER.exception("%s failed", name)
+            return audit_ops.FAILED
+
+    def step(self, name: str, action: Callable[[], object]) -> None:
+        """Run one named step of a month-end run; loads that can be resumed skip finished ones."""
+        action()
 
     def abandoned_runs(self, model: audit_ops.AuditedModel) -> DataFrame:
         """Runs of this model that were opened here and never closed."""
@@ -271,11 +280,11 @@ class LayeredLoad:
         extract = self.sources.policies.filter(F.col("extract_date") == F.lit(extract_date)).drop("extract_date")
         source = with_row_hash(extract, "safe")
         target = self.wh.read(self.raw_policies)
-        if target is None:
-            self.wh.create_table(self.raw_policies, source)
-        else:
+        merged = source
+        if target is not None:
             winners = latest_rows(source.filter(F.col("policy_id").isNotNull()), "policy_id", ("updated_at", "hash_val"))
-            self.wh.replace(self.raw_policies, replace_and_insert(target, source, winners, "policy_id"))
+            merged = replace_and_insert(target, source, winners, "policy_id")
+        self.wh.replace(self.raw_policies, merged, mark=str(extract_date))
         self.document("raw_policies")
         return audit_ops.SUCCESS
 
@@ -301,11 +310,15 @@ class LayeredLoad:
             part = failed_row_entries(broken, log_name, check.column, check.name, check.kind, key)
             entries = part if entries is None else entries.unionByName(part)
         together(
-            lambda: self.wh.append(self.failed_log, entries),
-            lambda: self.wh.append(self.error_summary, failure_summary(verdicts)),
+            lambda: self.log(self.failed_log, entries, (F.col("table_name") == log_name), "inserted_at"),
+            lambda: self.log(self.error_summary, failure_summary(verdicts), F.col("data_source") == short_name, "insert_ts"),
         )
         return verdicts
 
+    def log(self, table: str, entries: DataFrame, of_table: Column, written_at: str) -> None:
+        """Append a checked table's entries to a log. `of_table` and the time column tell them from others."""
+        self.wh.append(table, entries)
+
     def check_raw_claims(self) -> DataFrame:
         return self.check_table(self.raw_claims, RAW_CLAIM_CHECKS, "raw_claims", RAW_CLAIMS_LOG_NAME, "claim_id")
 
@@ -336,55 +349,92 @@ class LayeredLoad:
 
         Rows that an earlier backfill has landed are left out, copy by copy. Checks, logging and
         quarantine treat the batch alone. It replaces a silver row only with a later one. Returns
-        the status of the silver load, or None if there was nothing to land.
+        the status of the silver load, or None if there was nothing to load.
+
+        What a batch holds is noted before it is landed, and that silver has it only afterwards. A backfill
+        that failed or stopped in between is thus found by its number and finished first.
         """
-        landed = self.wh.read(self.backfilled)
-        rows = (missed if landed is None else missed.exceptAll(landed.select(*missed.columns))).checkpoint()
-        if rows.isEmpty():
-            return None
+        noted = self.wh.read(self.backfilled)
+        new = missed if noted is None else missed.exceptAll(noted.select(*missed.columns))
+        new = new.checkpoint()
+        status = None
+        for batch in self._open_backfills():
+            status = self._backfill(batch)
+        if new.isEmpty():
+            return status
+        batch = max([0, *self._raw_batches(), *self._backfill_batches(self.backfilled)]) + 1
+        self.wh.append(self.backfilled, assign_batch_id(new, F.lit(batch)), partition_by=["batch_id"])
+        return self._backfill(batch)
+
+    def _raw_batches(self) -> list[int]:
+        return self.wh.partition_values(self.raw_claims, "batch_id") if self.wh.exists(self.raw_claims) else []
+
+    def _backfill_batches(self, table: str) -> list[int]:
+        return self.wh.partition_values(table, "batch_id") if self.wh.exists(table) else []
+
+    def _open_backfills(self) -> list[int]:
+        return sorted(set(self._backfill_batches(self.backfilled)) - set(self._backfill_batches(self.merged_backfills)))
+
+    def _backfill(self, batch: int) -> str:
+        """Carry one noted batch into raw claims, unless it is there, and into silver."""
 
         def load() -> None:
-            batch = int(self.spark.table(self.raw_claims).agg(F.max("batch_id")).first()[0]) + 1
-            self.wh.append(self.raw_claims, assign_batch_id(rows, F.lit(batch)), partition_by=["batch_id"])
-            self.wh.append(self.backfilled, rows)
+            rows = self.spark.table(self.backfilled).filter(F.col("batch_id") == batch)
+            if batch not in self._raw_batches():
+                self.wh.append(self.raw_claims, rows, partition_by=["batch_id"])
             arrived = self.spark.table(self.raw_claims).filter(F.col("batch_id") == batch)
             self.check_rows(arrived, RAW_CLAIM_CHECKS, "raw_claims", RAW_CLAIMS_LOG_NAME, "claim_id")
-            self._merge_silver_claims(only_later=True)
+            self._merge_silver_claims(backfill=batch)
+            merged = self.spark.range(1).select(F.current_timestamp().alias("merged_at"), F.lit(batch).cast("bigint").alias("batch_id"))
+            self.wh.append(self.merged_backfills, merged, partition_by=["batch_id"])
 
         return self.audited(SL_CLAIMS, load)
 
-    def _merge_silver_claims(self, only_later: bool = False) -> None:
+    def _merge_silver_claims(self, backfill: int | None = None) -> None:
         """Write the merged table, compare its count with the loaded rows, and only then put it in place.
 
-        Silver takes the columns that raw has now; a new one is NULL on rows loaded earlier. With
-        ``only_later``, rows that are no later than silver's row of their claim are left out.
+        Silver takes the columns that raw has now; a new one is NULL on rows loaded earlier. Takes all
+        batches above silver's greatest, or only the one that `backfill` names, and of that one only
+        rows later than silver's row of their claim. Both counts are taken while the rows are written.
         """
         silver = self.wh.read(self.sl_claims)
         raw = self.spark.table(self.raw_claims)
-        bound = 0
-        if silver is not None:
+        loaded = F.lit(True)
+        if backfill is not None:
+            loaded = F.col("batch_id") == backfill
+        elif silver is not None:
             bound = int(silver.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0])
-            raw = raw.filter(F.col("batch_id") > bound)
+            if max(self._raw_batches(), default=0) <= bound:
+                return
+            loaded = F.col("batch_id") > bound
         # Checked, merged and counted: computed once into the shared checkpoint folder.
-        source = exclude_quarantined(raw, self.quarantined_claim_keys(), "claim_id")
-        if only_later and silver is not None:
+        source = exclude_quarantined(raw.filter(loaded), self.quarantined_claim_keys(), "claim_id")
+        if backfill is not None and silver is not None:
             held = silver.select("claim_id", F.col("last_updated").alias("__held"))
             same = (F.col("__held") >= F.col("last_updated")) | F.col("last_updated").isNull()
             source = source.join(held.withColumnRenamed("claim_id", "__id"), (F.col("claim_id") == F.col("__id")) & same, "left_anti")
-        source = source.checkpoint()
+        offered, arrived = Observation(), Observation()
+        source = source.observe(offered, F.count(F.lit(1)).alias("n")).checkpoint()
         merged = source
         if silver is not None:
             if not duplicate_matches(silver, source, ["claim_id"]).isEmpty():
                 raise MergeConflictError("several new rows match one silver claim")
             merged = merge_upsert(sync_to_schema(silver, source.schema), source, ["claim_id"])
+        merged = merged.observe(arrived, F.count(F.when(loaded, 1)).alias("n"))
 
         def gate(written: DataFrame) -> None:
-            loaded = written.filter(F.col("batch_id") > bound) if silver is not None else written
-            self.count_gate(source, loaded, "raw_claims", "sl_claims")
+            # A task that runs twice is counted twice, so rows are only counted anew where the numbers differ.
+            if offered.get["n"] != arrived.get["n"]:
+                self.count_gate(source, written.filter(loaded), "raw_claims", "sl_claims")
+            before = None if silver is None else silver.join(source.select("claim_id"), "claim_id", "left_semi")
+            self.silver_changing("sl_claims", before, source)
 
         self.wh.replace(self.sl_claims, merged, bucket_by=["claim_id"], co_partitioned=silver is not None, verify=gate)
         self.document("sl_claims")
 
+    def silver_changing(self, model: str, before: DataFrame | None, after: DataFrame) -> None:
+        """Called before a merge result takes a silver table's place, with the rows that it replaces and their new state."""
+
     def count_gate(self, source: DataFrame, target: DataFrame, source_name: str, target_name: str) -> None:
         """Log a ``Failed`` row and raise when the two row counts differ; a match logs nothing."""
         mismatch = count_reconcile(source, target, source_name, target_name)
@@ -404,7 +454,7 @@ class LayeredLoad:
         source = with_row_hash(self.spark.table(self.raw_policies).select(*POLICY_BUSINESS_COLUMNS), "safe")
         silver = self.wh.read(self.sl_policies)
         if silver is None:
-            self.wh.create_table(self.sl_policies, source)
+            self.wh.replace(self.sl_policies, source, verify=lambda _: self.silver_changing("sl_policies", None, source))
         else:
             # The hash covers the key, so equal hashes mean equal keys, NULL keys included.
             # Checked and merged: computed once into the shared checkpoint folder.
@@ -414,7 +464,12 @@ class LayeredLoad:
                 raise MergeConflictError("several differing rows match one silver policy")
             held = silver.select("policy_id").distinct()
             known = winners.join(held, "policy_id", "left_semi")
-            self.wh.replace(self.sl_policies, replace_and_insert(silver, changed, known, "policy_id"))
+            touched = silver.join(winners.select("policy_id").distinct(), "policy_id", "left_semi").select(*silver.columns)
+            self.wh.replace(
+                self.sl_policies,
+                replace_and_insert(silver, changed, known, "policy_id"),
+                verify=lambda _: self.silver_changing("sl_policies", touched, replace_and_insert(touched, changed, known, "policy_id")),
+            )
         self.document("sl_policies")
 
     # ------------------------------------------------------------------ gold layer
@@ -462,27 +517,30 @@ class LayeredLoad:
         silver) are independent until gold, so they run as concurrent Spark jobs from two
         driver threads; writers of a shared table (logs, audit) are serialised.
         """
-        run_id = self.open_audit(SL_CLAIMS)
+        landed = {"status": audit_ops.FAILED}
 
         def load_claims() -> None:
-            self.land_raw_claims(cutoff)
-            self.check_raw_claims()
-            self._merge_silver_claims()
+            self.step("land_raw_claims", lambda: self.land_raw_claims(cutoff, retain_previous=True))
+            self.step("drop_previous_batch", lambda: self.wh.drop_previous_batch(self.raw_claims))
+            landed["status"] = audit_ops.SUCCESS
+            self.step("check_raw_claims", self.check_raw_claims)
+            self.step("merge_sl_claims", self._merge_silver_claims)
 
         def claims_chain() -> str:
-            status = self.audited(SL_CLAIMS, load_claims, run_id)
-            self.check_silver_claims()
+            status = self.audited(SL_CLAIMS, load_claims)
+            self.guarded("check_sl_claims", lambda: self.step("check_sl_claims", self.check_silver_claims))
             return status
 
         def policies_chain() -> tuple[str, str]:
-            raw_status = self.load_raw_policies(extract_date_for(cutoff))
-            self.check_raw_policies()
-            return raw_status, self.load_silver_policies()
+            merge = lambda: self.step("load_raw_policies", lambda: self.load_raw_policies(extract_date_for(cutoff)))
+            raw_status = self.guarded("raw_policies", merge)
+            self.guarded("check_raw_policies", lambda: self.step("check_raw_policies", self.check_raw_policies))
+            return raw_status, self.audited(SL_POLICIES, lambda: self.step("merge_sl_policies", self._merge_silver_policies))
 
         sl_claims, (raw_policies, sl_policies) = together(claims_chain, policies_chain)
-        gold = self.publish_policy_summary()
+        gold = self.audited(POLICY_SUMMARY, lambda: self.step("publish_policy_summary", self._publish_policy_summary))
         return {
-            "raw_claims": audit_ops.SUCCESS,
+            "raw_claims": landed["status"],
             "raw_policies": raw_policies,
             "sl_claims": sl_claims,
             "sl_policies": sl_policies,

@@ -26,6 +26,9 @@ from laminar.session import work_root
 
 LAYERS = ("raw", "silver", "gold", "audit")
 
+# Table property that tells what the table's contents were last rewritten for.
+MARK = "laminar.mark"
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, namespace: str, buckets: int | None = None):
@@ -150,17 +153,20 @@ class Warehouse:
         bucket_by: Sequence[str] = (),
         co_partitioned: bool = False,
         verify: Callable[[DataFrame], None] | None = None,
+        mark: str | None = None,
     ) -> None:
         """Rewrite a table with new contents that may be computed from the table itself.
 
         ``verify`` is called with the written contents before they take the table's place; if it
-        raises, they are dropped and the table stays as it is. ``co_partitioned`` says the rows are already hash-partitioned on ``bucket_by`` into the
-        table's bucket count, as the result of a join with the bucketed table on its key is.
+        raises, they are dropped and the table stays as it is. ``mark`` is stored with the new contents and
+        takes effect together with them, see :meth:`mark_of`. ``co_partitioned`` says the rows are
+        already hash-partitioned on ``bucket_by`` into the table's bucket count, as the result of a join with
+        the bucketed table on its key is.
         """
         staging = f"{name}__next"
         with self.lock(name):
             self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-            written = f"{name}__unverified" if verify else staging
+            written = f"{name}__unverified" if verify or mark else staging
             self.spark.sql(f"DROP TABLE IF EXISTS {written}")
             self._writer(df, partition_by, bucket_by, co_partitioned).mode("errorifexists").saveAsTable(written)
             if verify:
@@ -169,10 +175,19 @@ class Warehouse:
                 except BaseException:
                     self.spark.sql(f"DROP TABLE {written}")
                     raise
+            if mark:
+                self.spark.sql(f"ALTER TABLE {written} SET TBLPROPERTIES ('{MARK}' = {_quoted(mark)})")
+            if written != staging:
                 self.spark.sql(f"ALTER TABLE {written} RENAME TO {staging}")
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
 
+    def mark_of(self, name: str) -> str | None:
+        """What the last marked rewrite of a table was for; None if there was none."""
+        if not self.exists(name):
+            return None
+        return {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(MARK)
+
     def drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -198,6 +213,15 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = {previous})")
         return previous
 
+    def put_partition(self, name: str, df: DataFrame, column: str, value: int) -> None:
+        """Store rows as one partition of a table, in the place of what it held, so that a repeated step changes nothing."""
+        with self.lock(name):
+            if self.exists(name):
+                # Also removes files of a write that was stopped before its partition was listed.
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = {value})")
+                self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = {value})")
+            self.append(name, df.withColumn(column, F.lit(value)), partition_by=[column])
+
     def describe(self, name: str, description: str | None, columns: dict[str, str] | None = None) -> None:
         """Store a table's description and column descriptions in the catalog."""
         with self.lock(name):
