@@ -10,17 +10,19 @@ signature. Small sets have few parts, so their domain is divided again and again
    it (their centre). Where a centre is far below the threshold for one of them, all classes around
    it are compared with each other too, as two of them can be similar without being similar to it.
    Classes connected by sketches that allow the threshold are a family.
-3. All sets of a family are compared exactly, in tiles, so that a large family is spread over many
-   tasks and no task returns more than one link per set.
+3. The sets of a family are compared exactly, in tiles, so that a large family is spread over many
+   tasks. Sets that links connect already are not compared again, so a large group of near copies
+   costs about as much for each member as a small one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laminar.llm.tokens import HASH_BITS, mix, shingles, slices
@@ -192,39 +194,115 @@ def plausible_pairs(items: list[np.ndarray], left: np.ndarray, right: np.ndarray
     return left[a], right[b]
 
 
-def _link_sets(table: pa.Table) -> pa.Table:
-    """Links that connect the similar sets of each family in a group of tiles."""
-    return _link(table, np.uint64, similar_pairs)
-
-
-def _link_sketches(table: pa.Table) -> pa.Table:
-    """Links that connect the plausible sketches around each centre in a group of tiles."""
-    return _link(table, np.uint8, plausible_pairs)
-
-
-def _link(table: pa.Table, kind: type, pairs: Callable) -> pa.Table:
-    table = table.combine_chunks().sort_by([("family", "ascending"), ("class", "ascending")])
-    family, ids = table["family"].to_numpy(), table["class"].to_numpy()
-    items = [np.frombuffer(x, dtype=kind) for x in table["items"].to_pylist()]
-    tile, low, high = table["tile"].to_numpy(), table["low"].to_numpy(), table["high"].to_numpy()
-    starts = np.flatnonzero(np.concatenate([[True], family[1:] != family[:-1]]))
-    src, dst = [], []
-    for start, end in zip(starts, [*starts[1:], len(family)], strict=True):
-        rows = np.arange(end - start)
-        left, right = rows[tile[start:end] == low[start]], rows[tile[start:end] == high[start]]
-        a, b = pairs(items[start:end], left, right)
-        least = rows.copy()
-        while True:
-            before = least.copy()
-            lower = np.minimum(least[a], least[b])
-            np.minimum.at(least, a, lower)
-            np.minimum.at(least, b, lower)
-            if np.array_equal(before, least):
-                break
-        linked = np.flatnonzero(least < rows)
-        src.append(ids[start + linked])
-        dst.append(ids[start + least[linked]])
-    return pa.table([np.concatenate(src), np.concatenate(dst)], names=["src", "dst"])
+def _least_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n nodes, the least one that the links between `a` and `b` lead to."""
+    least = np.arange(n)
+    while True:
+        before = least.copy()
+        lower = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, lower)
+        np.minimum.at(least, b, lower)
+        least = least[least]
+        if np.array_equal(before, least):
+            return least
+
+
+class Comparison(NamedTuple):
+    """A way to compare members of a family: what their items are made of, and which pairs link."""
+
+    kind: type
+    pairs: Callable
+
+    def read(self, items: pa.ChunkedArray) -> list[np.ndarray]:
+        return [np.frombuffer(x, dtype=self.kind) for x in items.to_pylist()]
+
+    def within_tile(self, table: pa.Table) -> pa.Table:
+        """Each member with its `part`: the least one that links within the tile lead to.
+
+        Members of families with more tiles keep their items for later; of each such tile, the member that
+        stands for the largest part `leads`.
+        """
+        table = table.combine_chunks().sort_by([("family", "ascending"), ("class", "ascending")])
+        family, ids, items = table["family"].to_numpy(), table["class"].to_numpy(), self.read(table["items"])
+        starts = np.flatnonzero(np.concatenate([[True], family[1:] != family[:-1]]))
+        part, leads = np.arange(len(ids)), np.zeros(len(ids), dtype=bool)
+        for start, end in zip(starts, [*starts[1:], len(family)], strict=True):
+            rows = np.arange(end - start)
+            part[start:end] = start + _least_reached(end - start, *self.pairs(items[start:end], rows, rows))
+            leads[start + np.bincount(part[start:end] - start).argmax()] = True
+        again = table["tiles"].to_numpy() > 1
+        kept = pa.array(table["items"].to_pylist(), pa.binary(), mask=~again)
+        columns = [table["tiles"], table["family"], table["class"], pa.array(ids[part]), pa.array(leads & again), kept]
+        return pa.table(columns, names=["tiles", "family", "class", "part", "leads", "items"])
+
+    def across_tiles(self, table: pa.Table) -> pa.Table:
+        """Links that join the parts of which members on the left and on the right are similar, one a part at most."""
+        part, left = table["part"].to_numpy(), table["on_left"].to_numpy(zero_copy_only=False)
+        a, b = self.pairs(self.read(table["items"]), np.flatnonzero(left), np.flatnonzero(~left))
+        names, number = np.unique(part, return_inverse=True)
+        least = _least_reached(len(names), number[a], number[b])
+        return pa.table([names, names[least]], names=["src", "dst"]).filter(pa.array(least < np.arange(len(names))))
+
+
+BY_SETS, BY_SKETCHES = Comparison(np.uint64, similar_pairs), Comparison(np.uint8, plausible_pairs)
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    return members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
+
+
+def _dealt(key: str, among: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.greatest(F.col(among), F.lit(1)))
+
+
+def _met(left: DataFrame, right: DataFrame, compare: Comparison) -> DataFrame:
+    """Links between parts, from comparing all `left` members of a family with all `right` ones.
+
+    Both have the columns family, class, part and items. Each side is dealt out in tiles, and every two
+    tiles meet in a group of their own.
+    """
+    sizes = _tiles(left).withColumnRenamed("tiles", "lefts").join(_tiles(right).withColumnRenamed("tiles", "rights"), "family")
+    sides = []
+    for members, on_left, own, other in ((left, True, "lefts", "rights"), (right, False, "rights", "lefts")):
+        spread = members.join(sizes, "family").withColumn("own", _dealt("class", own))
+        spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
+        low, high = ("own", "other") if on_left else ("other", "own")
+        sides.append(spread.select("family", F.col(low).alias("low"), F.col(high).alias("high"), F.lit(on_left).alias("on_left"), "part", "items"))
+    return sides[0].unionByName(sides[1]).groupBy("family", "low", "high").applyInArrow(lambda group: compare.across_tiles(group), "src bigint, dst bigint")
+
+
+def _links(sets: DataFrame, members: DataFrame, compare: Comparison) -> DataFrame:
+    """``(src, dst)`` links that connect the similar members of each family, about one for each member.
+
+    `sets` has the columns family, class and items; `members` a row with the family of each. Members are first
+    compared within tiles of several hundred, small families together. In larger families, what stands for
+    the largest part of each tile is compared with its like, which joins the tiles of one large group of
+    near copies. Only members outside the family's largest part are then compared with all others.
+    """
+    groups = members.agg(F.ceil(F.count(F.lit(1)) / TILE).alias("groups"))
+    inside = stored(
+        sets.join(_tiles(members), "family")
+        .crossJoin(F.broadcast(groups))
+        .withColumn("tile", _dealt("class", "tiles"))
+        .withColumn("group", F.when(F.col("tiles") > 1, F.col("family")).otherwise(_dealt("family", "groups")))
+        .select("tiles", "group", "tile", "family", "class", "items")
+        .groupBy("tiles", "group", "tile")
+        .applyInArrow(lambda group: compare.within_tile(group), "tiles bigint, family bigint, class bigint, part bigint, leads boolean, items binary")
+    )
+    links = inside.filter("class <> part").select(F.col("class").alias("src"), F.col("part").alias("dst"))
+    large = inside.filter("tiles > 1")
+    if large.isEmpty():
+        return links
+    leaders = large.filter("leads").select("family", "class", "part", "items")
+    joined = stored(_met(leaders, leaders, compare))
+    names = connected_components(joined).select(F.col("node").alias("part"), "component")
+    parts = stored(
+        large.join(names.hint("merge"), "part", "left").select("family", "class", F.coalesce("component", "part").alias("part"), "items")
+    )
+    counted = parts.groupBy("family", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = counted.groupBy("family").agg(F.max(F.struct("n", "part")).alias("main")).select("family", F.col("main.part").alias("main"))
+    loose = parts.join(main, "family").filter("part <> main").drop("main")
+    return links.unionByName(joined).unionByName(_met(loose, parts, compare))
 
 
 def _families(profiles: DataFrame) -> DataFrame:
@@ -249,31 +327,10 @@ def _families(profiles: DataFrame) -> DataFrame:
     around = judged.join(dealt_anew(torn.select("src"), "src").hint("merge"), "src").select(
         F.col("src").alias("family"), F.col("dst").alias("class"), F.col("sketch").alias("items")
     )
-    among = _in_tiles(around, around).applyInArrow(_link_sketches, "src bigint, dst bigint")
+    among = _links(around, around, BY_SKETCHES)
     return connected_components(judged.filter("plausible").select("src", "dst").unionByName(among))
 
 
-def _in_tiles(sets: DataFrame, members: DataFrame) -> GroupedData:
-    """``(family, class, items)`` rows, grouped so that any two of a family meet in a group.
-
-    `members` has a row with the family of each set. Small families share a group, several hundred
-    sets at a time; a large one has one per pair of tiles.
-    """
-    sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
-    groups = members.agg(F.ceil(F.count(F.lit(1)) / TILE).alias("groups"))
-    return (
-        sets.join(sizes, "family")
-        .crossJoin(F.broadcast(groups))
-        .withColumn("tile", F.pmod(F.xxhash64("class"), F.col("tiles")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
-        .withColumn("low", F.least("tile", "other"))
-        .withColumn("high", F.greatest("tile", "other"))
-        .withColumn("group", F.when(F.col("tiles") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.col("groups"))))
-        .select("tiles", "group", "low", "high", "tile", "family", "class", "items")
-        .groupBy("tiles", "group", "low", "high")
-    )
-
-
 def _similar_classes(docs: DataFrame, families: DataFrame, first: DataFrame) -> DataFrame:
     """``(node, component)`` over classes, linked where their sets are similar."""
     members = first.join(families.withColumnRenamed("node", "class"), "class").select(
@@ -285,7 +342,7 @@ def _similar_classes(docs: DataFrame, families: DataFrame, first: DataFrame) ->
         .mapInArrow(_sets, "class bigint, family bigint, items binary")
         .dropDuplicates(["class"])
     )
-    return connected_components(_in_tiles(sets, members).applyInArrow(_link_sets, "src bigint, dst bigint"))
+    return connected_components(_links(sets, members, BY_SETS))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -65,6 +65,25 @@ def test_large_family_is_compared_in_tiles(table, prose, monkeypatch):
     assert found == brute_force(rows)
 
 
+def test_links_grow_with_the_group(table, prose, monkeypatch, spark):
+    """A group of near copies has about one link for each, however many tiles it fills; groups are those of all pairs."""
+    monkeypatch.setattr(jaccard_join, "TILE", 16)
+    rng = np.random.default_rng(2)
+    counts = []
+    for members, groups in ((100, 3), (150, 1), (300, 1)):
+        whole = [set(rng.integers(0, 1 << 40, 60).tolist()) for _ in range(3)]  # three groups of near copies
+        sets = [set(rng.permutation(sorted(whole[min(i % 8, groups - 1)]))[: 54 + i % 6].tolist()) for i in range(members)]
+        sets += [set(rng.integers(0, 1 << 40, 60).tolist()) for _ in range(8)]
+        rows = [(7, i, np.array(sorted(s), dtype=np.uint64).tobytes()) for i, s in enumerate(sets)]
+        df = spark.createDataFrame(rows, "family bigint, class bigint, items binary")
+        links = [(r.src, r.dst) for r in jaccard_join._links(df, df, jaccard_join.BY_SETS).collect()]
+        counts.append(len(links))
+        found = jaccard_join._least_reached(len(sets), *(np.array(ends) for ends in zip(*links, strict=True)))
+        similar = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 75 * len(a | b)]
+        assert found.tolist() == jaccard_join._least_reached(len(sets), *(np.array(ends) for ends in zip(*similar, strict=True))).tolist()
+    assert counts[2] < 2.3 * counts[1]
+
+
 def test_similar_texts_are_found_beside_longer_ones_with_the_same_passage(table, prose):
     """Two texts stay linked where each is unlike all of the many longer texts that hold what they share."""
     rows = []
