@@ -244,6 +244,10 @@ class LayeredLoad:
         """Run one named step of a month-end run; loads that can be resumed skip finished ones."""
         action()
 
+    def finished(self, step: str) -> bool:
+        """Whether an earlier try of the current run has finished a step."""
+        return False
+
     def abandoned_runs(self, model: audit_ops.AuditedModel) -> DataFrame:
         """Runs of this model that were opened here and never closed."""
         rows = self.spark.table(self.run_audit).filter(
@@ -517,7 +521,7 @@ class LayeredLoad:
         silver) are independent until gold, so they run as concurrent Spark jobs from two
         driver threads; writers of a shared table (logs, audit) are serialised.
         """
-        landed = {"status": audit_ops.FAILED}
+        landed = {"status": audit_ops.SUCCESS if self.finished("drop_previous_batch") else audit_ops.FAILED}
 
         def load_claims() -> None:
             self.step("land_raw_claims", lambda: self.land_raw_claims(cutoff, retain_previous=True))

@@ -22,7 +22,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laminar.session import work_root
+from laminar.session import stored, work_root
 
 LAYERS = ("raw", "silver", "gold", "audit")
 
@@ -222,6 +222,16 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({column} = {value})")
             self.append(name, df.withColumn(column, F.lit(value)), partition_by=[column])
 
+    def overwrite_partition(self, name: str, df: DataFrame, column: str, value: int) -> None:
+        """Exchange the rows of one partition for new ones, which may be computed from the table itself.
+
+        The partition holds its former rows until the new ones are written.
+        """
+        rows = stored(df)
+        columns = ", ".join(f"`{c}`" for c in self.spark.table(name).columns if c != column)
+        with self.lock(name):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {value}) SELECT {columns} FROM {{rows}}", rows=rows)
+
     def describe(self, name: str, description: str | None, columns: dict[str, str] | None = None) -> None:
         """Store a table's description and column descriptions in the catalog."""
         with self.lock(name):
