@@ -12,7 +12,26 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    AtomicType,
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    ShortType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+# Decimal digits that the whole-number types can fill.
+WHOLE_NUMBER_DIGITS = {ByteType: 3, ShortType: 5, IntegerType: 10, LongType: 19}
 
 WATERMARK_FLOOR = dt.datetime(1900, 1, 1)
 
@@ -101,6 +120,35 @@ def sync_to_schema(target: DataFrame, schema: StructType) -> DataFrame:
     return target.select(*out)
 
 
+def common_type(held: DataType, given: DataType) -> DataType:
+    """The narrowest type that keeps every value of both, for a column that changes its type.
+
+    Whole numbers take the wider type and decimals the digits of both; a whole number and a decimal
+    become a decimal. Dates become timestamps beside timestamps. Everything else becomes text: a number
+    beside text, for example, or a whole number beside a floating one, which could not hold all its digits.
+    Types without a plain text, such as arrays, cannot change.
+    """
+    if held == given:
+        return held
+    both = (held, given)
+    if all(isinstance(t, IntegralType) for t in both):
+        return max(both, key=lambda t: WHOLE_NUMBER_DIGITS[type(t)])
+    if all(isinstance(t, IntegralType | DecimalType) for t in both):
+        digits = [t if isinstance(t, DecimalType) else DecimalType(WHOLE_NUMBER_DIGITS[type(t)], 0) for t in both]
+        scale = max(t.scale for t in digits)
+        precision = max(t.precision - t.scale for t in digits) + scale
+        if precision <= 38:
+            return DecimalType(precision, scale)
+    if {type(t) for t in both} == {FloatType, DoubleType}:
+        return DoubleType()
+    for time in (TimestampNTZType, TimestampType):
+        if {type(t) for t in both} == {DateType, time}:
+            return time()
+    if not all(isinstance(t, AtomicType) for t in both):
+        raise TypeError(f"no type holds both {held.simpleString()} and {given.simpleString()}")
+    return StringType()
+
+
 def duplicate_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys for which two or more source rows would update the same target row.
 

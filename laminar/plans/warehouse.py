@@ -22,6 +22,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laminar.operators.incremental import common_type
 from laminar.session import stored, work_root
 
 LAYERS = ("raw", "silver", "gold", "audit")
@@ -91,7 +92,24 @@ class Warehouse:
             if self.spark.catalog.tableExists(name):
                 self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
             else:
-                self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+                self._put_in_place(staging, name)
+
+    def _put_in_place(self, staging: str, name: str) -> None:
+        """Rename a written table to its final name, and its partitions' folders with it."""
+        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        columns = self.partition_columns(name)
+        if not columns:
+            return
+        # Not every catalog moves the partitions when it moves their table.
+        folder = next(r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r.col_name == "Location")
+        for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+            values = dict(zip(columns, (part.partition("=")[2] for part in row[0].split("/")), strict=True))
+            spec = ", ".join(f"`{c}` = {_quoted(v)}" for c, v in values.items())
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION {_quoted(f'{folder}/{row[0]}')}")
+        self.spark.catalog.refreshTable(name)
+
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
 
     def _writer(
         self,
@@ -126,7 +144,8 @@ class Warehouse:
         """Append rows, creating the table on first use.
 
         Columns that the table lacks are added to it, with NULL on the rows it holds; columns that
-        the rows lack are NULL on them.
+        the rows lack are NULL on them. Where a column comes in another type, the table is rewritten to
+        the type that holds both, see :func:`~laminar.operators.incremental.common_type`.
         """
         with self.lock(name):
             if self.exists(name):
@@ -143,7 +162,12 @@ class Warehouse:
             added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
         missing = {f.name: F.lit(None).cast(f.dataType) for key, f in held.items() if key not in given}
-        return df.withColumns(missing) if missing else df
+        wanted = {f.name: common_type(held[f.name.lower()].dataType, f.dataType) for f in df.schema if f.name.lower() in held}
+        changed = {held[c.lower()].name: F.col(c).cast(t) for c, t in wanted.items() if t != held[c.lower()].dataType}
+        if changed:
+            df = stored(df)  # the new rows may be computed from the files that are now replaced
+            self.replace(name, self.spark.table(name).withColumns(changed), partition_by=self.partition_columns(name))
+        return df.withColumns(missing | {c: F.col(c).cast(t) for c, t in wanted.items() if t != df.schema[c].dataType})
 
     def replace(
         self,
@@ -180,7 +204,7 @@ class Warehouse:
             if written != staging:
                 self.spark.sql(f"ALTER TABLE {written} RENAME TO {staging}")
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+            self._put_in_place(staging, name)
 
     def mark_of(self, name: str) -> str | None:
         """What the last marked rewrite of a table was for; None if there was none."""

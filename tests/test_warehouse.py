@@ -60,3 +60,15 @@ def test_merge_into_a_bucketed_table_keeps_one_file_per_bucket(spark, capsys):
     assert len(data_files(wh, "silver", "t")) == 4
     rows = dict((r.k, r.v) for r in spark.table(name).collect())
     assert len(rows) == 1010 and rows[995] == "new" and rows[10] == "old" and rows[1005] == "new"
+
+
+def test_appended_columns_of_another_type(spark):
+    """A batched table takes the type that holds the values of both, and keeps its rows and batches."""
+    wh = Warehouse.create(spark)
+    name = wh.name("raw", "typed")
+    wh.append(name, spark.sql("SELECT 7L AS a, 1.25BD AS b, 1 AS c, 1 AS batch_id"), partition_by=["batch_id"])
+    wh.append(name, spark.sql("SELECT 'P8' AS a, 2.5000BD AS b, 5000000000L AS c, 2 AS batch_id"), partition_by=["batch_id"])
+    wh.append(name, spark.sql("SELECT 9 AS a, 3 AS b, 3 AS c, 3 AS batch_id"), partition_by=["batch_id"])
+    rows = sorted((r.batch_id, r.a, float(r.b), r.c) for r in spark.table(name).collect())
+    assert rows == [(1, "7", 1.25, 1), (2, "P8", 2.5, 5000000000), (3, "9", 3.0, 3)]
+    assert wh.partition_values(name, "batch_id") == [1, 2, 3]
