@@ -340,8 +340,8 @@ def drift_history(claims: DataFrame, cutoffs: tuple[dt.date, ...]) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def drift_threshold_learning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model, a drift threshold learned from the month-end count history, beside the configured one.
+def claims_snapshot_drift_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drift threshold for silver claims learned from month-end counts per status, beside the configured one.
 
     The learned threshold is mean(|drift|) + 3 standard deviations over every status segment
     and consecutive snapshot pair, rounded up to 2 places; successful runs come from the audit.

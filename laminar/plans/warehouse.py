@@ -162,7 +162,9 @@ class Warehouse:
             added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
         missing = {f.name: F.lit(None).cast(f.dataType) for key, f in held.items() if key not in given}
-        wanted = {f.name: common_type(held[f.name.lower()].dataType, f.dataType) for f in df.schema if f.name.lower() in held}
+        # Types with the same name differ at most in whether their parts may be NULL.
+        moved = [f for f in df.schema if f.name.lower() in held and f.dataType.simpleString() != held[f.name.lower()].dataType.simpleString()]
+        wanted = {f.name: common_type(held[f.name.lower()].dataType, f.dataType) for f in moved}
         changed = {held[c.lower()].name: F.col(c).cast(t) for c, t in wanted.items() if t != held[c.lower()].dataType}
         if changed:
             df = stored(df)  # the new rows may be computed from the files that are now replaced

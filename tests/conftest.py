@@ -25,6 +25,7 @@ TABLES = (
     "policies_recon_sl",
     "drift_thresholds",
     "run_audit",
+    "run_counts",
 )
 
 

@@ -78,7 +78,7 @@ def test_near_duplicates_group_close_claims_of_one_policy(spark):
 
 
 def test_learned_threshold_is_mean_plus_three_deviations(spark):
-    row = claim_reports.drift_threshold_learning(spark, data_dir("sf0.001")).first()
+    row = claim_reports.claims_snapshot_drift_threshold(spark, data_dir("sf0.001")).first()
     history = [abs(float(r.drift)) for r in claim_reports.drift_history(
         claim_reports.read_claims(spark, data_dir("sf0.001")), claim_reports.MONTH_END_CUTOFFS).collect()]
     assert row.periods == len(history) == 15
