@@ -28,8 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # before it, whatever stands further left or right.
 _CERTAIN_BREAK = re.compile(r"(?<=\S) (?=\S)")
 
-# Texts up to this many characters are encoded in one piece.
-LEAF_CHARS = 16_384
+# Characters in a leaf of the tree, at most.
+LEAF_CHARS = 512
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -101,8 +101,6 @@ class TreeEncoder:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, the same as encoding it in one piece."""
-        if len(text) <= self.leaf_chars:
-            return self._encoding.encode_ordinary(text)
         part = self._part(text)
         head, tail = self._encoding.encode_ordinary(part.head), self._encoding.encode_ordinary(part.tail)
         return head + (part.ids or []) + tail

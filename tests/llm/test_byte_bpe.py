@@ -40,3 +40,11 @@ def test_all_rows_are_encoded(table, ranks):
         (i == 3, i if i != 3 else 0, whole.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)
     )
     assert encode_texts(table([]), ranks).count() == 0
+
+
+def test_texts_of_a_few_sentences_are_joined_from_leaves(ranks, prose, monkeypatch):
+    joined = []
+    join = TreeEncoder.join
+    monkeypatch.setattr(TreeEncoder, "join", lambda self, a, b: joined.append(1) or join(self, a, b))
+    encoder, text = TreeEncoder(ranks), prose(300, 1)[:2000]
+    assert encoder.decode(encoder.encode(text)) == text.encode() and len(joined) == 3
