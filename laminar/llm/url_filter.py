@@ -16,6 +16,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_ORIGIN = r"(?s)^(.*?://[^/?#]*)"
+_QUERY = r"(?s)^.*?://[^?#]*\?([^#]*)"
+_TRACKING = r"^(utm(_[a-z]+)?|gclid|fbclid|msclkid)(=|$)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*([^"'\s>]+)"""
 
@@ -31,22 +34,51 @@ def url_path(url: Column) -> Column:
 
 
 def _plain_address(url: Column) -> Column:
-    """The form that spellings of one address share: no scheme, www. or m., page suffix or query."""
+    """The form that spellings of one address share: no scheme, www. or m., page suffix or fragment.
+
+    Of the query, parameters that only tell where a visitor comes from are left out, and the others sorted.
+    """
+    said = F.filter(F.split(F.regexp_extract(url, _QUERY, 1), "&"), lambda part: (part != "") & ~part.rlike(_TRACKING))
+    query = F.concat_ws("&", F.array_sort(said))
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
     path = F.regexp_replace(url_path(url), r"(/index)?(\.html?)?/*$", "")
-    return F.when(url.contains("://"), F.concat(host, path))
+    return F.when(url.contains("://"), F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
+
+
+def _resolved(target: Column, page: Column) -> Column:
+    """The absolute address of a link on a page; NULL for links within the page and for other schemes, such as mailto."""
+    origin, place = F.regexp_extract(page, _ORIGIN, 1), F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_replace(url_path(page), r"[^/]*$", "")
+    path = F.when(place.startswith("/"), place).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), place))
+    no_steps = F.array().cast("array<string>")
+    # The first step is the empty text before the leading slash; nothing leads above it.
+    steps = F.aggregate(
+        F.split(path, "/"),
+        no_steps,
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | target.startswith("#") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (origin == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"^[^:]*:", 0), target))
+        .when(target.startswith("?"), F.concat(origin, url_path(page), target))
+        .otherwise(F.concat(origin, F.array_join(steps, "/"), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)))
+    )
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
     """``(from_url, to_url)`` for canonical links and refresh redirects in the pages' HTML.
 
-    Only absolute targets count; pages without HTML or URL declare nothing.
+    Relative targets are resolved against the page's URL; pages without HTML or URL declare nothing.
     """
     targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     return (
         pages.filter(F.col("html").rlike(r"(?i)canonical|http-equiv") & F.col("url").isNotNull())
         .select(F.col("url").alias("from_url"), F.explode(targets).alias("to_url"))
-        .filter(F.col("to_url").contains("://"))
+        .withColumn("to_url", _resolved(F.col("to_url"), F.col("from_url")))
+        .filter("to_url IS NOT NULL")
     )
 
 

@@ -59,6 +59,23 @@ def test_decisions_reach_aliases(spark):
     assert judge_urls(spark.createDataFrame([], "page_id bigint, url string, html string"), RULES).count() == 0
 
 
+def test_pages_told_apart_by_their_query_and_relative_links(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://shop.io/view?id=1", link.format("http://bad.org/x")),
+        (2, "http://shop.io/view?id=2", None),
+        (3, "https://www.shop.io/view?utm_source=mail&id=1", None),
+        (4, "http://c.net/a/b.html", link.format("../x/1")),  # net/x/ is blocked
+        (5, "http://c.net/a/b", None),
+        (6, "http://c.net/q/", link.format("/x/")),
+        (7, "http://d.io/", link.format("//bad.org/y")),
+        (8, "http://e.io/", link.format("mailto:a@bad.org")),
+        (9, "http://f.io", link.format("here?u=http://bad.org/")),
+    ]
+    found = judge_urls(spark.createDataFrame(pages, "page_id bigint, url string, html string"), RULES)
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {1, 3, 4, 5, 6, 7}
+
+
 def _measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
