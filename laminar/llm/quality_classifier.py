@@ -15,10 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from laminar.llm.labelled import SAMPLE_DOCUMENTS, labelled_sample, platt, sigmoid
-from laminar.llm.tokens import SEPARATORS, hash_runs, mix, runs, slices, text_bytes
+from laminar.llm.tokens import SEPARATORS, hash_runs, lower_ascii, mix, runs, slices, text_bytes
 
-# N-grams are told apart by this many hashed cells.
-CELLS = 1 << 14
+# N-grams of word forms are told apart by this many hashed cells, and the words themselves by the next ones.
+FORM_CELLS = 1 << 14
+WORD_CELLS = 1 << 13
+CELLS = FORM_CELLS + WORD_CELLS
+
+# Margins are computed for this many texts at a time.
+TEXTS_AT_ONCE = 512
 
 _KIND = np.full(256, 3, dtype=np.uint64)  # other characters count one by one, see below
 _KIND[ord("a") : ord("z") + 1] = 0
@@ -32,9 +37,10 @@ _KIND[_OTHER] = np.flatnonzero(_OTHER)
 def ngram_indicators(texts: pa.Array) -> np.ndarray:
     """For each text, which hashed n-grams occur in it (a boolean matrix of texts by cells).
 
-    The n-grams are runs of one to three word forms. A word's form is made of its first and last
-    character's kinds (lower-case, capital, digit, or the character itself), whether its second
-    character is a capital, its length up to eight bytes, and whether the word before is the same.
+    The n-grams are the words themselves, with A-Z lower-cased, and runs of one to three word forms. A
+    word's form is made of its first and last character's kinds (lower-case, capital, digit, or the
+    character itself), whether its second character is a capital, its length up to eight bytes, and
+    whether the word before is the same.
     """
     raw, bounds = text_bytes(texts)
     seen = np.zeros((len(texts), CELLS), dtype=bool)
@@ -43,6 +49,8 @@ def ngram_indicators(texts: pa.Array) -> np.ndarray:
         return seen
     hashes = hash_runs(raw, starts, ends)
     owner = np.searchsorted(bounds, starts, side="right") - 1
+    words = hash_runs(lower_ascii(raw), starts, ends)
+    seen[owner, FORM_CELLS + (words % np.uint64(WORD_CELLS)).astype(np.int64)] = True
     same = np.zeros(len(starts), dtype=np.uint64)
     same[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
     second = _KIND[raw[np.minimum(starts + 1, ends - 1)]]
@@ -54,7 +62,7 @@ def ngram_indicators(texts: pa.Array) -> np.ndarray:
             break
         gram = mix(gram[: len(form) - n + 1] * np.uint64(31) + form[n - 1 :] + np.uint64(n))
         whole = owner[: len(gram)] == owner[n - 1 :]
-        seen[owner[: len(gram)][whole], (gram[whole] % np.uint64(CELLS)).astype(np.int64)] = True
+        seen[owner[: len(gram)][whole], (gram[whole] % np.uint64(FORM_CELLS)).astype(np.int64)] = True
     return seen
 
 
@@ -127,7 +135,11 @@ class QualityModel:
 
 
 def _margins(seen: np.ndarray, ratio: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    sums = seen.astype(np.float32) @ np.column_stack([ratio * weights, ratio**2]).astype(np.float32)
+    factors = np.column_stack([ratio * weights, ratio**2]).astype(np.float32)
+    sums = np.zeros((len(seen), 2), dtype=np.float32)
+    for start in range(0, len(seen), TEXTS_AT_ONCE):
+        part = slice(start, start + TEXTS_AT_ONCE)
+        sums[part] = seen[part].astype(np.float32) @ factors
     return sums[:, 0] / np.maximum(np.sqrt(sums[:, 1]), 1e-6)
 
 
@@ -147,7 +159,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, most_rows=512):
+            for part in slices(batch, most_rows=TEXTS_AT_ONCE):
                 yield pa.record_batch(
                     [part.column(0), pa.array(shared.value.score(part.column(1)), pa.float64())],
                     names=["doc_id", "score"],

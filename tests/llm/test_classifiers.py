@@ -103,3 +103,15 @@ def test_odd_rows_and_missing_labels(spark, table):
     empty = table([])
     assert identify_languages(empty, OutputCodeModel.fit(pa.array([], pa.string()), [])).count() == 0
     assert score_quality(empty, QualityModel.fit(pa.array([], pa.string()), [])).count() == 0
+
+
+def test_quality_tells_apart_texts_of_equal_word_forms():
+    """Made-up texts whose words all look alike: only the words themselves say which are good."""
+    rng = random.Random(3)
+    draw = lambda words: " ".join(rng.choice(words) for _ in range(12))
+    good, poor = ["lane", "moss", "fern", "dune"], ["spam", "sale", "deal", "cash"]
+    neutral = ["what", "that", "when", "then"]
+    labels = [rng.randrange(2) for _ in range(200)]
+    model = QualityModel.fit(pa.array([draw((good if y else poor) + neutral) for y in labels]), labels)
+    scores = model.score(pa.array(["lane that moss then", "spam that sale then"]))
+    assert scores[0] > 0.7 > 0.3 > scores[1]
