@@ -113,3 +113,17 @@ def exclude_quarantined(df: DataFrame, keys: DataFrame, key_column: str) -> Data
     """
     kept = df.filter(F.col(key_column).isNotNull()).join(keys, on=key_column, how="left_anti")
     return kept.select(*df.columns)
+
+
+def still_quarantined(logged: DataFrame, released: DataFrame | None, key: str) -> DataFrame:
+    """``(key, entries)``: each logged key and its number of log entries, unless a release covers them all.
+
+    ``released`` holds, for each release of a key, how many entries the log had of it then. Counting entries
+    rather than comparing times makes the result independent of the writers' clocks. NULL keys are left out.
+    """
+    counted = logged.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("entries"))
+    if released is None:
+        return counted
+    covered = released.groupBy(key).agg(F.max("entries").alias("__covered"))
+    left = counted.join(covered, key, "left").filter(F.col("entries") > F.coalesce("__covered", F.lit(0)))
+    return left.select(key, "entries")

@@ -191,6 +191,15 @@ def late_claims_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return batched_claims(spark.table(load.sl_claims))
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver claims after six runs and the release of quarantined claims that have been put right since."""
+    load = new_load(spark, data_dir)
+    for cutoff in MONTH_END_CUTOFFS:
+        load.run_claims(cutoff)
+    load.release_claims(MONTH_END_CUTOFFS[-1])
+    return batched_claims(spark.table(load.sl_claims))
+
+
 def claims_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end runs whose loaded rows differ from the rows received by the configured share or more."""
     threshold = configured_threshold(spark, data_dir, "sl_claims")

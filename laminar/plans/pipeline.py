@@ -43,15 +43,17 @@ from laminar.operators.incremental import (
     replace_and_insert,
     sync_to_schema,
 )
-from laminar.operators.latest import latest_rows
+from laminar.operators.latest import claims_latest_state, latest_rows
 from laminar.operators.quarantine import (
     FAILED_ROW_LOG_SCHEMA,
     exclude_quarantined,
     failed_row_entries,
     failure_summary,
+    still_quarantined,
 )
 from laminar.operators.reconcile import count_reconcile
 from laminar.plans.warehouse import Warehouse
+from laminar.session import stored
 
 LOGGER = logging.getLogger(__name__)
 
@@ -178,6 +180,7 @@ class LayeredLoad:
         self.count_log = warehouse.name("audit", "record_count_mismatch")
         self.backfilled = warehouse.name("audit", "backfilled_claims")
         self.merged_backfills = warehouse.name("audit", "merged_backfills")
+        self.released = warehouse.name("audit", "released_claims")
         self.run_audit = warehouse.name("audit", "run_audit")
         self.opened_runs = warehouse.name("audit", "opened_runs")
         self.closed_runs = warehouse.name("audit", "closed_runs")
@@ -336,10 +339,14 @@ class LayeredLoad:
         return self.check_table(self.sl_policies, SILVER_POLICY_CHECKS, "sl_policies", SL_POLICIES_LOG_NAME, "policy_id")
 
     # ------------------------------------------------------------------ silver layer
-    def quarantined_claim_keys(self) -> DataFrame:
-        """Keys ever logged for raw claims, from the log's key column; the logged rows are not read."""
+    def quarantined_claims(self) -> DataFrame:
+        """``(claim_id, entries)``: quarantined claims and how often the log names them for raw claims.
+
+        Only the log's key column is read, not the logged rows. A claim that was released is quarantined
+        again once the log has more entries of it than it had then.
+        """
         log = self.spark.table(self.failed_log).filter(F.lower("table_name") == RAW_CLAIMS_LOG_NAME)
-        return log.select(F.col("failed_key").alias("claim_id")).filter("claim_id IS NOT NULL").distinct()
+        return still_quarantined(log.select(F.col("failed_key").alias("claim_id")), self.wh.read(self.released), "claim_id")
 
     def load_silver_claims(self, run_id: int | None = None) -> str:
         """Merge new, unquarantined raw batches into silver claims, if their rows arrive in full.
@@ -394,12 +401,35 @@ class LayeredLoad:
 
         return self.audited(SL_CLAIMS, load)
 
-    def _merge_silver_claims(self, backfill: int | None = None) -> None:
+    def release_claims(self, cutoff: dt.date) -> str | None:
+        """Return quarantined claims to silver whose current state, as received by `cutoff`, has a valid status.
+
+        Their current rows are landed as one more raw batch and replace what silver holds of them. Returns
+        the status of the silver load, or None if there was nothing to release. The release is recorded
+        last: until then the claims stay quarantined, so one that failed or stopped is done again by the
+        next call, with the same rows in silver. Failures logged meanwhile are newer than the release.
+        """
+        seen = self.sources.claims.filter(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        valid = claims_latest_state(seen, with_versions=False).filter(F.col("claim_status").isin(*CLAIM_STATUSES))
+        ready = stored(valid.join(self.quarantined_claims(), "claim_id"))
+        if ready.isEmpty():
+            return None
+
+        def load() -> None:
+            batch = max([0, *self._raw_batches(), *self._backfill_batches(self.backfilled)]) + 1
+            self.wh.append(self.raw_claims, assign_batch_id(ready.drop("entries"), batch), partition_by=["batch_id"])
+            self._merge_silver_claims(backfill=batch, released=True)
+            self.wh.append(self.released, ready.select("claim_id", "entries"))
+
+        return self.audited(SL_CLAIMS, load)
+
+    def _merge_silver_claims(self, backfill: int | None = None, released: bool = False) -> None:
         """Write the merged table, compare its count with the loaded rows, and only then put it in place.
 
         Silver takes the columns that raw has now; a new one is NULL on rows loaded earlier. Takes all
         batches above silver's greatest, or only the one that `backfill` names, and of that one only
-        rows later than silver's row of their claim. Both counts are taken while the rows are written.
+        rows later than silver's row of their claim. A batch of `released` claims is taken whole, although
+        they are still quarantined. Both counts are taken while the rows are written.
         """
         silver = self.wh.read(self.sl_claims)
         raw = self.spark.table(self.raw_claims)
@@ -412,8 +442,10 @@ class LayeredLoad:
                 return
             loaded = F.col("batch_id") > bound
         # Checked, merged and counted: computed once into the shared checkpoint folder.
-        source = exclude_quarantined(raw.filter(loaded), self.quarantined_claim_keys(), "claim_id")
-        if backfill is not None and silver is not None:
+        source = raw.filter(loaded)
+        if not released:
+            source = exclude_quarantined(source, self.quarantined_claims().select("claim_id"), "claim_id")
+        if backfill is not None and not released and silver is not None:
             held = silver.select("claim_id", F.col("last_updated").alias("__held"))
             same = (F.col("__held") >= F.col("last_updated")) | F.col("last_updated").isNull()
             source = source.join(held.withColumnRenamed("claim_id", "__id"), (F.col("claim_id") == F.col("__id")) & same, "left_anti")

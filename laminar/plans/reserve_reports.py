@@ -66,6 +66,32 @@ def outstanding_claims_rollforward(spark: SparkSession, data_dir: str) -> DataFr
     return closing.filter(F.col("month").between(F.lit(FIRST_MONTH), F.lit(LAST_MONTH))).select("month", opening, *MOVEMENTS, "closing")
 
 
+def claims_settlement_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter of report, the estimated share of claims still open after each number of days.
+
+    A claim counts from its first row to its first approval or rejection. One that has neither by the end of
+    2025 counts as open for the days until then and no longer, so young claims do not pass for slow ones (the
+    Kaplan-Meier estimate). Claims are reduced to counts per quarter and duration before the windows.
+    """
+    end = F.add_months(F.lit(LAST_MONTH), 1)
+    rows = read_claims(spark, data_dir).filter(F.col("claim_id").isNotNull() & (F.col("last_updated") < end.cast("timestamp_ntz")))
+    day = F.to_date("last_updated")
+    settled_on = F.min(F.when(F.col("claim_status").isin("Approved", "Rejected"), day))
+    claims = rows.groupBy("claim_id").agg(F.min(day).alias("reported"), settled_on.alias("settled_on"))
+    last_day = F.date_sub(end, 1)
+    counts = claims.groupBy(
+        F.to_date(F.date_trunc("quarter", "reported")).alias("quarter"),
+        F.date_diff(F.coalesce("settled_on", last_day), "reported").cast("bigint").alias("days"),
+    ).agg(F.count(F.lit(1)).alias("claims"), F.count("settled_on").alias("settled"))
+    at_least = Window.partitionBy("quarter").orderBy(F.desc("days"))
+    up_to = Window.partitionBy("quarter").orderBy("days")
+    settling = counts.withColumn("at_risk", F.sum("claims").over(at_least)).filter("settled > 0")
+    everyone = F.col("settled") == F.col("at_risk")  # the logarithm of a share of 0 does not exist
+    kept = F.when(~everyone, F.log1p(-F.col("settled") / F.col("at_risk")))
+    open_share = F.when(everyone, 0.0).otherwise(F.exp(F.sum(kept).over(up_to)))
+    return settling.select("quarter", "days", "at_risk", "settled", open_share.alias("open_share"))
+
+
 # Reference SQL (DuckDB dialect, over views named after the tables) stating what the job returns: it takes
 # every claim's state at every month's end and compares neighbouring months.
 OUTSTANDING_CLAIMS_ROLLFORWARD_SQL = """
@@ -93,3 +119,24 @@ SELECT m.month,
   CAST(coalesce(sum(amount) FILTER (WHERE pending), 0) AS DECIMAL(38,2)) AS closing
 FROM months m LEFT JOIN b ON b.month = m.month WHERE m.month >= DATE '2024-01-01' GROUP BY m.month
 """
+
+CLAIMS_SETTLEMENT_CURVE_SQL = """
+WITH per_claim AS (
+    SELECT min(last_updated)::DATE AS reported,
+           (min(last_updated) FILTER (WHERE claim_status IN ('Approved', 'Rejected')))::DATE AS settled_on
+    FROM claims WHERE claim_id IS NOT NULL AND last_updated < TIMESTAMP '2026-01-01'
+    GROUP BY claim_id
+), timed AS (
+    SELECT date_trunc('quarter', reported)::DATE AS quarter, settled_on,
+           date_diff('day', reported, coalesce(settled_on, DATE '2025-12-31')) AS days
+    FROM per_claim
+), settling AS (
+    SELECT quarter, days, count(*) AS settled FROM timed WHERE settled_on IS NOT NULL GROUP BY ALL
+), risked AS (
+    SELECT s.quarter, s.days, count(*) AS at_risk, any_value(s.settled) AS settled
+    FROM settling s JOIN timed t ON t.quarter = s.quarter AND t.days >= s.days GROUP BY s.quarter, s.days
+)
+SELECT quarter, days, at_risk, settled,
+       product(1 - settled / at_risk) OVER (PARTITION BY quarter ORDER BY days) AS open_share
+FROM risked
+"""
