@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laminar.operators.audit import AUDIT_SCHEMA
 from laminar.operators.checks import count_drift
 from laminar.operators.incremental import assign_batch_id, high_watermark_filter, next_batch_id
 from laminar.plans.check_jobs import configured_threshold
@@ -25,6 +26,7 @@ from laminar.plans.pipeline import (
     SL_CLAIMS as SL_CLAIMS_MODEL,
     LayeredLoad,
     Sources,
+    together,
 )
 from laminar.plans.reports import summary_by_policy_type
 from laminar.plans.warehouse import Warehouse
@@ -191,6 +193,23 @@ def late_claims_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return batched_claims(spark.table(load.sl_claims))
 
 
+PARALLEL_WRITERS, RUNS_EACH = 8, 5
+
+
+def audit_open_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit rows of forty runs that eight loads, which share only the stored tables, open at the same time."""
+    first = new_load(spark, data_dir)
+    wh, given = first.wh, first.sources
+
+    def open_runs() -> list[int]:
+        load = LayeredLoad(Warehouse(spark, wh.location, wh.namespace, wh.buckets), given)
+        return [load.open_audit(SL_CLAIMS_MODEL) for _ in range(RUNS_EACH)]
+
+    opened = [run for runs in together(*[open_runs] * PARALLEL_WRITERS) for run in runs]
+    new = spark.table(first.opened_runs).filter(F.col("id").isin(opened))
+    return new.select(*AUDIT_SCHEMA.fieldNames())
+
+
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver claims after six runs and the release of quarantined claims that have been put right since."""
     load = new_load(spark, data_dir)

@@ -194,8 +194,9 @@ class LayeredLoad:
             if history is None:
                 history = self.spark.createDataFrame([], audit_ops.AUDIT_SCHEMA)
             history = history.select(*audit_ops.AUDIT_SCHEMA.fieldNames())
-            self.wh.create_table(self.opened_runs, history)
-            self.wh.create_table(self.closed_runs, history.select(*audit_ops.CLOSING_COLUMNS).limit(0))
+            delivered = history.withColumn("writing", F.lit(0).cast("bigint"))
+            self.wh.create_table(self.closed_runs, delivered.select(*audit_ops.CLOSING_COLUMNS, "writing").limit(0), partition_by=["writing"])
+            self.wh.create_table(self.opened_runs, delivered, partition_by=["writing"])
             columns = [f"coalesce(o.{c}, c.{c}) AS {c}" if c in ("status", "message", "end_ts") else f"o.{c}" for c in history.columns]
             self.wh.publish_view(
                 self.run_audit,
@@ -207,20 +208,18 @@ class LayeredLoad:
             )
 
     def open_audit(self, model: audit_ops.AuditedModel) -> int:
-        """Append an open audit row; numbering and append hold the audit table's lock together."""
-        with self.wh.lock(self.run_audit):
-            numbers = audit_ops.next_run_numbers(
-                self.spark.table(self.run_audit), model.data_source, model.increment
-            ).first()
-            self.wh.append(self.opened_runs, audit_ops.opened_row(self.spark, numbers["id"], numbers["load_id"], model))
-        return int(numbers["id"])
+        """Append an open audit row; its number is given to no other run, whichever driver opens it."""
+        numbers = audit_ops.next_run_numbers(self.spark.table(self.run_audit), model.data_source, model.increment).first()
+        run_id = self.wh.reserve_number("runs", numbers["id"])
+        self.wh.append_beside_others(self.opened_runs, audit_ops.opened_row(self.spark, run_id, numbers["load_id"], model))
+        return run_id
 
     def close_audit(self, model: audit_ops.AuditedModel, run_id: int, status: str) -> None:
         """Append what closes a run; no stored row is rewritten."""
         run = self.spark.range(1).select(
             F.lit(run_id).cast("bigint").alias("id"), F.lit(model.job_name).alias("job_name"), F.lit(model.stage).alias("stage")
         )
-        self.wh.append(self.closed_runs, audit_ops.closing_rows(run, status))
+        self.wh.append_beside_others(self.closed_runs, audit_ops.closing_rows(run, status))
 
     def audited(self, model: audit_ops.AuditedModel, load: Callable[[], None], run_id: int | None = None) -> str:
         """Run one model's load between the opening and closing of its audit row; returns its status.
@@ -591,7 +590,7 @@ class LayeredLoad:
         landing). Runs left open by this load are closed as ``Failed``; the pending batch is
         then checked, captured and merged under a new audit row. Returns whether work was pending.
         """
-        self.wh.append(self.closed_runs, audit_ops.closing_rows(self.abandoned_runs(SL_CLAIMS), audit_ops.FAILED).checkpoint())
+        self.wh.append_beside_others(self.closed_runs, audit_ops.closing_rows(self.abandoned_runs(SL_CLAIMS), audit_ops.FAILED).checkpoint())
         if not self.wh.exists(self.raw_claims):
             return False
         raw_batches = self.wh.partition_values(self.raw_claims, "batch_id")

@@ -44,7 +44,7 @@ class ResumableLoad(LayeredLoad):
             for model in (SL_CLAIMS, SL_POLICIES, POLICY_SUMMARY):
                 left_open = audit_ops.closing_rows(self.abandoned_runs(model), audit_ops.FAILED).checkpoint()
                 if not left_open.isEmpty():
-                    self.wh.append(self.closed_runs, left_open)
+                    self.wh.append_beside_others(self.closed_runs, left_open)
         else:
             self._note("begin")
             began = [self.spark.table(self.journal).filter((F.col("cutoff") == F.lit(cutoff)) & (F.col("step") == "begin")).first()["noted_at"]]

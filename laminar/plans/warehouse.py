@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ class Warehouse:
         if not columns:
             return
         # Not every catalog moves the partitions when it moves their table.
-        folder = next(r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r.col_name == "Location")
+        folder = self._folder(name)
         for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
             values = dict(zip(columns, (part.partition("=")[2] for part in row[0].split("/")), strict=True))
             spec = ", ".join(f"`{c}` = {_quoted(v)}" for c, v in values.items())
@@ -258,6 +259,49 @@ class Warehouse:
         with self.lock(name):
             self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {value}) SELECT {columns} FROM {{rows}}", rows=rows)
 
+    def append_beside_others(self, name: str, df: DataFrame) -> None:
+        """Append rows as one more partition of a table partitioned by a number, whoever else appends to it.
+
+        The rows are written to a folder of their own and then listed in the catalog. Two plain appends of
+        different drivers to one table would remove each other's unfinished files.
+        """
+        (column,) = self.partition_columns(name)
+        number = self.reserve_number(name, max(self.partition_values(name, column), default=0) + 1)
+        folder = f"{self._folder(name)}/{column}={number}"
+        df.select(*[c for c in self.spark.table(name).columns if c != column]).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {name} ADD PARTITION ({column} = {number}) LOCATION {_quoted(folder)}")
+        self.spark.catalog.refreshTable(name)
+
+    def _folder(self, name: str) -> str:
+        return next(r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r.col_name == "Location")
+
+    def reserve_number(self, series: str, least: int) -> int:
+        """The first number from `least` on that no driver has reserved in this series, now reserved.
+
+        A number is reserved by creating a file of that name, which only one driver can do. This needs
+        storage that creates files atomically, as HDFS and local disks do.
+        """
+        number = int(least)
+        while not self._create_file(f"{self.location}/reserved/{series}/{number}"):
+            number += 1
+        return number
+
+    def _create_file(self, name: str) -> bool:
+        """Create an empty file; False if it exists."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        storage = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        storage.mkdirs(path.getParent())
+        if storage.getUri().getScheme() == "file":  # Hadoop looks first and creates then, which is two steps
+            return jvm.java.io.File(path.toUri().getPath()).createNewFile()
+        try:
+            storage.create(path, False).close()
+            return True
+        except Py4JJavaError:
+            if storage.exists(path):
+                return False
+            raise
+
     def describe(self, name: str, description: str | None, columns: dict[str, str] | None = None) -> None:
         """Store a table's description and column descriptions in the catalog."""
         with self.lock(name):
