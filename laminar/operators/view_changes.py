@@ -32,6 +32,20 @@ def summed(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).filter(F.col(COPIES) != 0)
 
 
+def outer_join_begun(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """How the view has changed if both tables were empty before, given all their rows as changes.
+
+    Distinct rows of the tables make distinct rows of the view, so nothing is added up after the join.
+    As an inner join and a rest, a key with very many rows can be split among tasks.
+    """
+    right_columns = [c for c in right.columns if c not in (key, COPIES)]
+    columns = [*[c for c in left.columns if c != COPIES], *right_columns, COPIES]
+    matched = left.withColumnRenamed(COPIES, "__left").join(right.withColumnRenamed(COPIES, "__right"), key)
+    none = {c: F.lit(None).cast(right.schema[c].dataType) for c in right_columns}
+    alone = left.join(right.select(key).distinct(), key, "left_anti").withColumns(none)
+    return matched.withColumn(COPIES, F.col("__left") * F.col("__right")).select(*columns).unionByName(alone.select(*columns))
+
+
 def outer_join_changes(left: DataFrame, right: DataFrame, left_changes: DataFrame, right_changes: DataFrame, key: str) -> DataFrame:
     """How the view over `left` and `right` has changed, given the tables as they are now and their changes.
 

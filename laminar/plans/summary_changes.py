@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laminar.operators.view_changes import COPIES, net_changes, outer_join_changes, summed
+from laminar.operators.view_changes import COPIES, net_changes, outer_join_begun, outer_join_changes, summed
 from laminar.plans.layered_jobs import sources
 from laminar.plans.pipeline import MONTH_END_CUTOFFS, POLICY_BUSINESS_COLUMNS, POLICY_SUMMARY_COLUMNS, LayeredLoad, Sources
 from laminar.plans.warehouse import Warehouse
@@ -31,6 +31,8 @@ class FollowedLoad(LayeredLoad):
         self.notes = {model: warehouse.name("audit", f"{model}_changes") for model in VIEW_COLUMNS}
         published = warehouse.partition_values(self.published, "run") if warehouse.exists(self.published) else []
         self.run = max(published, default=0)
+        # Silver tables that were made since the summary was last published: their notes hold all their rows.
+        self.begun: set[str] = set()
 
     @property
     def published(self) -> str:
@@ -41,18 +43,25 @@ class FollowedLoad(LayeredLoad):
         return super().run_month_end(cutoff)
 
     def silver_changing(self, model: str, before: DataFrame | None, after: DataFrame) -> None:
+        if before is None:
+            self.begun.add(model)
         self.wh.put_partition(self.notes[model], net_changes(VIEW_COLUMNS[model], before, after), "run", self.run)
 
     def _publish_policy_summary(self) -> None:
         super()._publish_policy_summary()
-        now = [self.spark.table(table).select(*VIEW_COLUMNS[model]) for model, table in (("sl_policies", self.sl_policies), ("sl_claims", self.sl_claims))]
-        changes = outer_join_changes(*now, self._noted("sl_policies"), self._noted("sl_claims"), "policy_id")
+        noted = self._noted("sl_policies"), self._noted("sl_claims")
+        if self.begun == set(VIEW_COLUMNS):
+            changes = outer_join_begun(*noted, "policy_id")
+        else:
+            now = [self.spark.table(table).select(*VIEW_COLUMNS[model]) for model, table in (("sl_policies", self.sl_policies), ("sl_claims", self.sl_claims))]
+            changes = outer_join_changes(*now, *noted, "policy_id")
         change = F.when(F.col(COPIES) > 0, "added").otherwise("removed").alias("change")
         self.wh.put_partition(
             self.summary_changes, changes.select(change, F.abs(COPIES).alias(COPIES), *POLICY_SUMMARY_COLUMNS), "run", self.run
         )
         published = self.spark.range(1).select(F.current_timestamp().alias("published_at"))
         self.wh.put_partition(self.published, published, "run", self.run)
+        self.begun.clear()
 
     def _noted(self, model: str) -> DataFrame:
         """Changes of a silver table since the summary was last published."""

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 
-from laminar.operators.view_changes import net_changes, outer_join_changes
+from laminar.operators.view_changes import net_changes, outer_join_begun, outer_join_changes
 from laminar.plans.layered_jobs import sources
 from laminar.plans.pipeline import MONTH_END_CUTOFFS, POLICY_SUMMARY_COLUMNS, LayeredLoad
 from laminar.plans.summary_changes import policy_summary_changes
@@ -38,6 +38,15 @@ def test_changes_of_an_outer_join_equal_comparing_both_views(spark):
         assert {tuple(r)[:3]: r.copies for r in found} == {row: n for row, n in expected.items() if n}
 
 
+def test_a_view_over_new_tables_is_counted_without_adding_up_its_rows(spark):
+    left = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "a")]
+    right = [(1, "x"), (1, "x"), (1, None), (3, "y"), (None, "x")]
+    tables = [spark.createDataFrame(rows, f"k int, {value} string") for rows, value in ((left, "a"), (right, "b"))]
+    found = outer_join_begun(*[net_changes(t.columns, None, t) for t in tables], "k").collect()
+    assert len(found) == 6
+    assert {tuple(r)[:3]: r.copies for r in found} == view(left, right)
+
+
 def test_applied_changes_give_the_summary_of_every_run(spark):
     for folder in ("sf0.001", "odd"):
         changes = policy_summary_changes(spark, data_dir(folder)).collect()
