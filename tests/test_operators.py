@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laminar.functions.hashing import fingerprint, with_row_hash
 from laminar.operators import audit as audit_ops
-from laminar.operators.checks import count_drift
+from laminar.operators.checks import UNIQUE, Check, count_drift, violations_of
 from laminar.operators.incremental import (
     drop_previous_batch,
     duplicate_matches,
@@ -24,6 +24,28 @@ from laminar.operators.quarantine import exclude_quarantined, failed_row_entries
 from laminar.operators.reconcile import count_reconcile, reconcile_pair
 
 
+def test_only_repeated_keys_are_kept_to_find_their_rows(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e")], "k int, v string")
+    kept = []
+
+    def keep(keys):
+        kept.extend(tuple(r) for r in keys.collect())
+        return keys
+
+    found = violations_of(df, [Check("k_unique", UNIQUE, "k")], keep)
+    assert kept == [(2,)]
+    assert sorted(r.v for r in found.collect()) == ["b", "c"]
+
+
+def test_merge_conflicts_are_looked_up_without_aggregating_the_target(spark):
+    target = spark.range(5).withColumnRenamed("id", "k").unionByName(spark.range(2).withColumnRenamed("id", "k"))
+    source = spark.createDataFrame([(1,), (1,), (2,), (9,), (9,), (None,), (None,)], "k bigint")
+    found = duplicate_matches(target, source, ["k"])
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2  # the repeated keys, and the few that match
+
+
 def test_plain_hash_collides_and_is_null_with_a_null_value(spark):
     df = spark.createDataFrame([("1", "23"), ("12", "3"), ("1", None)], "a string, b string")
     hashes = [r.hash_val for r in with_row_hash(df, "plain").collect()]
