@@ -8,6 +8,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,20 @@ def test_unverified_contents_never_take_the_tables_place(spark):
     assert len(spark.catalog.listTables(wh.database("silver"))) == 1
 
 
+def test_logged_objects_are_stored_whole(spark):
+    wh = Warehouse.create(spark)
+    name = wh.name("audit", "log")
+    rows = spark.range(3).select(F.to_variant_object(F.struct("id", F.lit("a").alias("text"))).alias("data"))
+    wh.create_table(name, rows)
+    wh.append(name, rows)
+    wh.replace(name, spark.table(name))
+    wh.append(name, rows)
+    files = data_files(wh, "audit", "log")
+    assert files and all("typed_value" not in str(pq.read_schema(f)) for f in files)
+    found = spark.table(name).select(F.col("data").cast("string")).collect()
+    assert sorted(r[0] for r in found) == sorted(f'{{"id":{i},"text":"a"}}' for i in range(3) for _ in range(3))
+
+
 def test_appending_fits_columns_both_ways(spark):
     wh = Warehouse.create(spark)
     name = wh.name("raw", "t")
