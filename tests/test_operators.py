@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laminar.functions.hashing import fingerprint, with_row_hash
 from laminar.operators import audit as audit_ops
-from laminar.operators.checks import UNIQUE, Check, count_drift, violations_of
+from laminar.operators.checks import NOT_NULL, UNIQUE, Check, count_drift, violations_of
 from laminar.operators.incremental import (
     drop_previous_batch,
     duplicate_matches,
@@ -22,6 +22,7 @@ from laminar.operators.incremental import (
 )
 from laminar.operators.quarantine import exclude_quarantined, failed_row_entries, failure_summary, logged_keys
 from laminar.operators.reconcile import count_reconcile, reconcile_pair
+from laminar.session import stored
 
 
 def test_only_repeated_keys_are_kept_to_find_their_rows(spark):
@@ -37,6 +38,13 @@ def test_only_repeated_keys_are_kept_to_find_their_rows(spark):
     assert sorted(r.v for r in found.collect()) == ["b", "c"]
 
 
+def test_null_checks_reach_the_files_statistics(spark):
+    df = stored(spark.createDataFrame([(1, "a"), (None, "b"), (None, "b")], "k int, v string"))
+    found = violations_of(df, [Check("k_not_null", NOT_NULL, "k")])
+    assert "PushedFilters: [IsNull(k)]" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("k_not_null", None, "b")] * 2
+
+
 def test_merge_conflicts_are_looked_up_without_aggregating_the_target(spark):
     target = spark.range(5).withColumnRenamed("id", "k").unionByName(spark.range(2).withColumnRenamed("id", "k"))
     source = spark.createDataFrame([(1,), (1,), (2,), (9,), (9,), (None,), (None,)], "k bigint")
