@@ -81,6 +81,21 @@ def test_a_failed_count_gate_leaves_silver_and_logs_one_row(spark):
     assert [r.severity for r in errors] == ["High - failed"]
 
 
+def test_a_landed_batch_has_a_known_number(spark, monkeypatch):
+    load = small_load(spark)
+    load.land_raw_claims(dt.date(2025, 8, 1))
+    append, plans = load.wh.append, []
+
+    def noted(name, df, **layout):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        append(name, df, **layout)
+
+    monkeypatch.setattr(load.wh, "append", noted)
+    load.land_raw_claims(dt.date(2025, 9, 1), retain_previous=True)
+    assert "[2 AS batch_id" in plans[0]
+    assert sorted((r.batch_id, r.claim_id) for r in spark.table(load.raw_claims).collect()) == [(1, 1), (2, 2)]
+
+
 def test_any_error_closes_its_run_and_the_other_models_go_on(spark, monkeypatch):
     load = small_load(spark)
     load.run_month_end(dt.date(2025, 8, 1))
