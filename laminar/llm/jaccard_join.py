@@ -271,13 +271,12 @@ def _met(left: DataFrame, right: DataFrame, compare: Comparison) -> DataFrame:
     return sides[0].unionByName(sides[1]).groupBy("family", "low", "high").applyInArrow(lambda group: compare.across_tiles(group), "src bigint, dst bigint")
 
 
-def _links(sets: DataFrame, members: DataFrame, compare: Comparison) -> DataFrame:
-    """``(src, dst)`` links that connect the similar members of each family, about one for each member.
+def _parted(sets: DataFrame, members: DataFrame, compare: Comparison) -> DataFrame:
+    """Members with the `part` of their family that they are known to be linked with, named by its least member.
 
-    `sets` has the columns family, class and items; `members` a row with the family of each. Members are first
-    compared within tiles of several hundred, small families together. In larger families, what stands for
-    the largest part of each tile is compared with its like, which joins the tiles of one large group of
-    near copies. Only members outside the family's largest part are then compared with all others.
+    Members are compared within tiles of several hundred, small families together. In larger families, what
+    stands for the largest part of each tile is compared with its like in the same way, which joins the
+    tiles of one large group of near copies. `tiles` is the number of tiles of the family.
     """
     groups = members.agg(F.ceil(F.count(F.lit(1)) / TILE).alias("groups"))
     inside = stored(
@@ -289,20 +288,28 @@ def _links(sets: DataFrame, members: DataFrame, compare: Comparison) -> DataFram
         .groupBy("tiles", "group", "tile")
         .applyInArrow(lambda group: compare.within_tile(group), "tiles bigint, family bigint, class bigint, part bigint, leads boolean, items binary")
     )
-    links = inside.filter("class <> part").select(F.col("class").alias("src"), F.col("part").alias("dst"))
-    large = inside.filter("tiles > 1")
+    leaders = inside.filter("leads").select("family", "class", "items")
+    if leaders.isEmpty():
+        return inside
+    joined = _parted(leaders, leaders, compare).select("family", F.col("class").alias("part"), F.col("part").alias("whole"))
+    return stored(inside.join(joined, ["family", "part"], "left").withColumn("part", F.coalesce("whole", "part")).drop("whole"))
+
+
+def _links(sets: DataFrame, members: DataFrame, compare: Comparison) -> DataFrame:
+    """``(src, dst)`` links that connect the similar members of each family, about one for each member.
+
+    `sets` has the columns family, class and items; `members` a row with the family of each. In families of
+    several tiles, members outside the largest part are compared with all others.
+    """
+    parts = _parted(sets, members, compare)
+    links = parts.filter("class <> part").select(F.col("class").alias("src"), F.col("part").alias("dst"))
+    large = parts.filter("tiles > 1").select("family", "class", "part", "items")
     if large.isEmpty():
         return links
-    leaders = large.filter("leads").select("family", "class", "part", "items")
-    joined = stored(_met(leaders, leaders, compare))
-    names = connected_components(joined).select(F.col("node").alias("part"), "component")
-    parts = stored(
-        large.join(names.hint("merge"), "part", "left").select("family", "class", F.coalesce("component", "part").alias("part"), "items")
-    )
-    counted = parts.groupBy("family", "part").agg(F.count(F.lit(1)).alias("n"))
+    counted = large.groupBy("family", "part").agg(F.count(F.lit(1)).alias("n"))
     main = counted.groupBy("family").agg(F.max(F.struct("n", "part")).alias("main")).select("family", F.col("main.part").alias("main"))
-    loose = parts.join(main, "family").filter("part <> main").drop("main")
-    return links.unionByName(joined).unionByName(_met(loose, parts, compare))
+    loose = large.join(main, "family").filter("part <> main").drop("main")
+    return links.unionByName(_met(loose, large, compare))
 
 
 def _families(profiles: DataFrame) -> DataFrame:
@@ -365,7 +372,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
         .checkpoint()
     )
-    first = profiles.filter("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    first = stored(profiles.filter("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")))
     similar = _similar_classes(docs, _families(profiles), first)
     named = first.join(similar.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class")

@@ -84,6 +84,18 @@ def test_links_grow_with_the_group(table, prose, monkeypatch, spark):
     assert counts[2] < 2.3 * counts[1]
 
 
+def test_tiles_of_near_copies_are_joined_within_the_family(spark, monkeypatch):
+    """Also where what stands for the tiles takes several tiles itself, and without a search over all links."""
+    monkeypatch.setattr(jaccard_join, "TILE", 4)
+    monkeypatch.setattr(jaccard_join, "connected_components", None)
+    common = np.arange(100, dtype=np.uint64)
+    sets = [np.append(common, np.uint64(1000 + i)) for i in range(90)] + [np.arange(5000 + 100 * i, 5100 + 100 * i, dtype=np.uint64) for i in range(3)]
+    rows = [(7, i, bytearray(items.tobytes())) for i, items in enumerate(sets)]
+    df = spark.createDataFrame(rows, "family bigint, class bigint, items binary")
+    least = jaccard_join._least_reached(len(sets), *np.array([(r.src, r.dst) for r in jaccard_join._links(df, df, jaccard_join.BY_SETS).collect()]).T)
+    assert least.tolist() == [0] * 90 + [90, 91, 92]
+
+
 def test_similar_texts_are_found_beside_longer_ones_with_the_same_passage(table, prose):
     """Two texts stay linked where each is unlike all of the many longer texts that hold what they share."""
     rows = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from laminar.operators import components
 from laminar.operators.components import connected_components
 
 
@@ -35,3 +36,13 @@ def test_components_match_union_find(spark):
 
 def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
+
+
+def test_stars_take_no_round(spark, monkeypatch):
+    rounds = []
+    search = components._least_neighbour
+    monkeypatch.setattr(components, "_least_neighbour", lambda links: rounds.append(links) or search(links))
+    links = [(i, 1) for i in range(2, 40)] + [(100, 101)]
+    found = {tuple(r) for r in connected_components(spark.createDataFrame(links, "src bigint, dst bigint")).collect()}
+    assert found == set(_expected(links).items())
+    assert not rounds
