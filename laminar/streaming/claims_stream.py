claims_stream_dedup: stop reading all stored versions for each micro-batch

Symptom: every micro-batch read all versions stored by earlier ones, so a feed cost more with each delivery.
Evidence: over ten times sf0.1 (27 deliveries, 2.2 million claims) the event log showed 100.2 million rows read and 1,471 tasks; the versions were looked up, saved and shuffled again before they were stored.
Fix: a micro-batch stores its own versions, and reading takes each from the first micro-batch that has it, within the buckets and without a shuffle. Resent copies now stay stored.
Effect: at 1 GB of input CPU 2028 -> 1720 s, shuffle 4.77 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 41.06 -> 20.10 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6586 -> 4616 s, shuffle 28.60 -> 17.81 GB, spill 0.00 -> 0.00 GB, read 240.37 -> 124.16 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2313 -> 1562 s, shuffle 4.75 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 40.96 -> 19.97 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -208,18 +208,13 @@ class LateRowSplit:
 VERSION_COLUMNS = tuple(c for c in CLAIM_COLUMNS if c != "received_at")
 
 
-def _same_value(a: F.Column, b: F.Column) -> F.Column:
-    """Equal or both NULL, written so that the join keeps only the version hash as its key."""
-    return F.coalesce(a == b, a.isNull() & b.isNull())
-
-
 class FirstArrivals:
     """Keep the first arrival of each distinct claim version (all columns but received_at).
 
-    Within a micro-batch copies collapse to their earliest received_at; a version already
-    stored by an earlier micro-batch is dropped. Versions are matched on a NULL-safe hash of
-    their columns and then compared column by column, NULLs equal. The stored versions are
-    bucketed on the hash, so each micro-batch's lookup shuffles only the micro-batch.
+    Each micro-batch stores its own versions, copies collapsed to their earliest received_at, and reading
+    takes each version from the first micro-batch that has it. So a micro-batch costs no more when much
+    is stored already. The versions are bucketed on a NULL-safe hash of their columns, so reading
+    compares them column by column, NULLs equal, without a shuffle.
     """
 
     def __init__(self, wh: Warehouse):
@@ -229,20 +224,12 @@ class FirstArrivals:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         first = batch.groupBy(*VERSION_COLUMNS).agg(F.min("received_at").alias("received_at"))
         keyed = first.withColumn("version_hash", safe_row_hash([F.col(c) for c in VERSION_COLUMNS]))
-        stored = self.wh.read(self.table)
-        if stored is not None:
-            earlier = stored.filter(F.col("epoch") < epoch).select(*VERSION_COLUMNS, "version_hash")
-            same = F.col("n.version_hash") == F.col("s.version_hash")
-            for c in VERSION_COLUMNS:
-                same = same & _same_value(F.col(f"n.{c}"), F.col(f"s.{c}"))
-            keyed = keyed.alias("n").join(earlier.alias("s"), same, "left_anti")
-        # The new versions are computed from the table they are written to, so they are
-        # materialised in the shared checkpoint folder before the partition is replaced.
-        new_versions = keyed.select(*CLAIM_COLUMNS, "version_hash").checkpoint()
-        write_epoch(self.wh, self.table, new_versions, epoch, bucket_by=("version_hash",))
+        write_epoch(self.wh, self.table, keyed, epoch, bucket_by=("version_hash",))
 
     def result(self) -> DataFrame:
-        return self.wh.spark.table(self.table).select(*CLAIM_COLUMNS)
+        earliest = F.min(F.struct("epoch", "received_at")).alias("earliest")
+        versions = self.wh.spark.table(self.table).groupBy("version_hash", *VERSION_COLUMNS).agg(earliest)
+        return versions.withColumn("received_at", F.col("earliest.received_at")).select(*CLAIM_COLUMNS)
 
 
 # ---------------------------------------------------------------- quarantine into silver

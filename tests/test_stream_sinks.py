@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
+import pytest
+
 from laminar.plans.warehouse import Warehouse
 from laminar.sources.tables import CLAIMS_SCHEMA
 from laminar.streaming import claims_stream as cs
@@ -52,6 +55,25 @@ def test_first_arrivals_keep_the_earliest_copy_once(spark):
     assert got == [(1, T(2025, 1, 2)), (2, T(2025, 2, 1))]
 
 
+def test_first_arrivals_read_stored_versions_only_for_the_result(spark, monkeypatch, capsys):
+    sink = cs.FirstArrivals(Warehouse.create(spark))
+    empty = (None, None, None, None, "", None, T(2025, 1, 5), "", None)
+    unknown = (None, None, None, None, None, None, T(2025, 1, 6), None, None)
+    sink(batch(spark, [claim(1, "Pending", T(2025, 1, 1), T(2025, 1, 3)), empty, unknown, unknown]), 0)
+    # Copies come again, one with an earlier time of receipt: what arrived first stays.
+    monkeypatch.setattr(sink.wh, "read", lambda name: pytest.fail(f"a micro-batch reads {name}"))
+    again = [claim(1, "Pending", T(2025, 1, 1), T(2025, 1, 2)), (*empty[:6], T(2025, 2, 1), *empty[7:]), (*unknown[:6], T(2025, 2, 1), *unknown[7:])]
+    sink(batch(spark, [*again, claim(1, "pending", T(2025, 1, 1), T(2025, 2, 2))]), 1)
+    sink(batch(spark, []), 2)
+    result = sink.result()
+    assert Counter(map(tuple, result.collect())) == Counter(
+        [claim(1, "Pending", T(2025, 1, 1), T(2025, 1, 3)), empty, unknown, claim(1, "pending", T(2025, 1, 1), T(2025, 2, 2))]
+    )
+    capsys.readouterr()
+    result.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_late_rows_are_split_once(spark):
     sink = cs.LateRowSplit(Warehouse.create(spark))
     rows = batch(spark, [
