@@ -33,3 +33,12 @@ def without(rows: DataFrame, keys: DataFrame, value: Column | None = None) -> Da
     (name,) = keys.columns
     wanted = value if value is not None else F.col(name)
     return rows.withColumn("__value", wanted).join(keys.withColumnRenamed(name, "__key"), F.col("__value") == F.col("__key"), "left_anti").drop("__value")
+
+
+def with_match(rows: DataFrame, keys: DataFrame, found: str, value: Column | None = None) -> DataFrame:
+    """`rows` with a column `found` that tells which of them :func:`without` leaves out. `keys` holds each key once."""
+    (name,) = keys.columns
+    wanted = value if value is not None else F.col(name)
+    hit = keys.select(F.col(name).alias("__key"), F.lit(True).alias("__hit"))
+    joined = rows.withColumn("__value", wanted).join(hit, F.col("__value") == F.col("__key"), "left")
+    return joined.withColumn(found, F.col("__hit").isNotNull()).drop("__value", "__key", "__hit")

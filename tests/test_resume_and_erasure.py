@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from laminar.operators.erasure import logged_id, with_match, without
 from laminar.plans import erasure_jobs
 from laminar.plans.layered_jobs import replayed_load, sources
 from laminar.plans.pipeline import MODELS, MONTH_END_CUTOFFS, LayeredLoad, extract_date_for
@@ -87,3 +88,14 @@ def test_no_trace_of_departed_customers_is_left(spark, folder):
         assert (found[model].rows_left, found[model].rows_removed) == (len(left), len(before[model]) - len(left))
     assert found["failed_rows"].rows_left == spark.table(load.failed_log).count() == len(log) - found["failed_rows"].rows_removed
     assert all(e.rows_removed == 0 for e in erasure_jobs.erase_departed(load, newest))
+
+
+def test_rows_to_erase_are_told_from_the_others_in_one_scan(spark):
+    """Logged rows made up for the test: ids as numbers and digits, unreadable, NULL, missing and repeated."""
+    texts = ['{"POLICY_ID": 1}', '{"POLICY_ID": "1"}', '{"POLICY_ID": "1x"}', '{"POLICY_ID": null}', "{}", '{"POLICY_ID": 2}', '{"POLICY_ID": 1}']
+    log = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("failure_data", F.try_parse_json("text"))
+    keys = spark.createDataFrame([(1,), (3,)], "policy_id bigint")
+    marked = with_match(log, keys, "gone", logged_id("POLICY_ID"))
+    assert marked.columns == [*log.columns, "gone"]
+    assert Counter((r.text, r.gone) for r in marked.collect()) == Counter((t, i in (0, 1, 6)) for i, t in enumerate(texts))
+    assert Counter(r.text for r in without(log, keys, logged_id("POLICY_ID")).collect()) == Counter(texts[2:6])
